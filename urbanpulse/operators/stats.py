@@ -24,11 +24,13 @@ from ..runtime import join_on_keys
 _W = "__w"
 
 
-def value_histogram(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``keys, value, __w``: the number of rows per distinct value in each
-    group.  Null values are kept as their own entry so that groups without
-    any value still appear."""
-    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_W))
+def value_histogram(df: DataFrame, keys: list[str], value: str,
+                    weight: str | None = None) -> DataFrame:
+    """``keys, value, __w``: the number of rows (or the sum of ``weight``)
+    per distinct value in each group.  Null values are kept as their own
+    entry so that groups without any value still appear."""
+    w = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    return df.groupBy(*keys, value).agg(w.alias(_W))
 
 
 def _bounds(center: Column, spread: Column, k: float):
@@ -38,16 +40,17 @@ def _bounds(center: Column, spread: Column, k: float):
 
 def median_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
                scale: float = MAD_SCALE, count_name: str = "readings",
-               with_mean: bool = False) -> DataFrame:
+               with_mean: bool = False, weight: str | None = None) -> DataFrame:
     """One row per group: count of non-null values, exact ``median``, ``mad``
     (``scale`` times the median absolute deviation from the median) and
     ``lower_threshold``/``upper_threshold`` = median -/+ k * mad.
 
     An even count averages the two middle values.  Groups whose values are
     all null keep a row with count 0 and null statistics.  Keys may be null;
-    nulls form their own group.
+    nulls form their own group.  With ``weight``, each row stands for that
+    many copies of its value.
     """
-    hist = value_histogram(df, keys, value)
+    hist = value_histogram(df, keys, value, weight)
     v = F.col(value)
     aggs = [F.sum(F.when(v.isNotNull(), F.col(_W)).otherwise(F.lit(0))).cast("long").alias(count_name),
             F.percentile(v, 0.5, F.col(_W)).alias("median")]
