@@ -90,8 +90,10 @@ def _parse_batches(batches):
                 poss.append(pos)
                 names.append(name)
                 elems.append(elements)
-        yield pd.DataFrame({"path": paths, "pos": pd.Series(poss, dtype="int32"),
-                            "name": names, "elements": elems})
+        yield pd.DataFrame({"path": pd.Series(paths, dtype=object),
+                            "pos": pd.Series(poss, dtype="int32"),
+                            "name": pd.Series(names, dtype=object),
+                            "elements": pd.Series(elems, dtype=object)})
 
 
 def placemarks_from_archives(archives: DataFrame) -> DataFrame:
