@@ -41,19 +41,19 @@ def test_speed_only_on_directed_links_with_positive_ticks(spark):
     assert [(r.uuid, r.speed) for r in out] == [("v", 10.0)]
 
 
-@pytest.mark.parametrize("slices", [1, 3, 17])
-def test_sliced_pairs_equal_a_window_whatever_the_slicing(spark, slices):
+@pytest.mark.parametrize("width", [None, 1, 7, 1000])
+def test_bucketed_pairs_equal_a_window_whatever_the_width(spark, width):
     # one vehicle with most of the pings, as with shared tracker ids
     rows = [("hot", t, (t * 7) % 11) for t in range(400)] + \
            [(f"v{i}", t, t) for i in range(20) for t in range(i % 4)] + [("hot", 5, 5), ("hot", 5, 5)]
     df = _pings(spark, rows)
-    got = consecutive_pairs(df, "uuid", ["tick", "node_id"], ["tick", "node_id"], slices=slices)
+    got = consecutive_pairs(df, "uuid", ["tick", "node_id"], ["tick", "node_id"], bucket_width=width)
     got = {(r.uuid, tuple(r.prev), tuple(r.next)) for r in got.collect()}
     w = Window.partitionBy("uuid").orderBy("tick", "node_id")
     want = (df.select("uuid", F.lag(F.struct("tick", "node_id")).over(w).alias("p"),
                       F.struct("tick", "node_id").alias("n")).where("p is not null"))
     assert got == {(r.uuid, tuple(r.p), tuple(r.n)) for r in want.collect()}
-    assert consecutive_pairs(df, "uuid", ["tick", "node_id"], ["tick"], slices=slices).count() == len(rows) - len({r[0] for r in rows})
+    assert consecutive_pairs(df, "uuid", ["tick", "node_id"], ["tick"], bucket_width=width).count() == len(rows) - len({r[0] for r in rows})
 
 
 @pytest.mark.parametrize("slices", [1, 5])

@@ -83,8 +83,8 @@ def normalize_pings(readings: DataFrame) -> DataFrame:
     )
 
 
-# Fields of a live ping message value, all read as text and typed after.
-MESSAGE_FIELDS = "uuid string, tick string, nodeID string, lat string, lon string, date string"
+# Fields of a live ping message value, read as text and typed after.
+MESSAGE_FIELDS = ["uuid", "tick", "nodeID", "lat", "lon"]
 
 
 def parse_ping_messages(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -92,17 +92,18 @@ def parse_ping_messages(messages: DataFrame, value: str = "value") -> DataFrame:
 
     Adds ``uuid, tick, node_id, lat, lon``.  Numbers may arrive as JSON
     numbers, quoted text or with a ``.0``; malformed, empty or null values
-    give nulls in every field.
+    give nulls in every field.  ``json_tuple`` is a generator, so later
+    filters on these fields stay above it and every value is parsed once.
     """
-    p = F.from_json(F.col(value), MESSAGE_FIELDS)
-    return (messages
-            .withColumn("__p", p)
-            .withColumn("uuid", F.col("__p.uuid"))
-            .withColumn("tick", whole_number(F.col("__p.tick")))
-            .withColumn("node_id", whole_number(F.col("__p.nodeID")))
-            .withColumn("lat", to_double(F.col("__p.lat")))
-            .withColumn("lon", to_double(F.col("__p.lon")))
-            .drop("__p"))
+    raw = [f"__j_{f}" for f in MESSAGE_FIELDS]
+    parsed = messages.select("*", F.json_tuple(F.col(value), *MESSAGE_FIELDS).alias(*raw))
+    return (parsed
+            .withColumn("uuid", F.col("__j_uuid"))
+            .withColumn("tick", whole_number(F.col("__j_tick")))
+            .withColumn("node_id", whole_number(F.col("__j_nodeID")))
+            .withColumn("lat", to_double(F.col("__j_lat")))
+            .withColumn("lon", to_double(F.col("__j_lon")))
+            .drop(*raw))
 
 
 def complete_pings(pings: DataFrame) -> DataFrame:

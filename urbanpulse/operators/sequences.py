@@ -1,12 +1,13 @@
 """Ordered sequences per key without gathering a key into one task.
 
 A vehicle may hold a large share of all pings (unprovisioned trackers share
-one id).  A window partitioned by vehicle would put all of its pings in one
-task, so these operators first range-partition on ``(key, order...)``: the
-sampled range bounds split a hot key over many slices while keeping every
-slice a contiguous run of the global order.  Work is done inside each slice,
-and a small table with each slice's first and last element per key joins
-the runs back together.
+one id).  A window partitioned by vehicle alone would put all of its pings
+in one task, so these operators split each key's sequence into buckets of
+the first order column (for pings: ``bucket_width`` ticks).  Rows are
+hash-partitioned on ``(key, bucket)``, each bucket is processed on its own,
+and a small table with every bucket's first and last element joins the runs
+back together in bucket order.  A hot key is spread over as many tasks as
+it has buckets; no sampling pass is needed.
 """
 
 from __future__ import annotations
@@ -14,75 +15,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "__slice"
+_BUCKET = "__bucket"
+# Default bucket width along the first order column (ticks are seconds).
+DEFAULT_BUCKET_WIDTH = 600
 
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     return slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sort_exprs(key: str, order: list[str]) -> list[Column]:
-    return [F.col(key).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in order]
-
-
-def _order_key(order: list[str]) -> Column:
-    # Struct comparison puts null fields first; pair each field with its
-    # null test so that nulls sort last, as in the windows.
-    parts = []
-    for c in order:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*parts)
-
-
-def range_slices(df: DataFrame, key: str, order: list[str],
-                 slices: int | None = None) -> DataFrame:
-    """Range-partition by ``(key, order...)`` and tag each row with its slice."""
-    return (df.repartitionByRange(_slices(df, slices), *_sort_exprs(key, order))
-            .withColumn(_SLICE, F.spark_partition_id()))
+def _bucketed(df: DataFrame, order: list[str], width: float | None) -> DataFrame:
+    if width:
+        return df.withColumn(_BUCKET, F.floor(F.col(order[0]) / F.lit(width)).cast("long"))
+    return df.withColumn(_BUCKET, F.lit(0).cast("long"))
 
 
 def consecutive_pairs(df: DataFrame, key: str, order: list[str], carry: list[str],
-                      slices: int | None = None) -> DataFrame:
+                      bucket_width: float | None = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Each element paired with the next one of the same key.
 
     Rows of a key are sorted by ``order`` (ascending, nulls last); n rows
     give n - 1 pairs and a lone row none.  Returns ``key, prev, next`` where
-    ``prev`` and ``next`` are structs of the ``carry`` columns.  Rows equal
-    in every ``order`` column must be equal in ``carry`` too (include every
-    carried column in ``order`` otherwise).
+    ``prev`` and ``next`` are structs of the ``carry`` columns.  The first
+    ``order`` column must be numeric when ``bucket_width`` is set.
     """
     point = F.struct(*[F.col(c) for c in carry])
-    ranged = range_slices(df, key, order, slices)
-    inside = Window.partitionBy(_SLICE, key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    within = (ranged
-              .select(key, F.lag(point).over(inside).alias("prev"), point.alias("next"))
-              .where(F.col("prev").isNotNull()))
-    ends = ranged.groupBy(_SLICE, key).agg(
-        F.min_by(point, _order_key(order)).alias("first"),
-        F.max_by(point, _order_key(order)).alias("last"))
-    across_w = Window.partitionBy(key).orderBy(_SLICE)
-    across = (ends
-              .select(key, F.lag("last").over(across_w).alias("prev"), F.col("first").alias("next"))
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    inside = Window.partitionBy(key, _BUCKET).orderBy(*sort)
+    windowed = _bucketed(df, order, bucket_width).select(
+        key, _BUCKET, point.alias("next"),
+        F.lag(point).over(inside).alias("prev"),
+        F.lead(F.lit(1)).over(inside).isNull().alias("__is_last"))
+    within = windowed.where(F.col("prev").isNotNull()).select(key, "prev", "next")
+    # First and last element of every (key, bucket) run; the window output
+    # is already clustered by (key, bucket), so this adds no shuffle.
+    ends = (windowed.where(F.col("prev").isNull() | F.col("__is_last"))
+            .groupBy(key, _BUCKET)
+            .agg(F.first(F.when(F.col("prev").isNull(), F.col("next")), ignorenulls=True).alias("first"),
+                 F.first(F.when(F.col("__is_last"), F.col("next")), ignorenulls=True).alias("last")))
+    runs = Window.partitionBy(key).orderBy(F.col(_BUCKET).asc_nulls_last())
+    across = (ends.select(key, F.lag("last").over(runs).alias("prev"), F.col("first").alias("next"))
               .where(F.col("prev").isNotNull()))
     return within.unionByName(across)
 
 
-def sorted_lists(df: DataFrame, key: str, order: list[str], items: list[str],
-                 name: str, slices: int | None = None) -> DataFrame:
+def sorted_lists(df: DataFrame, key: str, order: list[str], items: list[str], name: str,
+                 bucket_width: float | None = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """One row per key with all its ``items`` structs sorted by ``order``
     (a prefix of ``items``), repeats kept.
 
-    Each slice sorts its own run; the per-key merge only concatenates the
-    runs in slice order.
+    Each bucket sorts its own run; the per-key merge only concatenates the
+    runs in bucket order.
     """
     item = F.struct(*[F.col(c) for c in items])
-    ranged = range_slices(df, key, order, slices)
-    runs = ranged.groupBy(_SLICE, key).agg(F.array_sort(F.collect_list(item)).alias("run"))
+    runs = (_bucketed(df, order, bucket_width).groupBy(key, _BUCKET)
+            .agg(F.array_sort(F.collect_list(item)).alias("run")))
     merged = runs.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(_SLICE), F.col("run")))).alias("runs"))
+        F.array_sort(F.collect_list(F.struct(F.col(_BUCKET), F.col("run")))).alias("runs"))
     return merged.select(key, F.flatten(F.transform("runs", lambda r: r["run"])).alias(name))
 
 
+_SLICE = "__slice"
+
+
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     slices: int | None = None) -> DataFrame:
     """Add the 1-based rank of each row in the total ``order``.
