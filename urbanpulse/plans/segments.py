@@ -18,7 +18,7 @@ from ..functions.parsing import utc_date_text
 from ..operators.readings import (SEGMENT_COLUMNS, explode_capability, first_reading,
                                   normalize_segments, with_reading_date)
 from ..operators.stats import count_by_flag, flag_against, mean_stddev, median_mad
-from ..runtime import run_folder, table
+from ..runtime import run_folder
 from ..sinks.publish import FolderSender, Sender, publish_bulk
 from ..sources.resources import SEGMENT_READING, read_capability, read_resources
 
@@ -78,14 +78,20 @@ def publish_anomalies(flagged: DataFrame, send: Sender, collection: str = "anoma
 
 # ------------------------------------------------------------------ queries
 
-def mad_segment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Robust detector over every reading; flagged readings are published to
-    collection ``anomaly`` in bulk requests of 51 (file-backed here, under
-    the shared folder), and the per-flag counts are stored beside them."""
-    flagged = mad_anomalies(segment_readings(spark, tables_dir))
+def mad_segment_anomalies(spark: SparkSession, tables_dir: str,
+                          send: Sender | None = None) -> DataFrame:
+    """Robust detector over every reading.
+
+    The scored readings are computed once and stored under the shared
+    folder; the per-flag counts and the publication of flagged readings to
+    collection ``anomaly`` (bulk requests of 51; by default a file-backed
+    sender beside the table) then read the stored table.  Returns it.
+    """
     out = run_folder(spark, "mad_segment_anomalies")
+    mad_anomalies(segment_readings(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/scored")
+    flagged = spark.read.parquet(f"{out}/scored")
     count_by_flag(flagged).write.mode("overwrite").parquet(f"{out}/flag_counts")
-    publish_anomalies(flagged, FolderSender(f"{out}/published"))
+    publish_anomalies(flagged, send or FolderSender(f"{out}/published"))
     return flagged
 
 
