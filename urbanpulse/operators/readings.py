@@ -95,8 +95,9 @@ def parse_ping_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     give nulls in every field.  ``json_tuple`` is a generator, so later
     filters on these fields stay above it and every value is parsed once.
     """
+    from .relational import extract_json_fields
     raw = [f"__j_{f}" for f in MESSAGE_FIELDS]
-    parsed = messages.select("*", F.json_tuple(F.col(value), *MESSAGE_FIELDS).alias(*raw))
+    parsed = extract_json_fields(messages, MESSAGE_FIELDS, value, raw)
     return (parsed
             .withColumn("uuid", F.col("__j_uuid"))
             .withColumn("tick", whole_number(F.col("__j_tick")))

@@ -57,3 +57,33 @@ def feature_payloads(df: DataFrame, features: list[str], batch_key,
     entries = F.transform("__sorted", lambda e: F.struct(*[e[c].alias(c) for c in features]))
     return (grouped.withColumn("entries", entries).drop("__sorted")
             .withColumn("payload", F.to_json(F.struct(F.col("entries").alias(result_feature)))))
+
+
+def extract_documents(df: DataFrame, equals: dict, order: list, limit: int = 100_000) -> DataFrame:
+    """Documents whose fields equal ``equals``, ordered by ``order`` (nulls
+    last), first ``limit`` of them.
+
+    The equality filter reaches the scan; the ordered cap runs as a
+    distributed top-k (each task keeps at most ``limit`` rows).
+    """
+    out = df
+    for k, v in equals.items():
+        out = out.where(F.col(k) == F.lit(v))
+    keys = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    return out.orderBy(*keys).limit(limit)
+
+
+def extract_json_fields(df: DataFrame, fields: list[str], column: str = "value",
+                        names: list[str] | None = None) -> DataFrame:
+    """One text column per JSON field of ``column``; null when missing or
+    malformed.  Top-level names are read in one pass with ``json_tuple``;
+    paths (``$.a.b``) with ``get_json_object``."""
+    names = names or [f.lstrip("$.").replace(".", "_") for f in fields]
+    top = [(f, n) for f, n in zip(fields, names) if not f.startswith("$")]
+    paths = [(f, n) for f, n in zip(fields, names) if f.startswith("$")]
+    out = df
+    if top:
+        out = out.select("*", F.json_tuple(F.col(column), *[f for f, _ in top]).alias(*[n for _, n in top]))
+    for f, n in paths:
+        out = out.withColumn(n, F.get_json_object(F.col(column), f))
+    return out

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.relational import extract_documents
 from ..operators.spatial import FLEET_COLUMNS, flatten_fleet, nearest_node, project_utm
 from ..runtime import run_folder, table
 from ..sinks.files import read_json_documents, write_documents
@@ -92,9 +93,7 @@ def vehicle_documents(snapshots: DataFrame, nodes: DataFrame, prefix: int | None
         prefix = sightings.agg(F.min("prefix")).first()[0]
     if prefix is None:
         return snap_sightings(sightings.limit(0), nodes)
-    chosen = (sightings.where(F.col("prefix") == F.lit(prefix))
-              .orderBy(F.col("timestamp").asc_nulls_last(), F.col("snapshot_id").asc_nulls_last())
-              .limit(cap))
+    chosen = extract_documents(sightings, {"prefix": prefix}, ["timestamp", "snapshot_id"], cap)
     return snap_sightings(chosen, nodes)
 
 

@@ -18,6 +18,7 @@ from ..operators import readings as R
 from ..operators import relational as O
 from ..sinks import files as K
 from ..sinks import publish as P
+from ..sources.documents import read_documents
 from ..sources.resources import read_capability, read_resources
 from .segments import mad_anomalies, sigma_anomalies
 
@@ -33,7 +34,7 @@ def _source_table(spark, path, format="parquet", schema=None, options=None):
 
 SOURCES: dict[str, Callable] = {
     "table": _source_table,
-    "read_documents": lambda spark, location, **kw: K.read_documents(spark, location, **kw),
+    "read_documents": lambda spark, location, **kw: read_documents(spark, location, **kw),
     "read_capability": lambda spark, location, capability, **kw: read_capability(
         spark, location, capability, **kw),
     "read_resources": lambda spark, location: read_resources(spark, location),

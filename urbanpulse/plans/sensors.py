@@ -16,7 +16,8 @@ from ..operators.relational import drop_nulls as _drop_nulls
 from ..operators.relational import feature_payloads, get_array_item as _get_array_item
 from ..operators.relational import select_features
 from ..runtime import run_folder, table
-from ..sinks.files import export_json, read_documents
+from ..sinks.files import export_json
+from ..sources.documents import read_documents
 from ..sinks.publish import FolderSender, Sender, publish_channel
 from .pipeline import run_pipeline
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.documents import DATE_KEY as _DATE
+from ..sources.documents import OID_KEY as _OID
+
 
 def write_documents(df: DataFrame, location: str, format: str = "json",
                     options: dict | None = None) -> None:
@@ -30,11 +33,6 @@ def read_json_documents(spark: SparkSession, location: str, schema: T.StructType
     return spark.read.schema(schema).json(location)
 
 
-# Extended JSON wrappers for object ids and dates.
-_OID = "$oid"
-_DATE = "$date"
-
-
 def to_extended_json(df: DataFrame, id_field: str = "_id") -> DataFrame:
     """Wrap ``_id`` as ``{"$oid": ...}`` and every timestamp as
     ``{"$date": <ISO-8601 UTC with microseconds>}``; other fields as is."""
@@ -53,49 +51,12 @@ def to_extended_json(df: DataFrame, id_field: str = "_id") -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Dump documents as Extended JSON Lines that :func:`read_documents`
-    reads back unchanged; NaN is written as the text ``"NaN"``."""
+    """Dump documents as Extended JSON Lines that
+    :func:`urbanpulse.sources.documents.read_documents` reads back
+    unchanged; NaN is written as the text ``"NaN"``."""
     to_extended_json(df).write.mode("overwrite").json(path)
 
 
-def _wire_field(f: T.StructField, id_field: str) -> T.StructField:
-    if f.name == id_field and isinstance(f.dataType, T.StringType):
-        return T.StructField(f.name, T.StructType([T.StructField(_OID, T.StringType())]))
-    if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-        return T.StructField(f.name, T.StructType([T.StructField(_DATE, T.StringType())]))
-    return f
-
-
-def _unwrap(df: DataFrame) -> DataFrame:
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.StructType) and [x.name for x in f.dataType.fields] == [_OID]:
-            cols.append(c.getField(_OID).alias(f.name))
-        elif isinstance(f.dataType, T.StructType) and [x.name for x in f.dataType.fields] == [_DATE]:
-            cols.append(c.getField(_DATE).try_cast("timestamp").alias(f.name))
-        else:
-            cols.append(c)
-    return df.select(*cols)
-
-
-def read_documents(spark: SparkSession, location: str, format: str = "json",
-                   schema: T.StructType | None = None, id_field: str = "_id") -> DataFrame:
-    """A document collection, ``$oid`` and ``$date`` wrappers unwrapped.
-
-    Without ``schema`` the schema is inferred (a sampling pass over the
-    files).  With it, documents are parsed directly under the wire form of
-    that schema and cast to it.
-    """
-    if format != "json":
-        return spark.read.format(format).load(location)
-    if schema is None:
-        return _unwrap(spark.read.json(location))
-    wire = T.StructType([_wire_field(f, id_field) for f in schema.fields])
-    docs = _unwrap(spark.read.schema(wire).json(location))
-    return docs.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write ``df`` (already globally ordered) as one CSV file with a header,
     fields quoted where needed; the partitions are concatenated in order."""
