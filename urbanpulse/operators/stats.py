@@ -51,21 +51,23 @@ def median_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
     many copies of its value.
     """
     hist = value_histogram(df, keys, value, weight)
-    v = F.col(value)
-    aggs = [F.sum(F.when(v.isNotNull(), F.col(_W)).otherwise(F.lit(0))).cast("long").alias(count_name),
-            F.percentile(v, 0.5, F.col(_W)).alias("median")]
+    v, w = F.col(value), F.col(_W)
+    aggs = [F.sum(F.when(v.isNotNull(), w).otherwise(F.lit(0))).cast("long").alias(count_name),
+            F.percentile(v, 0.5, w).alias("median")]
     if with_mean:
-        aggs.append((F.sum(v * F.col(_W)) / F.sum(F.when(v.isNotNull(), F.col(_W)))).alias("mean"))
+        aggs.append((F.sum(v * w) / F.sum(F.when(v.isNotNull(), w))).alias("mean"))
     centers = hist.groupBy(*keys).agg(*aggs)
-    deviations = (join_on_keys(hist.where(v.isNotNull()), centers.select(*keys, "median"), keys)
-                  .select(*keys, F.abs(v - F.col("median")).alias("__dev"), F.col(_W)))
-    spreads = deviations.groupBy(*keys).agg(
-        F.percentile(F.col("__dev"), 0.5, F.col(_W)).alias("__mad"))
-    out = join_on_keys(centers, spreads, keys, "left")
-    mad = (F.lit(scale) * F.col("__mad")).alias("mad")
-    lower, upper = _bounds(F.col("median"), F.lit(scale) * F.col("__mad"), k)
-    cols = [*keys, count_name, "median"] + (["mean"] if with_mean else []) + [mad, lower, upper]
-    return out.select(*cols)
+    # Every histogram entry meets its group's center; the same histogram
+    # feeds both sides, so its shuffle is computed once and reused.  Null
+    # values give null deviations, which the percentile skips.
+    carried = [count_name, "median"] + (["mean"] if with_mean else [])
+    met = join_on_keys(hist, centers, keys)
+    out = met.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in carried],
+        F.percentile(F.abs(v - F.col("median")), 0.5, w).alias("__mad"))
+    spread = F.lit(scale) * F.col("__mad")
+    lower, upper = _bounds(F.col("median"), spread, k)
+    return out.select(*keys, *carried, spread.alias("mad"), lower, upper)
 
 
 def approx_median_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
@@ -82,12 +84,10 @@ def approx_median_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0
     centers = df.groupBy(*keys).agg(
         F.count(v).alias(count_name),
         F.percentile_approx(v, 0.5, accuracy).alias("median"))
-    deviations = (join_on_keys(df.where(v.isNotNull()).select(*keys, value),
-                               centers.select(*keys, "median"), keys)
-                  .select(*keys, F.abs(v - F.col("median")).alias("__dev")))
-    spreads = deviations.groupBy(*keys).agg(
-        F.percentile_approx(F.col("__dev"), 0.5, accuracy).alias("__mad"))
-    out = join_on_keys(centers, spreads, keys, "left")
+    met = join_on_keys(df.select(*keys, value), centers, keys)
+    out = met.groupBy(*keys).agg(
+        F.first(count_name).alias(count_name), F.first("median").alias("median"),
+        F.percentile_approx(F.abs(v - F.col("median")), 0.5, accuracy).alias("__mad"))
     spread = F.lit(scale) * F.col("__mad")
     lower, upper = _bounds(F.col("median"), spread, k)
     return out.select(*keys, count_name, "median", spread.alias("mad"), lower, upper)
