@@ -1,20 +1,21 @@
 """Positions on the road map: feed flattening, projection and exact
 nearest-node snapping.
 
-Snapping uses square grid cells.  For a cell size c, every node is listed
-under the 3 x 3 block of cells around its own, so a point looking up its
-own cell sees every node within distance c of it.  The closest candidate is
-therefore certain when it lies within c; other points retry on a coarser
-grid, and points farther than the coarsest grid from every node compare
-with all nodes.  Each level's cell table has exactly nine entries per node,
-is broadcast after a size check, and points are never shuffled.
+Snapping uses square grid cells: a point's own
+cell lists every node within one cell size of it, so the closest listed
+node is exact when it lies that close; other points retry on coarser cells
+and finally against all nodes.  The grid (:func:`node_grid`) is built once from the
+size-checked node table, broadcast, and searched with NumPy inside an Arrow
+pandas UDF; points are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import utm_xy
@@ -50,42 +51,79 @@ def project_utm(df: DataFrame, lat: str = "lat", lon: str = "lon", zone: int = 2
     return df.withColumn("x", x).withColumn("y", y)
 
 
-def _cell(v: Column, size: float) -> Column:
-    return F.floor(v / F.lit(size)).cast("long")
+def node_grid(node_ids, xs, ys, sizes) -> dict:
+    """Road nodes indexed by square cells for exact nearest-node lookups.
 
-
-def _candidate_cells(nodes: DataFrame, size: float, level: int) -> DataFrame:
-    """``__cx, __cy, cands``: every node listed under the 3 x 3 cells around its own."""
-    shifts = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                       for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    node = F.struct(F.col("node_id"), F.col("x"), F.col("y"))
-    spread = nodes.select(node.alias("n"), _cell(F.col("x"), size).alias("cx"),
-                          _cell(F.col("y"), size).alias("cy"), F.explode(shifts).alias("s"))
-    return (spread.groupBy((F.col("cx") + F.col("s.dx")).alias(f"__cx{level}"),
-                           (F.col("cy") + F.col("s.dy")).alias(f"__cy{level}"))
-            .agg(F.collect_list("n").alias(f"__cands{level}")))
-
-
-def _closest(cands: Column, px: Column, py: Column) -> Column:
-    # Smallest squared distance, then lowest node id.
-    scored = F.transform(cands, lambda n: F.struct(
-        ((n["x"] - px) * (n["x"] - px) + (n["y"] - py) * (n["y"] - py)).alias("d2"),
-        n["node_id"].alias("node_id"), n["x"].alias("x"), n["y"].alias("y")))
-    return F.array_min(scored)
-
-
-def grid_levels(nodes: DataFrame, base: float | None = None, factor: float = 8.0) -> list[float]:
-    """Cell sizes from about twice the mean node spacing up to the span of
-    the map (one small aggregate over the nodes)."""
-    s = nodes.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-                  F.min("y").alias("y0"), F.max("y").alias("y1")).first()
-    if not s.n:
+    For a cell size c, every node is listed under the 3 x 3 block of cells
+    around its own, so a point sees, in its own cell's list, every node
+    within distance c.  The closest of those is therefore exact when it lies
+    within c; other points try the next, coarser level, and points farther
+    than the coarsest level from every node are compared with all nodes.
+    Lists are in node id order, so the first of equally distant nodes has
+    the lowest id.  The grid is plain arrays and dicts, cheap to broadcast.
+    """
+    order = np.argsort(np.asarray(node_ids, dtype=np.int64), kind="stable")
+    ids = np.asarray(node_ids, dtype=np.int64)[order]
+    gx = np.asarray(xs, dtype=np.float64)[order]
+    gy = np.asarray(ys, dtype=np.float64)[order]
+    levels = []
+    for size in sizes:
+        cx = np.floor(gx / size).astype(np.int64)
+        cy = np.floor(gy / size).astype(np.int64)
+        blocks: dict = {}
+        for i in range(len(ids)):
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    blocks.setdefault((int(cx[i]) + dx, int(cy[i]) + dy), []).append(i)
+        levels.append({k: np.asarray(v, dtype=np.int64) for k, v in blocks.items()})
+    return {"ids": ids, "xs": gx, "ys": gy, "sizes": list(sizes), "levels": levels}
+
+
+def nearest_indices(grid: dict, x, y, chunk: int = 256):
+    """Index into ``grid["ids"]`` of the nearest node of each point (x, y
+    NumPy arrays), -1 for points with a missing coordinate."""
+    gx, gy = grid["xs"], grid["ys"]
+    best = np.full(len(x), -1, dtype=np.int64)
+    todo = np.flatnonzero(~(np.isnan(x) | np.isnan(y)))
+    if len(grid["ids"]) == 0:
+        return best
+    for size, blocks in zip(grid["sizes"], grid["levels"]):
+        if len(todo) == 0:
+            break
+        cx = np.floor(x[todo] / size).astype(np.int64)
+        cy = np.floor(y[todo] / size).astype(np.int64)
+        order = np.lexsort((cy, cx))
+        change = np.r_[True, (cx[order][1:] != cx[order][:-1]) | (cy[order][1:] != cy[order][:-1])]
+        starts = np.flatnonzero(change)
+        unresolved = []
+        for a, b in zip(starts, np.r_[starts[1:], len(order)]):
+            sel = order[a:b]
+            pts = todo[sel]
+            cand = blocks.get((int(cx[sel[0]]), int(cy[sel[0]])))
+            if cand is None:
+                unresolved.append(pts)
+                continue
+            d2 = (gx[cand][None, :] - x[pts][:, None]) ** 2 + (gy[cand][None, :] - y[pts][:, None]) ** 2
+            j = np.argmin(d2, axis=1)
+            sure = d2[np.arange(len(pts)), j] <= size * size
+            best[pts[sure]] = cand[j[sure]]
+            unresolved.append(pts[~sure])
+        todo = np.concatenate(unresolved) if unresolved else todo[:0]
+    for lo in range(0, len(todo), chunk):
+        pts = todo[lo:lo + chunk]
+        d2 = (gx[None, :] - x[pts][:, None]) ** 2 + (gy[None, :] - y[pts][:, None]) ** 2
+        best[pts] = np.argmin(d2, axis=1)
+    return best
+
+
+def grid_levels(count: int, span: float, factor: float = 8.0) -> list[float]:
+    """Cell sizes from about twice the mean node spacing up to about a
+    third of the map's span (a coarser block would not prune)."""
+    if not count:
         return [1.0]
-    span = max(s.x1 - s.x0, s.y1 - s.y0, 1.0)
-    if base is None:
-        base = max(2.0 * math.sqrt(span * span / s.n), 1.0)
-    sizes = [base]
-    while sizes[-1] < span:
+    span = max(span, 1.0)
+    sizes = [max(2.0 * math.sqrt(span * span / count), 1.0)]
+    while sizes[-1] * factor * 3 < span:
         sizes.append(sizes[-1] * factor)
     return sizes
 
@@ -98,39 +136,38 @@ def nearest_node(points: DataFrame, nodes: DataFrame, x: str = "x", y: str = "y"
     ``node_id``.  Points with a null coordinate get nulls.
 
     ``nodes`` has ``node_id, x, y`` and must be a bounded dimension table:
-    its size is checked before it is broadcast.
+    its row count is checked before the node grid is built and broadcast.
+    Only the two coordinate columns travel to Python (Arrow batches); the
+    distance search is vectorised with NumPy and points are not shuffled.
     """
     nodes = nodes.select("node_id", "x", "y")
     n_nodes = nodes.count()
     if n_nodes > broadcast_rows:
         raise ValueError(f"{n_nodes} road nodes exceed the broadcast bound {broadcast_rows}")
-    sizes = sizes or grid_levels(nodes)
-    px, py = F.col(x), F.col(y)
-    out = points
-    best = F.lit(None)
-    certain = F.lit(False)
-    for level, size in enumerate(sizes):
-        cells = _candidate_cells(nodes, size, level)
-        open_ = px.isNotNull() & py.isNotNull() & ~certain
-        out = (out.withColumn(f"__cx{level}", F.when(open_, _cell(px, size)))
-               .withColumn(f"__cy{level}", F.when(open_, _cell(py, size)))
-               .join(F.broadcast(cells), [f"__cx{level}", f"__cy{level}"], "left"))
-        found = _closest(F.col(f"__cands{level}"), px, py)
-        out = out.withColumn(f"__best{level}", F.when(open_, found))
-        best = F.coalesce(best, F.when(F.col(f"__best{level}.d2") <= F.lit(size * size),
-                                       F.col(f"__best{level}")))
-        certain = best.isNotNull()
-        out = out.drop(f"__cx{level}", f"__cy{level}", f"__cands{level}")
-    # Points farther than the coarsest cell from every node: all nodes.
-    everything = (nodes.agg(F.collect_list(F.struct("node_id", "x", "y")).alias("__all"))
-                  .withColumn("__k", F.lit(0)))
-    open_ = px.isNotNull() & py.isNotNull() & ~certain
-    out = (out.withColumn("__k", F.when(open_, F.lit(0)))
-           .join(F.broadcast(everything), "__k", "left")
-           .withColumn("__snap", F.coalesce(best, F.when(open_, _closest(F.col("__all"), px, py)))))
-    drop = [c for c in out.columns if c.startswith("__best")] + ["__k", "__all"]
-    return (out.drop(*drop)
+    table = nodes.toPandas()
+    if sizes is None:
+        span = float(max(table.x.max() - table.x.min(), table.y.max() - table.y.min())) if n_nodes else 1.0
+        sizes = grid_levels(n_nodes, span)
+    grid = node_grid(table.node_id.to_numpy(), table.x.to_numpy(), table.y.to_numpy(), sizes)
+    shared = points.sparkSession.sparkContext.broadcast(grid)
+
+    @F.pandas_udf("node_id long, rounded_x double, rounded_y double")
+    def snap(px: pd.Series, py: pd.Series) -> pd.DataFrame:
+        g = shared.value
+        idx = nearest_indices(g, px.to_numpy(dtype=np.float64, na_value=np.nan),
+                              py.to_numpy(dtype=np.float64, na_value=np.nan))
+        found = idx >= 0
+        hit = idx[found]
+        node_id = pd.Series(pd.NA, index=range(len(idx)), dtype="Int64")
+        rx = np.full(len(idx), np.nan)
+        ry = np.full(len(idx), np.nan)
+        node_id[found] = g["ids"][hit]
+        rx[found] = g["xs"][hit]
+        ry[found] = g["ys"][hit]
+        return pd.DataFrame({"node_id": node_id, "rounded_x": rx, "rounded_y": ry})
+
+    return (points.withColumn("__snap", snap(F.col(x), F.col(y)))
             .withColumn("node_id", F.col("__snap.node_id"))
-            .withColumn("rounded_x", F.col("__snap.x"))
-            .withColumn("rounded_y", F.col("__snap.y"))
+            .withColumn("rounded_x", F.col("__snap.rounded_x"))
+            .withColumn("rounded_y", F.col("__snap.rounded_y"))
             .drop("__snap"))
