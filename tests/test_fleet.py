@@ -52,3 +52,22 @@ def test_nearest_node_equals_brute_force_with_ties(spark):
             continue
         want = min(nodes, key=lambda n: ((n[1] - x) ** 2 + (n[2] - y) ** 2, n[0]))[0]
         assert got[k] == want, k
+
+
+def test_far_points_use_bounded_search_and_stay_exact():
+    import numpy as np
+
+    from urbanpulse.operators.spatial import node_grid, nearest_indices
+
+    rng = np.random.default_rng(3)
+    gx, gy = rng.uniform(0, 5e3, 3000), rng.uniform(0, 5e3, 3000)
+    gx[:2], gy[:2] = gx[2], gy[2]  # two nodes digitised at the same place as a third
+    grid = node_grid(np.arange(10, 3010), gx, gy, [100.0])
+    x = np.r_[rng.uniform(-2e4, 2.5e4, 400), [6e6, 6e6, gx[2]], [np.nan]]
+    y = np.r_[rng.uniform(-2e4, 2.5e4, 400), [1e7, 1e7, gy[2]], [1.0]]
+    got = nearest_indices(grid, x, y)
+    assert got[-1] == -1
+    for i in range(len(x) - 1):
+        d2 = (grid["xs"] - x[i]) ** 2 + (grid["ys"] - y[i]) ** 2
+        assert got[i] == int(np.argmin(d2))
+    assert grid["ids"][got[-2]] == 10

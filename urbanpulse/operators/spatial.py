@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import utm_xy
 
 # Road maps up to this many nodes are shipped to every task for snapping.
-NODE_BROADCAST_ROWS = 5_000_000
+NODE_BROADCAST_ROWS = 2_000_000
 
 FLEET_COLUMNS = ["snapshot_id", "prefix", "lat", "lon", "timestamp", "display",
                  "line_identifier", "direction", "display_origin", "display_destination",
@@ -67,19 +67,60 @@ def node_grid(node_ids, xs, ys, sizes) -> dict:
     gx = np.asarray(xs, dtype=np.float64)[order]
     gy = np.asarray(ys, dtype=np.float64)[order]
     levels = []
+    shifts = np.array([(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)], dtype=np.int64)
     for size in sizes:
         cx = np.floor(gx / size).astype(np.int64)
         cy = np.floor(gy / size).astype(np.int64)
-        blocks: dict = {}
-        for i in range(len(ids)):
-            for dx in (-1, 0, 1):
-                for dy in (-1, 0, 1):
-                    blocks.setdefault((int(cx[i]) + dx, int(cy[i]) + dy), []).append(i)
-        levels.append({k: np.asarray(v, dtype=np.int64) for k, v in blocks.items()})
-    return {"ids": ids, "xs": gx, "ys": gy, "sizes": list(sizes), "levels": levels}
-
-
-def nearest_indices(grid: dict, x, y, chunk: int = 256):
+        # Every node under each of the nine cells around its own, grouped by
+        # cell with node order (and so id order) kept inside each cell.
+        node = np.repeat(np.arange(len(ids), dtype=np.int64), 9)
+        kx = np.repeat(cx, 9) + np.tile(shifts[:, 0], len(ids))
+        ky = np.repeat(cy, 9) + np.tile(shifts[:, 1], len(ids))
+        order = np.lexsort((node, ky, kx))
+        kx, ky, node = kx[order], ky[order], node[order]
+        starts = np.flatnonzero(np.r_[True, (kx[1:] != kx[:-1]) | (ky[1:] != ky[:-1])])
+        ends = np.r_[starts[1:], len(node)]
+        levels.append({(int(kx[a]), int(ky[a])): node[a:b] for a, b in zip(starts, ends)})
+    return {"ids": ids, "xs": gx, "ys": gy, "sizes": list(sizes), "levels": levels,
+            "cells": _cell_partition(gx, gy)}
+
+
+def _cell_partition(gx, gy, per_cell: int = 64) -> dict:
+    """Nodes split into square cells of about ``per_cell`` nodes, each with
+    the tight bounding box of its nodes, for the bounded last-resort search."""
+    n = len(gx)
+    if n == 0:
+        return {"start": np.zeros(1, dtype=np.int64), "members": np.zeros(0, dtype=np.int64),
+                "x0": np.zeros(0), "x1": np.zeros(0), "y0": np.zeros(0), "y1": np.zeros(0)}
+    span = max(float(gx.max() - gx.min()), float(gy.max() - gy.min()), 1.0)
+    size = span / max(1, math.ceil(math.sqrt(n / per_cell)))
+    cx = np.floor(gx / size).astype(np.int64)
+    cy = np.floor(gy / size).astype(np.int64)
+    order = np.lexsort((np.arange(n), cy, cx))
+    cx, cy = cx[order], cy[order]
+    starts = np.flatnonzero(np.r_[True, (cx[1:] != cx[:-1]) | (cy[1:] != cy[:-1])])
+    return {"start": np.r_[starts, n], "members": order,
+            "x0": np.minimum.reduceat(gx[order], starts), "x1": np.maximum.reduceat(gx[order], starts),
+            "y0": np.minimum.reduceat(gy[order], starts), "y1": np.maximum.reduceat(gy[order], starts)}
+
+
+def _bounded_nearest(grid: dict, px: float, py: float) -> int:
+    """Exact nearest node of one point by cell bounds: the least distance to
+    a cell's box bounds its nodes from below, the farthest box corner bounds
+    the answer from above; only cells that can hold the answer are searched.
+    Candidates are compared in node order, so ties go to the lowest id."""
+    c = grid["cells"]
+    lx = np.maximum(np.maximum(c["x0"] - px, 0.0), px - c["x1"])
+    ly = np.maximum(np.maximum(c["y0"] - py, 0.0), py - c["y1"])
+    hx = np.maximum(np.abs(px - c["x0"]), np.abs(px - c["x1"]))
+    hy = np.maximum(np.abs(py - c["y0"]), np.abs(py - c["y1"]))
+    keep = np.flatnonzero(lx * lx + ly * ly <= (hx * hx + hy * hy).min())
+    cand = np.sort(np.concatenate([c["members"][c["start"][k]:c["start"][k + 1]] for k in keep]))
+    d2 = (grid["xs"][cand] - px) ** 2 + (grid["ys"][cand] - py) ** 2
+    return int(cand[np.argmin(d2)])
+
+
+def nearest_indices(grid: dict, x, y):
     """Index into ``grid["ids"]`` of the nearest node of each point (x, y
     NumPy arrays), -1 for points with a missing coordinate."""
     gx, gy = grid["xs"], grid["ys"]
@@ -109,10 +150,11 @@ def nearest_indices(grid: dict, x, y, chunk: int = 256):
             best[pts[sure]] = cand[j[sure]]
             unresolved.append(pts[~sure])
         todo = np.concatenate(unresolved) if unresolved else todo[:0]
-    for lo in range(0, len(todo), chunk):
-        pts = todo[lo:lo + chunk]
-        d2 = (gx[None, :] - x[pts][:, None]) ** 2 + (gy[None, :] - y[pts][:, None]) ** 2
-        best[pts] = np.argmin(d2, axis=1)
+    if len(todo):
+        # Far from every node: each distinct position once, by cell bounds.
+        pos, inverse = np.unique(np.stack([x[todo], y[todo]], axis=1), axis=0, return_inverse=True)
+        found = np.array([_bounded_nearest(grid, float(p[0]), float(p[1])) for p in pos], dtype=np.int64)
+        best[todo] = found[inverse.reshape(-1)]
     return best
 
 
