@@ -15,7 +15,7 @@ from urbanpulse.plans import links_sql as Q
 JOBS = ["unique_links", "store_vehicle_pings", "link_hop_speeds", "train_link_thresholds",
         "vehicle_trajectories", "hop_coordinates", "order_pings", "link_speed_samples",
         "link_sample_deviations", "holdout_link_anomalies", "rolling_threshold_backtest",
-        "batch_link_anomalies"]
+        "batch_link_anomalies", "link_hour_thresholds"]
 
 
 @pytest.mark.parametrize("name", JOBS)

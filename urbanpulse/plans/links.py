@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.links import (HOP_COLUMNS, consecutive_hops, hop_coordinates as _hop_coordinates,
+from ..operators.links import (HOP_COLUMNS, hop_coordinates as _hop_coordinates,
                                link_speeds, score_speeds, speed_samples, trajectories,
                                unique_links as _unique_links)
 from ..functions.outliers import absolute_deviations, flag_outliers, sorted_array_median
@@ -20,7 +20,7 @@ from ..operators.readings import (PING_COLUMNS, complete_pings, explode_capabili
                                   normalize_pings, parse_ping_messages)
 from ..operators.sequences import global_position
 from ..operators.stats import approx_median_mad, median_mad
-from ..runtime import join_on_keys, run_folder, table
+from ..runtime import run_folder, table
 from ..sources.resources import PING_READING, read_capability
 
 THRESHOLD_COLUMNS = ["link_id", "hop_count", "median", "mean", "mad",
@@ -106,6 +106,22 @@ def train_link_thresholds(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(output).select(*THRESHOLD_COLUMNS)
 
 
+SECONDS_PER_HOUR = 3_600
+
+
+def link_hour_bands(speeds: DataFrame) -> DataFrame:
+    """Robust band per link and hour of day (of the hop's arrival tick), as
+    speeds on a link differ between rush hour and night."""
+    hour = F.floor(F.pmod(F.col("to_tick"), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
+    return learn_bands(speeds.withColumn("hour", hour), ["link_id", "hour"]).select(
+        "link_id", "hour", "hop_count", "median", "mean", "mad", "lower_threshold", "upper_threshold")
+
+
+def link_hour_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each link's band per hour of day, from all historical hops."""
+    return link_hour_bands(link_hop_speeds(spark, tables_dir))
+
+
 def approx_link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link bands from bounded-memory quantile sketches."""
     return approx_median_mad(link_hop_speeds(spark, tables_dir), ["link_id"], "speed",

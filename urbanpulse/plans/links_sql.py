@@ -145,3 +145,14 @@ SELECT s.uuid, s.from_tick, s.from_node, s.to_tick, s.to_node, s.link_id, s.leng
             ELSE s.speed > b.upper_threshold OR s.speed < b.lower_threshold END AS is_anomaly
 FROM s LEFT JOIN b USING (link_id)
 """
+
+LINK_HOUR_THRESHOLDS_SQL = f"""
+WITH s AS (SELECT *, CAST(floor((to_tick % 86400) / 3600) AS INTEGER) AS hour FROM ({LINK_HOP_SPEEDS_SQL})),
+c AS (SELECT link_id, hour, count(*) AS hop_count, median(speed) AS median, avg(speed) AS mean
+      FROM s GROUP BY ALL),
+d AS (SELECT s.link_id, s.hour, 1.4826 * median(abs(s.speed - c.median)) AS mad
+      FROM s JOIN c USING (link_id, hour) GROUP BY ALL)
+SELECT link_id, hour, CAST(hop_count AS BIGINT) AS hop_count, median, mean, mad,
+       median - 3 * mad AS lower_threshold, median + 3 * mad AS upper_threshold
+FROM c JOIN d USING (link_id, hour)
+"""

@@ -10,7 +10,6 @@ Parquet for every later job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import to_double, whole_number
