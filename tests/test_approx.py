@@ -26,22 +26,26 @@ def _check(samples, row):
     assert row.upper_threshold == pytest.approx(row.median + 3 * row.mad)
 
 
-def test_link_bands_rank_window(spark, sf001):
-    exact = {r.link_id: r.samples for r in L.link_speed_samples(spark, sf001).collect()}
-    approx = L.approx_link_thresholds(spark, sf001).withColumnRenamed("hop_count", "hop_count_or_readings")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_bands_rank_window(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    exact = {r.link_id: r.samples for r in L.link_speed_samples(spark, tables).collect()}
+    approx = L.approx_link_thresholds(spark, tables).withColumnRenamed("hop_count", "hop_count_or_readings")
     rows = approx.collect()
     assert len(rows) == len(exact)
     for row in rows:
         _check(exact[row.link_id], row)
 
 
-def test_segment_bands_rank_window(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_segment_bands_rank_window(spark, data_root, folder):
     from pyspark.sql import functions as F
+    tables = f"{data_root}/{folder}"
     keys = S.SEGMENT_KEYS
-    readings = S.segment_readings(spark, sf001)
+    readings = S.segment_readings(spark, tables)
     exact = {tuple(r[k] for k in keys): sorted(r.v) for r in
              readings.groupBy(*keys).agg(F.collect_list("avg_speed").alias("v")).collect()}
-    rows = S.approx_segment_thresholds(spark, sf001).withColumnRenamed(
+    rows = S.approx_segment_thresholds(spark, tables).withColumnRenamed(
         "readings", "hop_count_or_readings").collect()
     assert len(rows) == len(exact)
     for row in rows:

@@ -71,14 +71,15 @@ def median_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
 
 
 def approx_median_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
-                      scale: float = MAD_SCALE, accuracy: int = 10000,
+                      scale: float = MAD_SCALE, accuracy: int = 1000,
                       count_name: str = "readings") -> DataFrame:
     """Like :func:`median_mad` with ``percentile_approx`` sketches.
 
     With ``accuracy`` A the returned median lies within n / A ranks of the
-    middle rank, and the MAD likewise among the deviations from the returned
-    median.  Memory per group is bounded by the sketch, whatever the number
-    of rows or distinct values.
+    middle rank ceil(n / 2), and the MAD likewise among the deviations from
+    the returned median; the default keeps the error at a tenth of one
+    percent of the group.  Memory per group is bounded by the sketch,
+    whatever the number of rows or distinct values.
     """
     v = F.col(value)
     centers = df.groupBy(*keys).agg(

@@ -67,8 +67,15 @@ def export_placemarks_csv(tabulated: DataFrame, path: str) -> None:
 
 
 def placemark_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Tabulate all placemarks, write them as CSV and return the table."""
-    output = output or f"{run_folder(spark, 'placemarks')}/csv"
-    tabulated = tabulate_placemarks(archive_placemarks(spark, tables_dir))
+    """Tabulate all placemarks, write them as CSV and return the table.
+
+    The archives are parsed once: the tabulation is stored as Parquet
+    beside the CSV, and the CSV and the returned table read that copy.
+    """
+    folder = run_folder(spark, "placemarks")
+    output = output or f"{folder}/csv"
+    tabulate_placemarks(archive_placemarks(spark, tables_dir)).write.mode("overwrite").parquet(
+        f"{folder}/table")
+    tabulated = spark.read.parquet(f"{folder}/table")
     export_placemarks_csv(tabulated, output)
     return tabulated

@@ -127,7 +127,7 @@ def segment_sigma_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_segment_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Robust bands from bounded-memory sketches (rank error at most n/10000)."""
+    """Robust bands from bounded-memory sketches (rank error at most n/1000)."""
     from ..operators.stats import approx_median_mad
     return approx_median_mad(segment_readings(spark, tables_dir), SEGMENT_KEYS, "avg_speed")
 

@@ -62,10 +62,14 @@ def channel_entries(docs: DataFrame, topic: str = "analytics", event: str = "upd
 
 
 def publish_sensor_feed(docs: DataFrame, send: Sender, topic: str = "analytics",
-                        event: str = "update") -> DataFrame:
+                        event: str = "update", store: str | None = None) -> DataFrame:
     """Publish each day's complete readings as one update frame (after a join
-    frame); nothing is sent when no document is kept."""
+    frame); nothing is sent when no document is kept.  With ``store`` the
+    frames are computed once into that Parquet folder and published from it."""
     frames = channel_entries(docs, topic, event)
+    if store:
+        frames.write.mode("overwrite").parquet(store)
+        frames = docs.sparkSession.read.parquet(store)
     publish_channel(frames, send, topic=topic, event=event)
     return frames.drop("payload")
 
@@ -76,7 +80,7 @@ def sensor_channel_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared folder).  Returns the published rows."""
     docs = read_documents(spark, f"{tables_dir}/sensor_documents.parquet", format="parquet")
     out = run_folder(spark, "sensor_channel_feed")
-    return publish_sensor_feed(docs, FolderSender(f"{out}/frames"))
+    return publish_sensor_feed(docs, FolderSender(f"{out}/frames"), store=f"{out}/entries")
 
 
 def export_sensor_documents(spark: SparkSession, tables_dir: str,
