@@ -6,6 +6,7 @@ import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from urbanpulse.operators.relational import get_array_item, select_query, where_query
@@ -79,3 +80,28 @@ def test_pipeline_source_replaces_and_sink_passes_on(spark, sf001, scratch):
         f"{sf001}/sensor_documents.parquet").count()
     with pytest.raises(KeyError):
         run_pipeline(spark, [("no_such_step", {})])
+
+
+def test_features_keep_types_and_nulls_without_drop_nil(spark):
+    from urbanpulse.operators.relational import select_features
+
+    df = spark.createDataFrame([("a", None, 1), ("b", float("nan"), 2), ("c", -999.0, 3)],
+                               "name string, t double, n int")
+    kept = select_features(df, ["name", "t"], drop_nil=False)
+    assert kept.schema.simpleString() == "struct<name:string,t:double>" and kept.count() == 3
+    assert [r.name for r in select_features(df, ["name", "t"]).collect()] == ["c"]
+
+
+def test_channel_sink_in_a_pipeline_joins_only_its_topic(spark, scratch):
+    rows = [(1.0, 2.0, "2024-03-04 10:00:00"), (None, 3.0, "2024-03-04 11:00:00")]
+    src = f"{scratch}/docs"
+    spark.createDataFrame(rows, "temperature double, humidity double, created_at string") \
+        .withColumn("created_at", F.to_timestamp("created_at")).write.parquet(src)
+    run_pipeline(spark, [
+        ("table", {"path": src}),
+        ("publish_channel", {"send": FolderSender(f"{scratch}/frames"), "topic": "city",
+                             "features": ["temperature", "created_at", "humidity"]}),
+    ])
+    frames = [m for f in _frames(f"{scratch}/frames") for m in f]
+    assert {m["topic"] for m in frames} == {"city"}
+    assert [len(json.loads(m["payload"])["data"]) for m in frames if m["event"] == "update"] == [1]
