@@ -81,3 +81,25 @@ def test_sigma_uses_mean_minus_k_sigma(spark):
     row = mean_stddev(_values(spark, [50] * 16 + [16]), ["g"], "v").first()
     got = (row.mean, row.stddev, row.lower_threshold, row.upper_threshold)
     assert got == pytest.approx((48, 8, 24, 72))
+
+
+def test_row_level_bands_equal_window_statistics(spark):
+    from pyspark.sql import Window
+
+    from urbanpulse.operators.stats import window_mad, window_mean_stddev
+
+    rows = [(g, float(v)) for g, vs in [("a", [1, 2, 3, 50]), ("b", [5, 5, 5, 6]), (None, [7, 9])]
+            for v in vs] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    w = Window.partitionBy("g")
+    want = df.select("g", "v", F.avg("v").over(w).alias("mean"), F.stddev_pop("v").over(w).alias("sd"),
+                     F.median("v").over(w).alias("med"))
+    got_sigma = window_mean_stddev(df, ["g"], "v")
+    got_mad = window_mad(df, ["g"], "v")
+    key = lambda r: (str(r.g), str(r.v))
+    a = sorted(((r.g, r.v, round(r.mean, 9), round(r.sd, 9), r.med) for r in want.collect()), key=str)
+    b = sorted(((r.g, r.v, round(r.mean, 9), round(r.stddev, 9)) for r in got_sigma.collect()), key=str)
+    c = sorted(((r.g, r.v, r.median) for r in got_mad.collect()), key=str)
+    assert [x[:4] for x in a] == b
+    assert [(x[0], x[1], x[4]) for x in a] == c
+    assert got_mad.count() == df.count() and key

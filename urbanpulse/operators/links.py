@@ -96,10 +96,17 @@ def score_speeds(speeds: DataFrame, thresholds: DataFrame) -> DataFrame:
             .withColumn("is_anomaly", flag_outliers("speed", "lower_threshold", "upper_threshold")))
 
 
+def speed_stats(speeds: DataFrame, keys: list[str] | None = None, value: str = "speed") -> DataFrame:
+    """Per link (or ``keys``): count, exact median and mean, and every value
+    sorted ascending with repeats kept."""
+    keys = keys or ["link_id"]
+    return speeds.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("hop_count"),
+        F.median(value).alias("median"),
+        F.avg(value).alias("mean"),
+        F.array_sort(F.collect_list(value)).alias("samples"))
+
+
 def speed_samples(speeds: DataFrame) -> DataFrame:
     """Per link: hop count, exact median and mean, and every speed sorted."""
-    return speeds.groupBy("link_id").agg(
-        F.count(F.lit(1)).alias("hop_count"),
-        F.median("speed").alias("median"),
-        F.avg("speed").alias("mean"),
-        F.array_sort(F.collect_list("speed")).alias("samples"))
+    return speed_stats(speeds)

@@ -119,3 +119,31 @@ def flag_against(rows: DataFrame, bands: DataFrame, keys: list[str], value: str,
 def count_by_flag(df: DataFrame, flag: str = "is_anomaly", name: str = "rows") -> DataFrame:
     """Rows per flag value, null included."""
     return df.groupBy(flag).agg(F.count(F.lit(1)).alias(name))
+
+
+def mad_thresholds(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
+                   scale: float = MAD_SCALE) -> DataFrame:
+    """One row per group: ``median, mad, lower_threshold, upper_threshold``
+    (median -/+ k * mad), exact, with the group's non-null value count."""
+    return median_mad(df, keys, value, k=k, scale=scale)
+
+
+def window_mean_stddev(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> DataFrame:
+    """Add the group's ``mean`` and population ``stddev`` (and the k-sigma
+    bounds) to every row, the row's own value included.
+
+    Computed as a grouped aggregate joined back (nulls in keys equal), not
+    as a window, so a hot group is combined map-side instead of gathered in
+    one task.
+    """
+    bands = mean_stddev(df, keys, value, k=k)
+    return join_on_keys(df, bands.drop("readings"), keys, "left")
+
+
+def window_mad(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
+               scale: float = MAD_SCALE) -> DataFrame:
+    """Add the group's exact ``median``, ``mad`` and both bounds to every
+    row; null values are left out of the statistics.  A grouped aggregate
+    joined back, like :func:`window_mean_stddev`."""
+    bands = median_mad(df, keys, value, k=k, scale=scale)
+    return join_on_keys(df, bands.drop("readings"), keys, "left")

@@ -15,28 +15,12 @@ from ..operators.relational import extract_documents
 from ..operators.spatial import FLEET_COLUMNS, flatten_fleet, nearest_node, project_utm
 from ..runtime import run_folder, table
 from ..sinks.files import read_json_documents, write_documents
+from ..sources.fleet import FLEET_SNAPSHOT, read_fleet_snapshots
 
 # UTM zone of the road map (zone 23 south).
 MAP_ZONE = 23
 EXPORT_CAP = 100_000
 
-_VEHICLE = T.StructType([
-    T.StructField("p", T.LongType()), T.StructField("a", T.BooleanType()),
-    T.StructField("ta", T.StringType()), T.StructField("py", T.DoubleType()),
-    T.StructField("px", T.DoubleType()),
-])
-_LINE = T.StructType([
-    T.StructField("c", T.StringType()), T.StructField("cl", T.LongType()),
-    T.StructField("sl", T.IntegerType()), T.StructField("lt0", T.StringType()),
-    T.StructField("lt1", T.StringType()), T.StructField("qv", T.IntegerType()),
-    T.StructField("vs", T.ArrayType(_VEHICLE)),
-])
-# The bus feed's fixed nested schema, as landed one row per fetch.
-FLEET_SNAPSHOT = T.StructType([
-    T.StructField("snapshot_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("hr", T.StringType()), T.StructField("l", T.ArrayType(_LINE)),
-])
-
 SNAP_COLUMNS = FLEET_COLUMNS + ["x", "y", "node_id", "rounded_x", "rounded_y"]
 DOCUMENT_COLUMNS = FLEET_COLUMNS + ["rounded_x", "rounded_y"]
 
@@ -50,11 +34,6 @@ VEHICLE_DOCUMENT = T.StructType(
         ("node_id", T.LongType()), ("rounded_x", T.DoubleType()), ("rounded_y", T.DoubleType())]])
 
 
-def read_fleet_snapshots(spark: SparkSession, location: str, format: str = "parquet") -> DataFrame:
-    """Landed bus-feed snapshots under the feed's fixed schema."""
-    return spark.read.schema(FLEET_SNAPSHOT).format(format).load(location)
-
-
 def road_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "road_nodes")
 
