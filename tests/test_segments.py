@@ -96,10 +96,10 @@ def test_row_level_bands_equal_window_statistics(spark):
                      F.median("v").over(w).alias("med"))
     got_sigma = window_mean_stddev(df, ["g"], "v")
     got_mad = window_mad(df, ["g"], "v")
-    key = lambda r: (str(r.g), str(r.v))
+
     a = sorted(((r.g, r.v, round(r.mean, 9), round(r.sd, 9), r.med) for r in want.collect()), key=str)
     b = sorted(((r.g, r.v, round(r.mean, 9), round(r.stddev, 9)) for r in got_sigma.collect()), key=str)
     c = sorted(((r.g, r.v, r.median) for r in got_mad.collect()), key=str)
     assert [x[:4] for x in a] == b
     assert [(x[0], x[1], x[4]) for x in a] == c
-    assert got_mad.count() == df.count() and key
+    assert got_mad.count() == df.count()
