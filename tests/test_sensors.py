@@ -105,3 +105,12 @@ def test_channel_sink_in_a_pipeline_joins_only_its_topic(spark, scratch):
     frames = [m for f in _frames(f"{scratch}/frames") for m in f]
     assert {m["topic"] for m in frames} == {"city"}
     assert [len(json.loads(m["payload"])["data"]) for m in frames if m["event"] == "update"] == [1]
+
+
+def test_resending_a_unit_replaces_it(scratch):
+    send = FolderSender(scratch)
+    send(["a", "b"], "e00000001-p00000")
+    send(["a", "b"], "e00000001-p00000")
+    send(["c"], "e00000002-p00000")
+    files = sorted(glob.glob(f"{scratch}/*"))
+    assert [open(f).read() for f in files] == ["a\nb\n", "c\n"]
