@@ -18,6 +18,7 @@ from ..operators import readings as R
 from ..operators import relational as O
 from ..sinks import files as K
 from ..sinks import publish as P
+from ..sources.collector import read_collector
 from ..sources.documents import read_documents
 from ..sources.resources import read_capability, read_resources
 from .segments import mad_anomalies, sigma_anomalies
@@ -38,6 +39,7 @@ SOURCES: dict[str, Callable] = {
     "read_capability": lambda spark, location, capability, **kw: read_capability(
         spark, location, capability, **kw),
     "read_resources": lambda spark, location: read_resources(spark, location),
+    "read_collector": lambda spark, urls, capability, **kw: read_collector(spark, urls, capability, **kw),
 }
 
 TRANSFORMS: dict[str, Callable] = {

@@ -25,8 +25,10 @@ Sender = Callable[[list, str], None]
 class FolderSender:
     """Writes each unit's messages as one JSON Lines file in a shared folder.
 
-    The file is written under a temporary name and renamed into place, so
-    a retried unit replaces its earlier copy instead of adding another.
+    The folder must be mounted on every executor (a ``file:`` path on
+    shared storage).  The file is written under a temporary name and
+    renamed into place, so a retried unit replaces its earlier copy instead
+    of adding another.
     """
 
     def __init__(self, folder: str):
