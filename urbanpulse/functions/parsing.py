@@ -53,10 +53,6 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
-
-
 def utc_timestamp(c) -> Column:
     """Date text as a UTC instant, whatever the session time zone.
 
@@ -65,9 +61,13 @@ def utc_timestamp(c) -> Column:
     is read as UTC by appending one before the cast.
     """
     t = F.trim(_col(c))
+    # Cheap shape tests instead of regular expressions: ten characters is a
+    # bare date; a trailing Z or a sign before +HH:MM / +HHMM is a zone.
+    has_zone = (t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+                | (F.substring(t, -5, 1).isin("+", "-") & (F.length(t) > 10)))
     normalised = (
-        F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z")))
-        .when(t.rlike(_HAS_ZONE), t)
+        F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
+        .when(has_zone, t)
         .otherwise(F.concat(t, F.lit("Z")))
     )
     return normalised.try_cast("timestamp")
