@@ -67,3 +67,15 @@ def test_trajectories_and_positions_whatever_the_slicing(spark, slices):
     got = sorted((r.position, r.tick) for r in pos.collect())
     assert [p for p, _ in got] == list(range(1, len(rows) + 1))
     assert [t for _, t in got] == sorted(t for _, t, _ in rows)
+
+
+def test_many_copies_of_one_ping(spark):
+    rows = [("v", 1, 1)] * 300 + [("v", 2, 2), ("v", 0, 9)] + [("w", 5, 5)] * 2
+    df = _pings(spark, rows)
+    pairs = consecutive_pairs(df, "uuid", ["tick", "node_id"], ["tick", "node_id"])
+    got = sorted((r.uuid, tuple(r.prev), tuple(r.next)) for r in pairs.collect())
+    want = sorted([("v", (0, 9), (1, 1))] + [("v", (1, 1), (1, 1))] * 299 + [("v", (1, 1), (2, 2))]
+                  + [("w", (5, 5), (5, 5))])
+    assert got == want
+    traj = {r.uuid: [tuple(p) for p in r.trajectory] for r in trajectories(df).collect()}
+    assert traj["v"] == [(0, 9)] + [(1, 1)] * 300 + [(2, 2)] and traj["w"] == [(5, 5)] * 2

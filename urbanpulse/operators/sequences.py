@@ -7,7 +7,9 @@ the first order column (for pings: ``bucket_width`` ticks).  Rows are
 hash-partitioned on ``(key, bucket)``, each bucket is processed on its own,
 and a small table with every bucket's first and last element joins the runs
 back together in bucket order.  A hot key is spread over as many tasks as
-it has buckets; no sampling pass is needed.
+it has buckets; no sampling pass is needed.  Identical rows (repeated
+pings) are first collapsed into counts with map-side combining, so even a
+single repeated row holding a large share of the data is never gathered.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__bucket"
+_COPIES = "__copies"
 # Default bucket width along the first order column (ticks are seconds).
 DEFAULT_BUCKET_WIDTH = 600
 
@@ -30,6 +33,15 @@ def _bucketed(df: DataFrame, order: list[str], width: float | None) -> DataFrame
     return df.withColumn(_BUCKET, F.lit(0).cast("long"))
 
 
+def _counted(df: DataFrame, key: str, order: list[str], carry: list[str],
+             width: float | None) -> DataFrame:
+    # Identical rows collapse to one row with a copy count.  The count is a
+    # partial aggregate, so copies are combined in every map task before
+    # anything is shuffled, however many there are.
+    cols = [key, _BUCKET] + list(dict.fromkeys(order + carry))
+    return _bucketed(df, order, width).groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+
+
 def consecutive_pairs(df: DataFrame, key: str, order: list[str], carry: list[str],
                       bucket_width: float | None = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Each element paired with the next one of the same key.
@@ -38,15 +50,22 @@ def consecutive_pairs(df: DataFrame, key: str, order: list[str], carry: list[str
     give n - 1 pairs and a lone row none.  Returns ``key, prev, next`` where
     ``prev`` and ``next`` are structs of the ``carry`` columns.  The first
     ``order`` column must be numeric when ``bucket_width`` is set.
+
+    Identical rows are counted first: distinct rows are paired over the
+    window, and a row seen c times adds c - 1 pairs with itself.
     """
     point = F.struct(*[F.col(c) for c in carry])
     sort = [F.col(c).asc_nulls_last() for c in order]
     inside = Window.partitionBy(key, _BUCKET).orderBy(*sort)
-    windowed = _bucketed(df, order, bucket_width).select(
-        key, _BUCKET, point.alias("next"),
+    windowed = _counted(df, key, order, carry, bucket_width).select(
+        key, _BUCKET, _COPIES, point.alias("next"),
         F.lag(point).over(inside).alias("prev"),
         F.lead(F.lit(1)).over(inside).isNull().alias("__is_last"))
     within = windowed.where(F.col("prev").isNotNull()).select(key, "prev", "next")
+    repeats = (windowed.where(F.col(_COPIES) > 1)
+               .select(key, F.col("next").alias("prev"), F.col("next"),
+                       F.explode(F.sequence(F.lit(2), F.col(_COPIES))).alias("__copy"))
+               .drop("__copy"))
     # First and last element of every (key, bucket) run; the window output
     # is already clustered by (key, bucket), so this adds no shuffle.
     ends = (windowed.where(F.col("prev").isNull() | F.col("__is_last"))
@@ -56,7 +75,7 @@ def consecutive_pairs(df: DataFrame, key: str, order: list[str], carry: list[str
     runs = Window.partitionBy(key).orderBy(F.col(_BUCKET).asc_nulls_last())
     across = (ends.select(key, F.lag("last").over(runs).alias("prev"), F.col("first").alias("next"))
               .where(F.col("prev").isNotNull()))
-    return within.unionByName(across)
+    return within.unionByName(repeats).unionByName(across)
 
 
 def sorted_lists(df: DataFrame, key: str, order: list[str], items: list[str], name: str,
@@ -64,12 +83,17 @@ def sorted_lists(df: DataFrame, key: str, order: list[str], items: list[str], na
     """One row per key with all its ``items`` structs sorted by ``order``
     (a prefix of ``items``), repeats kept.
 
-    Each bucket sorts its own run; the per-key merge only concatenates the
+    Identical rows are counted first; each bucket sorts its distinct items
+    and expands the copies, and the per-key merge only concatenates the
     runs in bucket order.
     """
     item = F.struct(*[F.col(c) for c in items])
-    runs = (_bucketed(df, order, bucket_width).groupBy(key, _BUCKET)
-            .agg(F.array_sort(F.collect_list(item)).alias("run")))
+    runs = (_counted(df, key, order, items, bucket_width)
+            .groupBy(key, _BUCKET)
+            .agg(F.array_sort(F.collect_list(F.struct(item.alias("i"), F.col(_COPIES).alias("c"))))
+                 .alias("__distinct"))
+            .select(key, _BUCKET, F.flatten(F.transform(
+                "__distinct", lambda e: F.array_repeat(e["i"], e["c"].cast("int")))).alias("run")))
     merged = runs.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct(F.col(_BUCKET), F.col("run")))).alias("runs"))
     return merged.select(key, F.flatten(F.transform("runs", lambda r: r["run"])).alias(name))
