@@ -79,3 +79,13 @@ def test_many_copies_of_one_ping(spark):
     assert got == want
     traj = {r.uuid: [tuple(p) for p in r.trajectory] for r in trajectories(df).collect()}
     assert traj["v"] == [(0, 9)] + [(1, 1)] * 300 + [(2, 2)] and traj["w"] == [(5, 5)] * 2
+
+
+def test_positions_spread_many_equal_rows(spark):
+    df = _pings(spark, [("v", 7, 1)] * 400 + [("a", 1, 1), ("z", 9, 9)])
+    ranked = global_position(df, [F.col("tick"), F.col("uuid"), F.col("node_id")], slices=4)
+    rows = sorted((r.position, r.uuid, r.tick) for r in ranked.collect())
+    assert [p for p, *_ in rows] == list(range(1, 403))
+    assert rows[0][1:] == ("a", 1) and rows[-1][1:] == ("z", 9)
+    sizes = ranked.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 1

@@ -110,10 +110,13 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     its offset (a table with one row per slice), and a row's position is
     its slice's offset plus its place within the slice.  No single task sees
     more than one slice.  Rows equal in ``order`` get distinct positions in
-    an arbitrary order among themselves.
+    an arbitrary order among themselves; a unique row id is the last sort
+    key, so even many equal rows spread over slices.
     """
     n = _slices(df, slices)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    order = list(order) + [F.col("__tie").asc()]
+    ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn(_SLICE, F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
     sizes = ranged.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("__n"))
@@ -122,4 +125,4 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     within = F.col("__mid") - F.shiftleft(F.col(_SLICE).cast("long"), 33)
     return (ranged.join(F.broadcast(offsets), _SLICE)
             .withColumn(name, F.col("__off") + within + 1)
-            .drop(_SLICE, "__mid", "__off"))
+            .drop(_SLICE, "__mid", "__off", "__tie"))
