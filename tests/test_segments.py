@@ -103,3 +103,12 @@ def test_row_level_bands_equal_window_statistics(spark):
     assert [x[:4] for x in a] == b
     assert [(x[0], x[1], x[4]) for x in a] == c
     assert got_mad.count() == df.count()
+
+
+def test_detectors_take_resources_directly(spark, sf0001):
+    from urbanpulse.sources.resources import SEGMENT_READING, read_capability
+
+    resources = read_capability(spark, f"{sf0001}/segment_resources.parquet", "edge_monitoring", SEGMENT_READING)
+    assert S.mad_anomalies(resources).count() == S.mad_segment_flags(spark, sf0001).count()
+    first = S.sigma_anomalies(resources, first_only=True)
+    assert first.count() == resources.where("capabilities.edge_monitoring is not null").count()

@@ -47,6 +47,14 @@ def road_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "road_links")
 
 
+def learn_link_thresholds(resources: DataFrame, links: DataFrame, k: float = 3.0) -> DataFrame:
+    """``current_location`` resources and road links -> each link's band
+    (median -/+ k scaled MAD of its hop speeds) with hop count and mean."""
+    pings = complete_pings(normalize_pings(explode_capability(resources, "current_location")))
+    return median_mad(link_speeds(pings, links), ["link_id"], "speed", k=k,
+                      count_name="hop_count", with_mean=True).select(*THRESHOLD_COLUMNS)
+
+
 def learn_bands(speeds: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Exact robust band per link (or per ``keys``) with hop count and mean."""
     keys = keys or ["link_id"]
@@ -94,7 +102,9 @@ def link_hop_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each link's band learned from all historical hops (not stored)."""
-    return learn_bands(link_hop_speeds(spark, tables_dir)).select(*THRESHOLD_COLUMNS)
+    resources = read_capability(spark, f"{tables_dir}/ping_resources.parquet",
+                                "current_location", PING_READING)
+    return learn_link_thresholds(resources, road_links(spark, tables_dir))
 
 
 def train_link_thresholds(spark: SparkSession, tables_dir: str,

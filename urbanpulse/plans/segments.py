@@ -36,19 +36,34 @@ def segment_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- detectors
 
+def _typed(readings: DataFrame, first_only: bool = False) -> DataFrame:
+    # Accept collector resources as well as typed readings.
+    if "capabilities" not in readings.columns:
+        return readings
+    pick = first_reading if first_only else explode_capability
+    return normalize_segments(pick(readings, "edge_monitoring"))
+
+
 def mad_anomalies(readings: DataFrame, k: float = 3.0) -> DataFrame:
     """Flag readings outside median -/+ k * MAD of their segment and hour.
 
-    A MAD of 0 flags every speed off the median; bounds may be negative.
+    Takes typed readings or ``edge_monitoring`` resources.  A MAD of 0 flags
+    every speed off the median; bounds may be negative.
     """
+    readings = _typed(readings)
     bands = median_mad(readings, SEGMENT_KEYS, "avg_speed", k=k)
     flagged = flag_against(readings, bands, SEGMENT_KEYS, "avg_speed", MAD_BAND)
     return flagged.select(*SEGMENT_COLUMNS, *MAD_BAND, "is_anomaly")
 
 
-def sigma_anomalies(readings: DataFrame, k: float = 3.0) -> DataFrame:
+def sigma_anomalies(readings: DataFrame, k: float = 3.0, first_only: bool = False) -> DataFrame:
     """Flag readings outside mean -/+ k population standard deviations of
-    their segment and hour (the reading itself counts in its band)."""
+    their segment and hour (the reading itself counts in its band).
+
+    Takes typed readings or ``edge_monitoring`` resources; with resources
+    and ``first_only`` only each resource's first reading is scored.
+    """
+    readings = _typed(readings, first_only)
     bands = mean_stddev(readings, SEGMENT_KEYS, "avg_speed", k=k)
     flagged = flag_against(readings, bands, SEGMENT_KEYS, "avg_speed", SIGMA_BAND)
     return flagged.select(*SEGMENT_COLUMNS, *SIGMA_BAND, "is_anomaly")
@@ -108,7 +123,7 @@ def sigma_segment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_first_readings(resources: DataFrame, k: float = 3.0) -> DataFrame:
     """The ingest-then-process job: only each resource's first reading is
     typed and scored by the sigma detector, bands taken over those readings."""
-    return sigma_anomalies(normalize_segments(first_reading(resources, "edge_monitoring")), k)
+    return sigma_anomalies(resources, k, first_only=True)
 
 
 def sigma_first_reading_anomalies_from(spark: SparkSession, envelopes: str) -> DataFrame:
