@@ -89,3 +89,9 @@ def test_positions_spread_many_equal_rows(spark):
     assert rows[0][1:] == ("a", 1) and rows[-1][1:] == ("z", 9)
     sizes = ranked.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 1
+
+
+def test_sample_deviations_hand_case(spark):
+    samples = spark.createDataFrame([(1, [1.0, 2.0, 3.0, 4.0]), (2, [7.0])], "link_id long, samples array<double>")
+    got = {r.link_id: (r.median, list(r.deviations)) for r in L.sample_deviations(samples).collect()}
+    assert got == {1: (2.5, [1.5, 0.5, 0.5, 1.5]), 2: (7.0, [0.0])}

@@ -112,3 +112,14 @@ def test_detectors_take_resources_directly(spark, sf0001):
     assert S.mad_anomalies(resources).count() == S.mad_segment_flags(spark, sf0001).count()
     first = S.sigma_anomalies(resources, first_only=True)
     assert first.count() == resources.where("capabilities.edge_monitoring is not null").count()
+
+
+def test_first_reading_missing_and_empty_lists(spark):
+    from urbanpulse.operators.readings import first_reading
+    from urbanpulse.sources.resources import resource_schema
+
+    schema = resource_schema("edge_monitoring")
+    rows = [("none", None), ("no list", {"edge_monitoring": None}), ("empty", {"edge_monitoring": []}),
+            ("two", {"edge_monitoring": [{"avg_speed": 5.0}, {"avg_speed": 6.0}]})]
+    got = {r.uuid: r.avg_speed for r in first_reading(spark.createDataFrame(rows, schema), "edge_monitoring").collect()}
+    assert got == {"empty": None, "two": 5.0}
