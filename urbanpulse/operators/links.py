@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.outliers import flag_outliers
-from ..runtime import broadcast_if_small
 from .sequences import consecutive_pairs, sorted_lists
 
 HOP_COLUMNS = ["uuid", "from_tick", "from_node", "to_tick", "to_node"]
 SPEED_COLUMNS = HOP_COLUMNS + ["link_id", "length", "tick_diff", "speed"]
 
-# Road networks up to this many links are shipped whole to every task.
-LINK_BROADCAST_ROWS = 2_000_000
-
 
 def keep_last(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """One row per key: the one with the greatest ``order``.
@@ -64,13 +60,18 @@ def trajectories(pings: DataFrame) -> DataFrame:
     return sorted_lists(pings, "uuid", ["tick", "node_id"], ["tick", "node_id"], "trajectory")
 
 
-def match_links(hops: DataFrame, links: DataFrame,
-                broadcast_rows: int = LINK_BROADCAST_ROWS) -> DataFrame:
+def match_links(hops: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``link_id, length`` of the directed link each hop travelled;
     hops without such a link are dropped.  ``links`` must already be unique
-    per (from_node, to_node)."""
+    per (from_node, to_node).
+
+    No hint and no action: Spark broadcasts the link table when its size
+    (estimated at planning, measured again by adaptive execution) is under
+    the broadcast threshold, and falls back to a shuffle join, with skewed
+    links split, when it is not.
+    """
     road = links.select(F.col("from_node"), F.col("to_node"), "link_id", "length")
-    return hops.join(broadcast_if_small(road, broadcast_rows), ["from_node", "to_node"], "inner")
+    return hops.join(road, ["from_node", "to_node"], "inner")
 
 
 def hop_speeds(matched: DataFrame, unit_factor: float = 1.0) -> DataFrame:

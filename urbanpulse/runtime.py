@@ -1,12 +1,11 @@
 """Session-level helpers shared by the jobs: table loading, shared folders
-for outputs and lineage cuts, and size-checked broadcasts."""
+for outputs, and null-safe key joins."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,18 +39,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/urbanpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    Meant for dimension tables (road nodes and links) whose count is cheap
-    to take.  Larger inputs are returned unchanged, so the planner falls
-    back to a shuffle join.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
                  how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating nulls as equal, keeping one copy of the keys.
