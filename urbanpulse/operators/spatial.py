@@ -178,15 +178,15 @@ def nearest_node(points: DataFrame, nodes: DataFrame, x: str = "x", y: str = "y"
     ``node_id``.  Points with a null coordinate get nulls.
 
     ``nodes`` has ``node_id, x, y`` and must be a bounded dimension table:
-    its row count is checked before the node grid is built and broadcast.
+    at most ``broadcast_rows + 1`` rows are ever fetched to build the grid,
+    and more than ``broadcast_rows`` is refused before anything is built.
     Only the two coordinate columns travel to Python (Arrow batches); the
     distance search is vectorised with NumPy and points are not shuffled.
     """
-    nodes = nodes.select("node_id", "x", "y")
-    n_nodes = nodes.count()
+    table = nodes.select("node_id", "x", "y").limit(broadcast_rows + 1).toPandas()
+    n_nodes = len(table)
     if n_nodes > broadcast_rows:
-        raise ValueError(f"{n_nodes} road nodes exceed the broadcast bound {broadcast_rows}")
-    table = nodes.toPandas()
+        raise ValueError(f"more than {broadcast_rows} road nodes; the node grid would not fit a broadcast")
     if sizes is None:
         span = float(max(table.x.max() - table.x.min(), table.y.max() - table.y.min())) if n_nodes else 1.0
         sizes = grid_levels(n_nodes, span)

@@ -69,10 +69,13 @@ def vehicle_documents(snapshots: DataFrame, nodes: DataFrame, prefix: int | None
     """
     sightings = flatten_fleet(snapshots)
     if prefix is None:
-        prefix = sightings.agg(F.min("prefix")).first()[0]
-    if prefix is None:
-        return snap_sightings(sightings.limit(0), nodes)
-    chosen = extract_documents(sightings, {"prefix": prefix}, ["timestamp", "snapshot_id"], cap)
+        # The smallest prefix, resolved inside the plan: a one-row aggregate
+        # joined by broadcast, so the filter still runs before snapping.
+        smallest = sightings.agg(F.min("prefix").alias("__prefix"))
+        mine = sightings.join(F.broadcast(smallest), F.col("prefix") == F.col("__prefix")).drop("__prefix")
+        chosen = extract_documents(mine, {}, ["timestamp", "snapshot_id"], cap)
+    else:
+        chosen = extract_documents(sightings, {"prefix": prefix}, ["timestamp", "snapshot_id"], cap)
     return snap_sightings(chosen, nodes)
 
 
