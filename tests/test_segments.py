@@ -17,6 +17,7 @@ CASES = [
     (S.segment_sigma_thresholds, Q.SEGMENT_SIGMA_THRESHOLDS_SQL),
     (S.segment_flag_counts, Q.SEGMENT_FLAG_COUNTS_SQL),
     (S.segment_anomaly_records, Q.SEGMENT_ANOMALY_RECORDS_SQL),
+    (S.segment_day_flag_counts, Q.SEGMENT_DAY_FLAG_COUNTS_SQL),
 ]
 
 

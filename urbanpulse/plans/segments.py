@@ -152,6 +152,21 @@ def segment_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_flag(mad_segment_flags(spark, tables_dir))
 
 
+def daily_flag_counts(flagged: DataFrame) -> DataFrame:
+    """Per UTC reading date and segment (origin and destination): readings,
+    readings with a speed, and flagged readings of the robust detector."""
+    keys = ["reading_date", "origin_lat", "origin_lon", "dest_lat", "dest_lon"]
+    return (with_reading_date(flagged).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count("avg_speed").alias("with_speed"),
+                 F.count(F.when(F.col("is_anomaly"), F.lit(1))).alias("flagged")))
+
+
+def segment_day_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings and flags per segment, to follow anomalies over time."""
+    return daily_flag_counts(mad_segment_flags(spark, tables_dir))
+
+
 def segment_anomaly_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the robust detector publishes."""
     return anomaly_records(mad_segment_flags(spark, tables_dir))

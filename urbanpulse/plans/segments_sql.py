@@ -125,3 +125,10 @@ SELECT uuid, date, CAST(date AS DATE) AS reading_date, CAST(day(date) AS INTEGER
        ref_hour, avg_speed, origin_lat, origin_lon, dest_lat, dest_lon
 FROM ({SEGMENT_READINGS_SQL})
 """
+
+SEGMENT_DAY_FLAG_COUNTS_SQL = f"""
+SELECT CAST(date AS DATE) AS reading_date, origin_lat, origin_lon, dest_lat, dest_lon,
+       CAST(count(*) AS BIGINT) AS readings, CAST(count(avg_speed) AS BIGINT) AS with_speed,
+       CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS flagged
+FROM ({MAD_SEGMENT_ANOMALIES_SQL}) GROUP BY ALL
+"""
