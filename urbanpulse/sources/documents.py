@@ -38,17 +38,18 @@ def _unwrap(df: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, location: str, format: str = "json",
-                   schema: T.StructType | None = None, id_field: str = "_id") -> DataFrame:
+                   schema: T.StructType | None = None, id_field: str = "_id",
+                   sampling_ratio: float = 1.0) -> DataFrame:
     """A document collection, ``$oid`` and ``$date`` wrappers unwrapped.
 
-    Without ``schema`` the schema is inferred (a sampling pass over the
-    files).  With it, documents are parsed directly under the wire form of
-    that schema and cast to it.
+    Without ``schema`` the schema is inferred, which reads the files once
+    first (``sampling_ratio`` below 1 reads a sample).  With it, documents
+    are parsed directly under the wire form of that schema and cast to it.
     """
     if format != "json":
         return spark.read.format(format).load(location)
     if schema is None:
-        return _unwrap(spark.read.json(location))
+        return _unwrap(spark.read.option("samplingRatio", sampling_ratio).json(location))
     wire = T.StructType([_wire_field(f, id_field) for f in schema.fields])
     docs = _unwrap(spark.read.schema(wire).json(location))
     return docs.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

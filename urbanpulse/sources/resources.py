@@ -66,12 +66,17 @@ def read_capability(spark: SparkSession, location: str, capability: str,
     return spark.read.schema(schema).format(format).load(location)
 
 
-def read_resources(spark: SparkSession, location: str) -> DataFrame:
+def read_resources(spark: SparkSession, location: str, multi_line: bool = False,
+                   sampling_ratio: float = 1.0) -> DataFrame:
     """Landed collector envelopes ``{"resources": [...]}`` with an inferred
     schema, one row per resource (``uuid``, ``capabilities``, ...).
 
-    Each file holds one envelope, so files are read whole (``multiLine``);
-    parallelism comes from the number of landed files.
+    Envelopes are JSON Lines (one answer per line, so large files split);
+    ``multi_line`` reads files holding one pretty-printed answer each.
+    Inference reads the input once before the job; on very large landings
+    pass a ``sampling_ratio`` below 1 or use :func:`read_capability` with the
+    declared schema instead.
     """
-    envelopes = spark.read.option("multiLine", True).json(location)
+    envelopes = (spark.read.option("multiLine", multi_line)
+                 .option("samplingRatio", sampling_ratio).json(location))
     return envelopes.select(F.explode("resources").alias("resource")).select("resource.*")
