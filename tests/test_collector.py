@@ -30,3 +30,19 @@ def test_reads_every_answer_one_partition_per_url(spark, scratch):
     assert sorted(r.uuid for r in resources.collect()) == ["r1", "r2", "r3"]
     readings = normalize_segments(explode_capability(resources, "edge_monitoring")).collect()
     assert [(r.uuid, r.origin_lat, r.avg_speed, r.day) for r in readings] == [("r1", -23.1, 12.5, 5)]
+
+
+def test_landed_envelopes_several_per_file(spark, scratch):
+    from urbanpulse.sources.resources import read_resources
+
+    # Made-up landed collector answers, two per file.
+    lines = [{"resources": [{"uuid": "a", "capabilities": {"edge_monitoring": [{"avg_speed": 1.0}]}}]},
+             {"resources": [{"uuid": "b", "capabilities": {"edge_monitoring": []}},
+                            {"uuid": "c", "capabilities": None}]},
+             {"resources": []}]
+    for i in range(2):
+        with open(os.path.join(scratch, f"part-{i}.json"), "w") as fh:
+            for env in lines[i::2]:
+                fh.write(json.dumps(env) + "\n")
+    got = sorted(r.uuid for r in read_resources(spark, scratch).collect())
+    assert got == ["a", "b", "c"]
