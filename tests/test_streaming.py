@@ -62,3 +62,16 @@ def test_complete_mode_scoring_ignores_arrival_order(spark, scratch):
                                                     f"{scratch}/ckpt", available_now=True))
     got = sorted((r.link_id, r.speed, r.is_anomaly) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(1, 10.0, False), (2, 5.0, None)]
+
+
+def test_trajectories_on_a_processing_time_trigger(spark, scratch):
+    land = f"{scratch}/landing"
+    _land(spark, land, "a", [{"uuid": "v", "tick": 9, "nodeID": 2}, {"uuid": "v", "tick": 3, "nodeID": 1}])
+    _land(spark, land, "b", [{"uuid": "v", "tick": 5, "nodeID": 7}, {"uuid": "w", "tick": 1, "nodeID": 4}], 2)
+    query = jobs.start_trajectories(_stream(spark, land), f"{scratch}/out", f"{scratch}/ckpt", trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.uuid: [tuple(p) for p in r.trajectory] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {"v": [(3, 1), (5, 7), (9, 2)], "w": [(1, 4)]}
