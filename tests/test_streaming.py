@@ -75,3 +75,11 @@ def test_trajectories_on_a_processing_time_trigger(spark, scratch):
         query.stop()
     got = {r.uuid: [tuple(p) for p in r.trajectory] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {"v": [(3, 1), (5, 7), (9, 2)], "w": [(1, 4)]}
+
+
+def test_idle_expiry_is_refused_for_drain_runs(spark, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        jobs.start_hops(_stream(spark, scratch), f"{scratch}/hops", f"{scratch}/ckpt",
+                        available_now=True, idle_timeout_ms=1000)

@@ -17,6 +17,11 @@ from .pings import (ingest_pings, score_trajectories, stream_hops, stream_link_a
 from .sinks import DEFAULT_TRIGGER, for_each_batch, overwrite_parquet, write_stream
 
 
+def _check_timeout(idle_timeout_ms: int | None, available_now: bool) -> None:
+    if idle_timeout_ms and available_now:
+        raise ValueError("idle_timeout_ms needs a processing-time trigger, not available_now")
+
+
 def start_ping_ingest(messages: DataFrame, output: str, checkpoint: str,
                       trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Append every live message as a typed row to the Parquet table at
@@ -47,8 +52,14 @@ def start_link_anomalies(messages: DataFrame, links: DataFrame, thresholds: Data
 def start_hops(messages_or_pings: DataFrame, output: str, checkpoint: str,
                trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
                idle_timeout_ms: int | None = None) -> StreamingQuery:
-    """Append each hop once, keeping one ping of state per vehicle."""
+    """Append each hop once, keeping one ping of state per vehicle.
+
+    ``idle_timeout_ms`` expires idle vehicles by processing time; it is
+    meant for processing-time triggers and is refused with
+    ``available_now`` (a drain-and-stop run would keep waiting for timeouts).
+    """
     from ..operators.readings import parse_ping_messages
+    _check_timeout(idle_timeout_ms, available_now)
     pings = messages_or_pings
     if "value" in pings.columns:
         pings = parse_ping_messages(pings)
@@ -60,7 +71,9 @@ def start_link_anomalies_append(messages: DataFrame, links: DataFrame, threshold
                                 output: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
                                 available_now: bool = False,
                                 idle_timeout_ms: int | None = None) -> StreamingQuery:
-    """Append each scored hop once, with bounded per-vehicle state."""
+    """Append each scored hop once, with bounded per-vehicle state (see
+    :func:`start_hops` for ``idle_timeout_ms``)."""
+    _check_timeout(idle_timeout_ms, available_now)
     scored = stream_link_anomalies_append(messages, links, thresholds, idle_timeout_ms)
     return write_stream(scored, checkpoint, format="parquet", mode="append", path=output,
                         trigger=trigger, available_now=available_now)
