@@ -114,3 +114,23 @@ def test_resending_a_unit_replaces_it(scratch):
     send(["c"], "e00000002-p00000")
     files = sorted(glob.glob(f"{scratch}/*"))
     assert [open(f).read() for f in files] == ["a\nb\n", "c\n"]
+
+
+def test_extract_documents_orders_nulls_last_and_caps(spark):
+    from urbanpulse.operators.relational import extract_documents
+
+    df = spark.createDataFrame([(1, "b", 2), (1, None, 1), (1, "a", 5), (2, "a", 0), (1, "a", 3)],
+                               "prefix int, ts string, snap int")
+    out = [(r.ts, r.snap) for r in extract_documents(df, {"prefix": 1}, ["ts", "snap"], 3).collect()]
+    assert out == [("a", 3), ("a", 5), ("b", 2)]
+
+
+def test_extract_json_fields_names_and_paths(spark):
+    from urbanpulse.operators.relational import extract_json_fields
+
+    # Made-up message values, one of them cut short.
+    df = spark.createDataFrame([('{"uuid": "v", "tick": 5.0, "pos": {"lat": -23.1}}',), ('{"uuid": "w"',), (None,)],
+                               "value string")
+    out = extract_json_fields(df, ["uuid", "tick", "$.pos.lat"]).collect()
+    assert [(r.uuid, r.tick, r.pos_lat) for r in out] == [("v", "5.0", "-23.1"), (None, None, None),
+                                                          (None, None, None)]
