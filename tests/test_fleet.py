@@ -13,7 +13,7 @@ from urbanpulse.plans import fleet
 from urbanpulse.plans import fleet_sql as Q
 
 
-@pytest.mark.parametrize("name", ["snap_fleet", "export_vehicle_documents"])
+@pytest.mark.parametrize("name", ["snap_fleet", "export_vehicle_documents", "fleet_link_speeds"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_brute_force_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"

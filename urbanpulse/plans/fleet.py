@@ -59,6 +59,35 @@ def snap_fleet(spark: SparkSession, tables_dir: str, output: str | None = None)
     return read_json_documents(spark, output, VEHICLE_DOCUMENT).select(*SNAP_COLUMNS)
 
 
+def bus_link_speeds(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """Speeds of buses between consecutive sightings whose snapped nodes are
+    the two ends of a directed road link: per bus (prefix), sightings in
+    time order (``timestamp`` as a UTC instant, then node); metres per
+    second over the seconds between the two position times."""
+    from ..functions.parsing import utc_timestamp
+    from ..operators.links import link_speeds
+
+    sightings = docs.select(
+        F.col("prefix").cast("string").alias("uuid"),
+        F.unix_seconds(utc_timestamp(F.col("timestamp"))).alias("tick"),
+        F.col("node_id"))
+    sightings = sightings.where(F.col("uuid").isNotNull() & F.col("tick").isNotNull()
+                                & F.col("node_id").isNotNull())
+    speeds = link_speeds(sightings, links)
+    return speeds.select(F.col("uuid").cast("long").alias("prefix"),
+                         F.col("from_tick").alias("from_time"), "from_node",
+                         F.col("to_tick").alias("to_time"), "to_node", "link_id", "length",
+                         F.col("tick_diff").alias("seconds"), "speed")
+
+
+def fleet_link_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus speeds on road links from the snapped feed, to compare the bus
+    feed with the speeds learned from vehicle pings."""
+    snapshots = read_fleet_snapshots(spark, f"{tables_dir}/fleet_snapshots.parquet")
+    docs = snap_snapshots(snapshots, road_nodes(spark, tables_dir))
+    return bus_link_speeds(docs, table(spark, tables_dir, "road_links"))
+
+
 def vehicle_documents(snapshots: DataFrame, nodes: DataFrame, prefix: int | None = None,
                       cap: int = EXPORT_CAP) -> DataFrame:
     """The snapped documents of one bus (by default the smallest prefix),

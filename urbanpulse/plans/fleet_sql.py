@@ -49,3 +49,28 @@ WHERE prefix = (SELECT min(v.p) FROM fleet_snapshots s, unnest(s.l) AS t(ln), un
 ORDER BY timestamp, snapshot_id
 LIMIT 100000
 """
+
+# Consecutive snapped sightings of each bus (by position time, then node)
+# along a directed road link (the greatest link id among parallel ones).
+FLEET_LINK_SPEEDS_SQL = f"""
+WITH s AS (
+  SELECT prefix, CAST(epoch(CAST(timestamp AS TIMESTAMP)) AS BIGINT) AS t, node_id
+  FROM ({SNAP_FLEET_SQL})
+  WHERE prefix IS NOT NULL AND node_id IS NOT NULL AND try_cast(timestamp AS TIMESTAMP) IS NOT NULL
+),
+h AS (
+  SELECT * FROM (
+    SELECT prefix, lag(t) OVER w AS from_time, lag(node_id) OVER w AS from_node,
+           t AS to_time, node_id AS to_node
+    FROM s WINDOW w AS (PARTITION BY prefix ORDER BY t, node_id)
+  ) WHERE from_time IS NOT NULL
+),
+l AS (
+  SELECT * FROM road_links
+  QUALIFY row_number() OVER (PARTITION BY from_node, to_node ORDER BY link_id DESC) = 1
+)
+SELECT h.prefix, h.from_time, h.from_node, h.to_time, h.to_node, l.link_id, l.length,
+       h.to_time - h.from_time AS seconds, l.length / (h.to_time - h.from_time) AS speed
+FROM h JOIN l ON h.from_node = l.from_node AND h.to_node = l.to_node
+WHERE h.to_time - h.from_time > 0
+"""
