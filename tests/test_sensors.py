@@ -134,3 +134,13 @@ def test_extract_json_fields_names_and_paths(spark):
     out = extract_json_fields(df, ["uuid", "tick", "$.pos.lat"]).collect()
     assert [(r.uuid, r.tick, r.pos_lat) for r in out] == [("v", "5.0", "-23.1"), (None, None, None),
                                                           (None, None, None)]
+
+
+def test_document_reader_applies_a_schema_to_other_formats(spark, sf001):
+    from pyspark.sql import types as T
+
+    from urbanpulse.sources.documents import read_documents
+
+    schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("humidity", T.DoubleType())])
+    docs = read_documents(spark, f"{sf001}/sensor_documents.parquet", format="parquet", schema=schema)
+    assert docs.columns == ["_id", "humidity"] and docs.count() > 0

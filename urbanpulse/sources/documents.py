@@ -47,7 +47,8 @@ def read_documents(spark: SparkSession, location: str, format: str = "json",
     are parsed directly under the wire form of that schema and cast to it.
     """
     if format != "json":
-        return spark.read.format(format).load(location)
+        reader = spark.read.format(format)
+        return (reader.schema(schema) if schema is not None else reader).load(location)
     if schema is None:
         return _unwrap(spark.read.option("samplingRatio", sampling_ratio).json(location))
     wire = T.StructType([_wire_field(f, id_field) for f in schema.fields])
