@@ -33,6 +33,7 @@ BUCKET_BYTES = 24 << 20
 FLUSH_SHINGLES = 1 << 21
 TOKEN_BYTES = 6
 ORDERS = 3
+BROADCAST_KEYS = 1 << 20  # 16 MB of key pairs
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +118,33 @@ def send_shingles(width: int, buckets: int):
     return run
 
 
-def count_shared(table: pa.Table) -> pa.Table:
-    """How many shingles of each set also occur in another (sets held by many tasks may count some twice)."""
-    values, owners, sets, counts = [], [], [], []
+def count_shared(buckets: int):
+    """How many shingles of each set also occur in another (sets held by many tasks may count some twice).
+
+    A bucket's counts leave as one row per bucket of set names, not as a row per set.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        sets, counts = _count_shared(table)
+        target = (sets % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        cuts = np.append(np.flatnonzero(np.diff(target[order], prepend=-1)), len(order))
+        parts = [order[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:])]
+        return pa.table({"target": pa.array([int(target[p[0]]) for p in parts], pa.int32()),
+                         "names": pa.array([sets[p].tobytes() for p in parts], pa.binary()),
+                         "counts": pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary())})
+    return run
+
+
+def add_counts(table: pa.Table) -> pa.Table:
+    """The sum of all counts of each set."""
+    names = np.concatenate([np.frombuffer(x, np.uint64) for x in table["names"].to_pylist()])
+    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+    names, row = np.unique(names, return_inverse=True)
+    return pa.table({"name": pa.array(names.view(np.int64), pa.int64()), "shared": pa.array(np.bincount(row, counts).astype(np.int64), pa.int64())})
+
+
+def _count_shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    values, owners, sets, counts = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for r in table.to_pylist():
         names = np.frombuffer(r["names"], np.uint64)
         if not r["shingles"]:
@@ -141,7 +166,7 @@ def count_shared(table: pa.Table) -> pa.Table:
         found, times = np.unique(owner[shared & (owner != 0)], return_counts=True)
         sets.append(found)
         counts.append(times)
-    return pa.table({"name": pa.array(np.concatenate(sets).view(np.int64), pa.int64()), "shared": pa.array(np.concatenate(counts), pa.int64())})
+    return np.concatenate(sets), np.concatenate(counts)
 
 
 def list_shingles(width: int):
@@ -221,10 +246,14 @@ def link_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     described = spark.read.parquet(f"{folder}/described")
     buckets = 1 + (described.agg(F.sum("n_shingles")).first()[0] or 0) * 8 // BUCKET_BYTES
     shared = rows.mapInArrow(send_shingles(width, buckets), "bucket int, shingles binary, rows binary, names binary") \
-        .groupBy("bucket").applyInArrow(count_shared, "name long, shared long").groupBy("name").agg(F.sum("shared").alias("shared"))
+        .groupBy("bucket").applyInArrow(count_shared(buckets), "target int, names binary, counts binary") \
+        .groupBy("target").applyInArrow(add_counts, "name long, shared long")
     chosen = described.where("n_shingles > 0").groupBy("name").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
     chosen.join(shared, "name").where("4 * shared >= 3 * n").select("name", "key").write.parquet(f"{folder}/chosen")
-    rows.join(spark.read.parquet(f"{folder}/chosen"), "key").dropDuplicates(["key"]).select("name", "text") \
+    few = spark.read.parquet(f"{folder}/chosen")
+    if few.count() <= BROADCAST_KEYS:  # else the texts are shuffled to their keys
+        few = F.broadcast(few)
+    rows.join(few, "key").dropDuplicates(["key"]).select("name", "text") \
         .mapInArrow(list_shingles(width), "name long, shingles array<long>").write.parquet(f"{folder}/sets")
     labels = connected_components(_links(spark.read.parquet(f"{folder}/sets")))
     grouped = described.join(labels.withColumnRenamed("node", "name"), "name", "left") \
