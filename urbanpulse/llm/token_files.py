@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from urbanpulse.llm import fingerprints as fp
 from urbanpulse.llm import range_coder
 
 STRIPE_IDS = 1 << 21
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 700_000
+GROUPED_WORDS = 1000
 #: Cutting before a space changes no token unless more white space or the end follows.
 ODD_SPACE = re.compile(r" (?:\s|$)")
 STRIPES = ("part int, stripe int, doc_ids array<long>, lengths array<int>, n_ids long, "
@@ -36,22 +38,26 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
+        """Forget all words.  The ids of word c are size[c] items of ``flat`` from begin[c]."""
         self.codes: dict[str, int] = {}
-        self.parts: list[np.ndarray] = []
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Many short texts in one call, with a special token between them."""
-        plain = [t for t in texts if self.mark and self.mark not in t]
-        ids = np.array(self.library.encode(self.mark.join(plain), add_special_tokens=False).ids, np.int64) if plain else np.zeros(0, np.int64)
-        found = iter(np.split(ids, np.flatnonzero(ids == self.mark_id)))
-        out, first = [], True
-        for t in texts:
-            if self.mark and self.mark not in t:
-                out.append(next(found)[0 if first else 1:])
-                first = False
-            else:
-                out.append(np.array(self.library.encode(t, add_special_tokens=False).ids, np.int64))
-        return out
+        self.flat, self.size, self.begin = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _add(self, words: list[str]) -> None:
+        """Encode new words, many in one call with a special token between them."""
+        plain = [w for w in words if self.mark and self.mark not in w]
+        groups = [self.mark.join(["", *plain[i:i + GROUPED_WORDS]]) for i in range(0, len(plain), GROUPED_WORDS)]
+        ids = [np.array(self.library.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.int32) for g in groups]
+        ids = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        marks = np.flatnonzero(ids == self.mark_id)
+        sizes = [np.diff(np.append(marks, len(ids))) - 1]
+        ids = [ids[ids != self.mark_id]]
+        odd = [w for w in words if not self.mark or self.mark in w]
+        for w in odd:
+            ids.append(np.array(self.library.encode(w, add_special_tokens=False).ids, np.int32))
+            sizes.append(np.array([len(ids[-1])]))
+        self.codes.update(zip(plain + odd, range(len(self.size), len(self.size) + len(words))))
+        self.flat, self.size = np.concatenate([self.flat, *ids]), np.concatenate([self.size, *sizes])
+        self.begin = np.cumsum(self.size) - self.size
 
     def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end with ``end`` after each text, and the number per text."""
@@ -64,21 +70,25 @@ class WordTokenizer:
             else:
                 head, *rest = t.split(" ")
                 words.append([head, *map(" ".__add__, rest)])
-        new = list(set().union(*words).difference(self.codes)) if words else []
-        self.codes.update(zip(new, range(len(self.parts), len(self.parts) + len(new))))
-        self.parts += self._encode(new)
+        self._add(list(set().union(*words).difference(self.codes)))
         counts = np.array([len(w) for w in words], np.int64)
-        codes = np.fromiter((self.codes[w] for ws in words for w in ws), np.int64, int(counts.sum()))
-        used, local = np.unique(codes, return_inverse=True)
-        parts = [self.parts[c] for c in used.tolist()]
-        size = np.array([len(p) for p in parts], np.int64)
-        flat = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-        begin = np.cumsum(size) - size
-        ids = flat[fp.ragged_ranges(begin[local], size[local])]
-        ends = np.cumsum(np.concatenate([[0], size[local]]))[np.cumsum(counts)]
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
+        size = self.size[codes]
+        ids = self.flat[fp.ragged_ranges(self.begin[codes], size)]
+        ends = np.cumsum(np.append(0, size))[np.cumsum(counts)]
         return np.insert(ids, ends, end), np.diff(ends, prepend=0) + 1
 
 
+_tokenizers: dict[str, WordTokenizer] = {}
+
+
+def _tokenizer(name: str) -> WordTokenizer:
+    """The worker process keeps its tokenizer, and the words it knows, for later tasks."""
+    if name not in _tokenizers:
+        _tokenizers[name] = WordTokenizer(SparkFiles.get(name))
+    return _tokenizers[name]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2) -> None:
     """Encode every text, append ``end_id``, and store all ids in ascending doc_id order below ``folder``.
 
@@ -91,7 +101,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     name = tokenizer_path.rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, stripe = WordTokenizer(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        tokenizer, part, stripe = _tokenizer(name), TaskContext.get().partitionId(), 0
         held, count = [], 0
 
         def flush():
