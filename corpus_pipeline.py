@@ -18,10 +18,10 @@ from urbanpulse.llm.secret_scan import scan_secrets
 from urbanpulse.runtime import run_folder, table
 
 
-def _only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose row key is listed, repeated rows included."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(keys.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi") \
-        .select(*docs.columns)
+def _only(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    """The documents whose row key is listed; with ``once``, one of the rows equal in doc_id and text."""
+    kept = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(keys.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi")
+    return (kept.dropDuplicates(["_key"]) if once else kept).select(*docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,7 +34,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
     """Keep the document with the smallest doc_id of each group of near copies, and one of repeated rows."""
     first = link_near_copies(docs).groupBy("group", F.col("n_shingles") == 0) \
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
-    return _only(docs, first).dropDuplicates(["doc_id", "text"])
+    return _only(docs, first, once=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
