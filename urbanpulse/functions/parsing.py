@@ -21,7 +21,10 @@ def to_double(c) -> Column:
 
 
 def _trimmed_double(c: Column) -> Column:
-    return F.trim(c.cast("string")).try_cast("double")
+    text = F.trim(c.cast("string"))
+    # The cast also takes number suffixes and hexadecimal, which no sensor means.
+    last = F.lower(F.right(text, F.lit(1)))
+    return F.when(~last.isin("d", "f") & ~F.contains(F.lower(text), F.lit("x")), text.try_cast("double"))
 
 
 def coordinate(c) -> Column:

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Published and stored JSON keeps microseconds and writes nulls.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
 def where_query(df: DataFrame, query: str) -> DataFrame:
     """Keep rows for which the SQL predicate is true (null and false drop)."""
     return df.where(query)
@@ -56,7 +60,7 @@ def feature_payloads(df: DataFrame, features: list[str], batch_key,
         F.array_sort(F.collect_list(keyed)).alias("__sorted"))
     entries = F.transform("__sorted", lambda e: F.struct(*[e[c].alias(c) for c in features]))
     return (grouped.withColumn("entries", entries).drop("__sorted")
-            .withColumn("payload", F.to_json(F.struct(F.col("entries").alias(result_feature)))))
+            .withColumn("payload", F.to_json(F.struct(F.col("entries").alias(result_feature)), JSON_OPTIONS)))
 
 
 def extract_documents(df: DataFrame, equals: dict, order: list, limit: int = 100_000) -> DataFrame:

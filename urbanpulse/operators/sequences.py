@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..runtime import run_folder
+
 _BUCKET = "__bucket"
 _COPIES = "__copies"
 # Default bucket width along the first order column (ticks are seconds).
@@ -119,6 +121,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
               .repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn(_SLICE, F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
+    # Stored once: a second range shuffle may sample other bounds, and sizes would not match slices.
+    folder = run_folder(df.sparkSession, "positions")
+    ranged.write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     sizes = ranged.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_SLICE, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

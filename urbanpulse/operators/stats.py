@@ -101,7 +101,8 @@ def mean_stddev(df: DataFrame, keys: list[str], value: str, k: float = 3.0,
     v = F.col(value)
     stats = df.groupBy(*keys).agg(
         F.count(v).alias(count_name),
-        F.avg(v).alias("mean"),
+        # The sum of equal values rounds, so their mean is taken from them directly.
+        F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v)).alias("mean"),
         F.stddev_pop(v).alias("stddev"))
     lower, upper = _bounds(F.col("mean"), F.col("stddev"), k)
     return stats.select(*keys, count_name, "mean", "stddev", lower, upper)

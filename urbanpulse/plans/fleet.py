@@ -109,11 +109,11 @@ def vehicle_documents(snapshots: DataFrame, nodes: DataFrame, prefix: int | None
 
 
 def export_vehicle_documents(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             prefix: int | None = None) -> DataFrame:
-    """Export one bus's documents as JSON Lines and return them as read back."""
+                             prefix: int | None = None, cap: int = EXPORT_CAP) -> DataFrame:
+    """Export one bus's documents, at most ``cap``, as JSON Lines and return them as read back."""
     output = output or f"{run_folder(spark, 'vehicle_export')}/documents"
     snapshots = read_fleet_snapshots(spark, f"{tables_dir}/fleet_snapshots.parquet")
-    docs = vehicle_documents(snapshots, road_nodes(spark, tables_dir), prefix).select(*DOCUMENT_COLUMNS)
+    docs = vehicle_documents(snapshots, road_nodes(spark, tables_dir), prefix, cap).select(*DOCUMENT_COLUMNS)
     docs.write.mode("overwrite").json(output)
     schema = T.StructType([f for f in VEHICLE_DOCUMENT.fields if f.name in DOCUMENT_COLUMNS])
     return read_json_documents(spark, output, schema).select(*DOCUMENT_COLUMNS)

@@ -87,7 +87,7 @@ def publish_anomalies(flagged: DataFrame, send: Sender, collection: str = "anoma
     """Publish every flagged reading once, in bulk requests of at most
     ``batch_size`` records, the last partial request included."""
     records = anomaly_records(flagged)
-    publish_bulk(records.select(F.to_json(F.struct(*records.columns)).alias("record")),
+    publish_bulk(records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("record")),
                  send, collection=collection, batch_size=batch_size)
 
 
@@ -116,8 +116,16 @@ def mad_segment_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sigma_segment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sigma detector over every reading."""
-    return sigma_anomalies(segment_readings(spark, tables_dir))
+    """Sigma detector over every reading; stores the scored readings and the counts per flag."""
+    return _stored_with_counts(spark, sigma_anomalies(segment_readings(spark, tables_dir)), "sigma_segment_anomalies")
+
+
+def _stored_with_counts(spark: SparkSession, scored: DataFrame, name: str) -> DataFrame:
+    out = run_folder(spark, name)
+    scored.write.parquet(f"{out}/scored")
+    flagged = spark.read.parquet(f"{out}/scored")
+    count_by_flag(flagged).write.parquet(f"{out}/flag_counts")
+    return flagged
 
 
 def score_first_readings(resources: DataFrame, k: float = 3.0) -> DataFrame:
@@ -128,7 +136,7 @@ def score_first_readings(resources: DataFrame, k: float = 3.0) -> DataFrame:
 
 def sigma_first_reading_anomalies_from(spark: SparkSession, envelopes: str) -> DataFrame:
     """Score first readings of landed collector envelopes (schema inferred)."""
-    return score_first_readings(read_resources(spark, envelopes))
+    return _stored_with_counts(spark, score_first_readings(read_resources(spark, envelopes)), "sigma_first_reading_anomalies")
 
 
 def segment_hour_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,6 +193,6 @@ def store_segment_readings(spark: SparkSession, tables_dir: str,
     # writers and merge quiet ones, instead of one writer per date.
     (readings.hint("rebalance", "reading_date")
      .write.mode("overwrite").partitionBy("reading_date").parquet(output))
-    stored = spark.read.parquet(output)
+    stored = spark.read.schema(readings.schema).parquet(output)
     return stored.select("uuid", "date", "reading_date", "day", "ref_hour", "avg_speed",
                          "origin_lat", "origin_lon", "dest_lat", "dest_lon")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.relational import JSON_OPTIONS
 from ..sources.documents import DATE_KEY as _DATE
 from ..sources.documents import OID_KEY as _OID
 
@@ -22,7 +23,7 @@ def write_documents(df: DataFrame, location: str, format: str = "json",
     """
     writer = df.write.mode("append").format(format)
     if format == "json":
-        writer = writer.option("ignoreNullFields", "false")
+        writer = writer.options(**JSON_OPTIONS)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(location)

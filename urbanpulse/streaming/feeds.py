@@ -7,13 +7,12 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.relational import select_features
+from ..operators.relational import JSON_OPTIONS, select_features
 from ..plans.fleet import snap_snapshots
 from ..sinks.publish import Sender, join_frame, _partition_unit
 
 CHANNEL_FEATURES = ["temperature", "created_at", "humidity"]
-# Timestamps travel with microseconds so that published entries keep them.
-ENTRY_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+ENTRY_JSON_OPTIONS = JSON_OPTIONS
 
 
 def stream_snap_fleet(snapshots: DataFrame, nodes: DataFrame) -> DataFrame:
