@@ -8,7 +8,8 @@ import pytest
 
 from oracle import assert_same, duck
 from urbanpulse.functions.geo import utm_xy
-from urbanpulse.operators.spatial import nearest_node
+from urbanpulse.operators import nearest
+from urbanpulse.operators.nearest import nearest_node
 from urbanpulse.plans import fleet
 from urbanpulse.plans import fleet_sql as Q
 
@@ -33,7 +34,7 @@ def test_utm_known_points(spark):
 def test_nearest_node_outside_the_block(spark):
     nodes = spark.createDataFrame([(1, -9.0, -9.0), (2, 21.0, 9.0)], "node_id long, x double, y double")
     pts = spark.createDataFrame([(1, 9.0, 9.0)], "k long, x double, y double")
-    row = nearest_node(pts, nodes, sizes=[10.0]).first()
+    row = nearest_node(pts, nodes).first()
     assert (row.node_id, row.rounded_x, row.rounded_y) == (2, 21.0, 9.0)
 
 
@@ -54,20 +55,22 @@ def test_nearest_node_equals_brute_force_with_ties(spark):
         assert got[k] == want, k
 
 
-def test_far_points_use_bounded_search_and_stay_exact():
-    import numpy as np
-
-    from urbanpulse.operators.spatial import node_grid, nearest_indices
-
-    rng = np.random.default_rng(3)
-    gx, gy = rng.uniform(0, 5e3, 3000), rng.uniform(0, 5e3, 3000)
-    gx[:2], gy[:2] = gx[2], gy[2]  # two nodes digitised at the same place as a third
-    grid = node_grid(np.arange(10, 3010), gx, gy, [100.0])
-    x = np.r_[rng.uniform(-2e4, 2.5e4, 400), [6e6, 6e6, gx[2]], [np.nan]]
-    y = np.r_[rng.uniform(-2e4, 2.5e4, 400), [1e7, 1e7, gy[2]], [1.0]]
-    got = nearest_indices(grid, x, y)
-    assert got[-1] == -1
-    for i in range(len(x) - 1):
-        d2 = (grid["xs"] - x[i]) ** 2 + (grid["ys"] - y[i]) ** 2
-        assert got[i] == int(np.argmin(d2))
-    assert grid["ids"][got[-2]] == 10
+@pytest.mark.parametrize("broadcast_cells", [1 << 16, 0])
+def test_nearest_node_on_a_clustered_map(spark, monkeypatch, broadcast_cells):
+    """A dense town in an empty country, searched from inside and from far away, with and without broadcasts."""
+    monkeypatch.setattr(nearest, "BROADCAST_CELLS", broadcast_cells)
+    rnd = random.Random(3)
+    nodes = [(i, rnd.gauss(500, 3), rnd.gauss(-200, 3)) for i in range(400)]
+    nodes += [(i, rnd.uniform(-1e5, 1e5), rnd.uniform(-1e5, 1e5)) for i in range(400, 450)]
+    pts = [(k, rnd.gauss(500, 20), rnd.gauss(-200, 20)) for k in range(60)] + [(60, 3e6, 1e7), (61, float("nan"), 1.0)]
+    got = nearest_node(spark.createDataFrame(pts, "k long, x double, y double"),
+                       spark.createDataFrame(nodes + [(999, None, 1.0)], "node_id long, x double, y double"))
+    assert got.columns == ["k", "x", "y", "node_id", "rounded_x", "rounded_y"]
+    found = {r.k: r.node_id for r in got.collect()}
+    assert found.pop(61) is None
+    assert found == {k: min(nodes, key=lambda n: ((n[1] - x) ** 2 + (n[2] - y) ** 2, n[0]))[0] for k, x, y in pts[:-1]}
+
+
+def test_nearest_node_of_an_empty_map(spark):
+    nodes = spark.createDataFrame([], "node_id long, x double, y double")
+    assert nearest_node(spark.createDataFrame([(1.0, 2.0)], "x double, y double"), nodes).first().node_id is None

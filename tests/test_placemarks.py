@@ -8,7 +8,7 @@ import io
 import zipfile
 
 from urbanpulse.plans.placemarks import export_placemarks_csv, tabulate_placemarks
-from urbanpulse.sources.placemarks import PLACEMARK, placemarks_from_archives
+from urbanpulse.sources.placemarks import PLACEMARK, parse_archive, placemarks_from_archives
 
 KML = """<?xml version="1.0" encoding="UTF-8"?>
 <kml xmlns="http://www.opengis.net/kml/2.2"><Document>
@@ -68,3 +68,17 @@ def test_tabulation_order_kinds_and_latest_name(spark, scratch):
 
 def test_schema(spark):
     assert placemarks_from_archives(_archives(spark)).schema == PLACEMARK
+
+
+def test_damaged_members_cost_only_themselves():
+    """Made up for the test: one member with flipped bytes and one that is not well-formed, between good ones."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, data in [("a.kml", KML), ("damaged.kml", KML + " " * 7), ("cut.kml", KML[:300]), ("b.kml", KML)]:
+            zf.writestr(name, data)
+        start = zf.getinfo("damaged.kml").header_offset + 30 + len("damaged.kml")
+    data = bytearray(buf.getvalue())
+    data[start:start + 40] = b"\xff" * 40
+    rows = parse_archive(bytes(data))
+    assert [pos for pos, *_ in rows] == list(range(12))
+    assert [name for _, name, _ in rows[:6]] == [name for _, name, _ in rows[6:]]

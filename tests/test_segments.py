@@ -38,11 +38,9 @@ def test_publish_sends_every_flagged_reading_in_batches_of_51(spark, sf001, scra
     import glob
     import json
 
-    from urbanpulse.sinks.publish import FolderSender
-
     flagged = S.mad_segment_flags(spark, sf001)
-    S.publish_anomalies(flagged, FolderSender(scratch))
-    bodies = [json.loads(line) for p in glob.glob(f"{scratch}/*.jsonl") for line in open(p)]
+    S.publish_anomalies(flagged, scratch)
+    bodies = [json.loads(line) for p in glob.glob(f"{scratch}/part-*") for line in open(p)]
     assert all(b["collection"] == "anomaly" and 1 <= len(b["data"]) <= 51 for b in bodies)
     sent = sum(len(b["data"]) for b in bodies)
     assert sent == flagged.where("is_anomaly").count()

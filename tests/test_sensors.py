@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from urbanpulse.operators.relational import get_array_item, select_query, where_
 from urbanpulse.plans import sensors
 from urbanpulse.plans import sensors_sql as Q
 from urbanpulse.plans.pipeline import run_pipeline
-from urbanpulse.sinks.publish import FolderSender, publish_bulk, publish_channel
+from urbanpulse.sinks.publish import publish_bulk, publish_channel, publish_entries
 
 JOBS = ["drop_nulls", "get_array_item", "filtered_sensor_readings", "sensor_channel_feed",
         "export_sensor_documents"]
@@ -27,15 +28,15 @@ def test_matches_reference_sql(spark, data_root, name, folder):
 
 
 def _frames(folder):
-    return [[json.loads(x) for x in open(p)] for p in sorted(glob.glob(f"{folder}/*.jsonl"))]
+    return [[json.loads(x) for x in open(p)] for p in sorted(glob.glob(f"{folder}/part-*")) if os.path.getsize(p)]
 
 
 def test_channel_frames_join_first_and_carry_every_kept_document(spark, sf001, scratch):
     docs = sensors.sensor_documents(spark, sf001)
-    published = sensors.publish_sensor_feed(docs, FolderSender(scratch))
+    published = sensors.publish_sensor_feed(docs, scratch)
     files = _frames(scratch)
     assert files and all(f[0]["event"] == "phx_join" and f[0]["payload"] == {} for f in files)
-    updates = [m for f in files for m in f[1:]]
+    updates = [m for f in files for m in f if m["event"] != "phx_join"]
     assert all(m["topic"] == "analytics" and m["event"] == "update" and m["ref"] == "" for m in updates)
     sent = sum(len(json.loads(m["payload"])["data"]) for m in updates)
     kept = docs.na.drop(subset=["temperature", "created_at", "humidity"]).count()
@@ -44,14 +45,14 @@ def test_channel_frames_join_first_and_carry_every_kept_document(spark, sf001, s
 
 def test_empty_input_sends_nothing(spark, scratch):
     empty = spark.createDataFrame([], "payload string")
-    publish_channel(empty, FolderSender(scratch))
-    assert glob.glob(f"{scratch}/*") == []
+    publish_channel(empty, scratch)
+    assert _frames(scratch) == []
 
 
 def test_bulk_batches_of_51_with_the_remainder(spark, scratch):
     records = spark.createDataFrame([(json.dumps({"i": i}),) for i in range(103)], "record string").coalesce(1)
-    publish_bulk(records, FolderSender(scratch))
-    sizes = sorted(len(json.loads(m)["data"]) for p in glob.glob(f"{scratch}/*.jsonl") for m in open(p))
+    publish_bulk(records, scratch)
+    sizes = sorted(len(json.loads(m)["data"]) for p in glob.glob(f"{scratch}/part-*") for m in open(p))
     assert sizes == [1, 51, 51]
 
 
@@ -99,7 +100,7 @@ def test_channel_sink_in_a_pipeline_joins_only_its_topic(spark, scratch):
         .withColumn("created_at", F.to_timestamp("created_at")).write.parquet(src)
     run_pipeline(spark, [
         ("table", {"path": src}),
-        ("publish_channel", {"send": FolderSender(f"{scratch}/frames"), "topic": "city",
+        ("publish_channel", {"send": f"{scratch}/frames", "topic": "city",
                              "features": ["temperature", "created_at", "humidity"]}),
     ])
     frames = [m for f in _frames(f"{scratch}/frames") for m in f]
@@ -107,13 +108,36 @@ def test_channel_sink_in_a_pipeline_joins_only_its_topic(spark, scratch):
     assert [len(json.loads(m["payload"])["data"]) for m in frames if m["event"] == "update"] == [1]
 
 
-def test_resending_a_unit_replaces_it(scratch):
-    send = FolderSender(scratch)
-    send(["a", "b"], "e00000001-p00000")
-    send(["a", "b"], "e00000001-p00000")
-    send(["c"], "e00000002-p00000")
-    files = sorted(glob.glob(f"{scratch}/*"))
-    assert [open(f).read() for f in files] == ["a\nb\n", "c\n"]
+def test_a_replayed_batch_replaces_its_messages_and_frames_are_bounded(spark, scratch):
+    entries = spark.range(0, 2500, numPartitions=1).select(F.to_json(F.struct("id")).alias("entry"))
+    for epoch in (1, 1, 2):
+        publish_entries(entries, scratch, epoch=epoch)
+    for epoch in (1, 2):
+        (frames,) = _frames(f"{scratch}/epoch={epoch}")
+        data = [json.loads(m["payload"])["data"] for m in frames if m["event"] == "update"]
+        assert [len(d) for d in data] == [1000, 1000, 500]
+        assert [e["id"] for d in data for e in d] == list(range(2500))
+
+
+def test_configured_job_detects_counts_and_publishes_anomalies(spark, scratch):
+    reading = lambda speed: ("monitor", 1, -23.5, -46.6, -23.6, -46.7, 8.0, "2024-03-04", speed)
+    rows = [reading(30.0)] * 20 + [reading(95.0), reading(None)]
+    spark.createDataFrame(rows, "uuid string, day int, origin_lat double, origin_lon double, dest_lat double, dest_lon double, "
+                                "ref_hour double, date string, avg_speed double") \
+        .withColumn("date", F.to_timestamp("date")).write.parquet(f"{scratch}/readings")
+    out = run_pipeline(spark, [
+        ("table", {"path": f"{scratch}/readings"}),
+        ("sigma_anomalies", {}),
+        ("store", {"path": f"{scratch}/scored"}),
+        ("count_by_flag", {"path": f"{scratch}/flags"}),
+        ("where_query", {"query": "is_anomaly"}),
+        ("anomaly_records", {}),
+        ("publish_bulk", {"send": f"{scratch}/bulk"}),
+    ])
+    assert {r.is_anomaly: r.rows for r in spark.read.parquet(f"{scratch}/flags").collect()} == {False: 20, True: 1, None: 1}
+    assert [r.avg_speed for r in out.collect()] == [95.0]
+    (request,) = [json.loads(r.value) for r in spark.read.text(f"{scratch}/bulk").collect()]
+    assert request["collection"] == "anomaly" and [d["avg_speed"] for d in request["data"]] == [95.0]
 
 
 def test_extract_documents_orders_nulls_last_and_caps(spark):

@@ -1,28 +1,12 @@
-"""Positions on the road map: feed flattening, projection and exact
-nearest-node snapping.
-
-Snapping uses square grid cells: a point's own
-cell lists every node within one cell size of it, so the closest listed
-node is exact when it lies that close; other points retry on coarser cells
-and finally against all nodes.  The grid (:func:`node_grid`) is built once from the
-size-checked node table, broadcast, and searched with NumPy inside an Arrow
-pandas UDF; points are never shuffled.
-"""
+"""Positions of the bus feed: flattening and projection to the road map."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import utm_xy
 
-# Road maps up to this many nodes are shipped to every task for snapping.
-NODE_BROADCAST_ROWS = 2_000_000
-
 FLEET_COLUMNS = ["snapshot_id", "prefix", "lat", "lon", "timestamp", "display",
                  "line_identifier", "direction", "display_origin", "display_destination",
                  "vehicles_count"]
@@ -49,167 +33,3 @@ def project_utm(df: DataFrame, lat: str = "lat", lon: str = "lon", zone: int = 2
     """Add UTM ``x, y`` in metres for the given zone."""
     x, y = utm_xy(lat, lon, zone, south)
     return df.withColumn("x", x).withColumn("y", y)
-
-
-def node_grid(node_ids, xs, ys, sizes) -> dict:
-    """Road nodes indexed by square cells for exact nearest-node lookups.
-
-    For a cell size c, every node is listed under the 3 x 3 block of cells
-    around its own, so a point sees, in its own cell's list, every node
-    within distance c.  The closest of those is therefore exact when it lies
-    within c; other points try the next, coarser level, and points farther
-    than the coarsest level from every node are compared with all nodes.
-    Lists are in node id order, so the first of equally distant nodes has
-    the lowest id.  The grid is plain arrays and dicts, cheap to broadcast.
-    """
-    order = np.argsort(np.asarray(node_ids, dtype=np.int64), kind="stable")
-    ids = np.asarray(node_ids, dtype=np.int64)[order]
-    gx = np.asarray(xs, dtype=np.float64)[order]
-    gy = np.asarray(ys, dtype=np.float64)[order]
-    levels = []
-    shifts = np.array([(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)], dtype=np.int64)
-    for size in sizes:
-        cx = np.floor(gx / size).astype(np.int64)
-        cy = np.floor(gy / size).astype(np.int64)
-        # Every node under each of the nine cells around its own, grouped by
-        # cell with node order (and so id order) kept inside each cell.
-        node = np.repeat(np.arange(len(ids), dtype=np.int64), 9)
-        kx = np.repeat(cx, 9) + np.tile(shifts[:, 0], len(ids))
-        ky = np.repeat(cy, 9) + np.tile(shifts[:, 1], len(ids))
-        order = np.lexsort((node, ky, kx))
-        kx, ky, node = kx[order], ky[order], node[order]
-        starts = np.flatnonzero(np.r_[True, (kx[1:] != kx[:-1]) | (ky[1:] != ky[:-1])])
-        ends = np.r_[starts[1:], len(node)]
-        levels.append({(int(kx[a]), int(ky[a])): node[a:b] for a, b in zip(starts, ends)})
-    return {"ids": ids, "xs": gx, "ys": gy, "sizes": list(sizes), "levels": levels,
-            "cells": _cell_partition(gx, gy)}
-
-
-def _cell_partition(gx, gy, per_cell: int = 64) -> dict:
-    """Nodes split into square cells of about ``per_cell`` nodes, each with
-    the tight bounding box of its nodes, for the bounded last-resort search."""
-    n = len(gx)
-    if n == 0:
-        return {"start": np.zeros(1, dtype=np.int64), "members": np.zeros(0, dtype=np.int64),
-                "x0": np.zeros(0), "x1": np.zeros(0), "y0": np.zeros(0), "y1": np.zeros(0)}
-    span = max(float(gx.max() - gx.min()), float(gy.max() - gy.min()), 1.0)
-    size = span / max(1, math.ceil(math.sqrt(n / per_cell)))
-    cx = np.floor(gx / size).astype(np.int64)
-    cy = np.floor(gy / size).astype(np.int64)
-    order = np.lexsort((np.arange(n), cy, cx))
-    cx, cy = cx[order], cy[order]
-    starts = np.flatnonzero(np.r_[True, (cx[1:] != cx[:-1]) | (cy[1:] != cy[:-1])])
-    return {"start": np.r_[starts, n], "members": order,
-            "x0": np.minimum.reduceat(gx[order], starts), "x1": np.maximum.reduceat(gx[order], starts),
-            "y0": np.minimum.reduceat(gy[order], starts), "y1": np.maximum.reduceat(gy[order], starts)}
-
-
-def _bounded_nearest(grid: dict, px: float, py: float) -> int:
-    """Exact nearest node of one point by cell bounds: the least distance to
-    a cell's box bounds its nodes from below, the farthest box corner bounds
-    the answer from above; only cells that can hold the answer are searched.
-    Candidates are compared in node order, so ties go to the lowest id."""
-    c = grid["cells"]
-    lx = np.maximum(np.maximum(c["x0"] - px, 0.0), px - c["x1"])
-    ly = np.maximum(np.maximum(c["y0"] - py, 0.0), py - c["y1"])
-    hx = np.maximum(np.abs(px - c["x0"]), np.abs(px - c["x1"]))
-    hy = np.maximum(np.abs(py - c["y0"]), np.abs(py - c["y1"]))
-    keep = np.flatnonzero(lx * lx + ly * ly <= (hx * hx + hy * hy).min())
-    cand = np.sort(np.concatenate([c["members"][c["start"][k]:c["start"][k + 1]] for k in keep]))
-    d2 = (grid["xs"][cand] - px) ** 2 + (grid["ys"][cand] - py) ** 2
-    return int(cand[np.argmin(d2)])
-
-
-def nearest_indices(grid: dict, x, y):
-    """Index into ``grid["ids"]`` of the nearest node of each point (x, y
-    NumPy arrays), -1 for points with a missing coordinate."""
-    gx, gy = grid["xs"], grid["ys"]
-    best = np.full(len(x), -1, dtype=np.int64)
-    todo = np.flatnonzero(~(np.isnan(x) | np.isnan(y)))
-    if len(grid["ids"]) == 0:
-        return best
-    for size, blocks in zip(grid["sizes"], grid["levels"]):
-        if len(todo) == 0:
-            break
-        cx = np.floor(x[todo] / size).astype(np.int64)
-        cy = np.floor(y[todo] / size).astype(np.int64)
-        order = np.lexsort((cy, cx))
-        change = np.r_[True, (cx[order][1:] != cx[order][:-1]) | (cy[order][1:] != cy[order][:-1])]
-        starts = np.flatnonzero(change)
-        unresolved = []
-        for a, b in zip(starts, np.r_[starts[1:], len(order)]):
-            sel = order[a:b]
-            pts = todo[sel]
-            cand = blocks.get((int(cx[sel[0]]), int(cy[sel[0]])))
-            if cand is None:
-                unresolved.append(pts)
-                continue
-            d2 = (gx[cand][None, :] - x[pts][:, None]) ** 2 + (gy[cand][None, :] - y[pts][:, None]) ** 2
-            j = np.argmin(d2, axis=1)
-            sure = d2[np.arange(len(pts)), j] <= size * size
-            best[pts[sure]] = cand[j[sure]]
-            unresolved.append(pts[~sure])
-        todo = np.concatenate(unresolved) if unresolved else todo[:0]
-    if len(todo):
-        # Far from every node: each distinct position once, by cell bounds.
-        pos, inverse = np.unique(np.stack([x[todo], y[todo]], axis=1), axis=0, return_inverse=True)
-        found = np.array([_bounded_nearest(grid, float(p[0]), float(p[1])) for p in pos], dtype=np.int64)
-        best[todo] = found[inverse.reshape(-1)]
-    return best
-
-
-def grid_levels(count: int, span: float, factor: float = 8.0) -> list[float]:
-    """Cell sizes from about twice the mean node spacing up to about a
-    third of the map's span (a coarser block would not prune)."""
-    if not count:
-        return [1.0]
-    span = max(span, 1.0)
-    sizes = [max(2.0 * math.sqrt(span * span / count), 1.0)]
-    while sizes[-1] * factor * 3 < span:
-        sizes.append(sizes[-1] * factor)
-    return sizes
-
-
-def nearest_node(points: DataFrame, nodes: DataFrame, x: str = "x", y: str = "y",
-                 sizes: list[float] | None = None,
-                 broadcast_rows: int = NODE_BROADCAST_ROWS) -> DataFrame:
-    """Add ``node_id, rounded_x, rounded_y`` of the node closest to (x, y)
-    by Euclidean distance, with no distance limit; ties go to the lowest
-    ``node_id``.  Points with a null coordinate get nulls.
-
-    ``nodes`` has ``node_id, x, y`` and must be a bounded dimension table:
-    at most ``broadcast_rows + 1`` rows are ever fetched to build the grid,
-    and more than ``broadcast_rows`` is refused before anything is built.
-    Only the two coordinate columns travel to Python (Arrow batches); the
-    distance search is vectorised with NumPy and points are not shuffled.
-    """
-    table = nodes.select("node_id", "x", "y").limit(broadcast_rows + 1).toPandas()
-    n_nodes = len(table)
-    if n_nodes > broadcast_rows:
-        raise ValueError(f"more than {broadcast_rows} road nodes; the node grid would not fit a broadcast")
-    if sizes is None:
-        span = float(max(table.x.max() - table.x.min(), table.y.max() - table.y.min())) if n_nodes else 1.0
-        sizes = grid_levels(n_nodes, span)
-    grid = node_grid(table.node_id.to_numpy(), table.x.to_numpy(), table.y.to_numpy(), sizes)
-    shared = points.sparkSession.sparkContext.broadcast(grid)
-
-    @F.pandas_udf("node_id long, rounded_x double, rounded_y double")
-    def snap(px: pd.Series, py: pd.Series) -> pd.DataFrame:
-        g = shared.value
-        idx = nearest_indices(g, px.to_numpy(dtype=np.float64, na_value=np.nan),
-                              py.to_numpy(dtype=np.float64, na_value=np.nan))
-        found = idx >= 0
-        hit = idx[found]
-        node_id = pd.Series(pd.NA, index=range(len(idx)), dtype="Int64")
-        rx = np.full(len(idx), np.nan)
-        ry = np.full(len(idx), np.nan)
-        node_id[found] = g["ids"][hit]
-        rx[found] = g["xs"][hit]
-        ry[found] = g["ys"][hit]
-        return pd.DataFrame({"node_id": node_id, "rounded_x": rx, "rounded_y": ry})
-
-    return (points.withColumn("__snap", snap(F.col(x), F.col(y)))
-            .withColumn("node_id", F.col("__snap.node_id"))
-            .withColumn("rounded_x", F.col("__snap.rounded_x"))
-            .withColumn("rounded_y", F.col("__snap.rounded_y"))
-            .drop("__snap"))

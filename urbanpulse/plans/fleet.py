@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.nearest import NodeTree, nearest_node
 from ..operators.relational import extract_documents
-from ..operators.spatial import FLEET_COLUMNS, flatten_fleet, nearest_node, project_utm
+from ..operators.spatial import FLEET_COLUMNS, flatten_fleet, project_utm
 from ..runtime import run_folder, table
 from ..sinks.files import read_json_documents, write_documents
 from ..sources.fleet import FLEET_SNAPSHOT, read_fleet_snapshots
@@ -38,12 +39,12 @@ def road_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "road_nodes")
 
 
-def snap_sightings(sightings: DataFrame, nodes: DataFrame, zone: int = MAP_ZONE) -> DataFrame:
+def snap_sightings(sightings: DataFrame, nodes: DataFrame | NodeTree, zone: int = MAP_ZONE) -> DataFrame:
     """Project flattened sightings into the map's zone and snap them."""
     return nearest_node(project_utm(sightings, "lat", "lon", zone), nodes).select(*SNAP_COLUMNS)
 
 
-def snap_snapshots(snapshots: DataFrame, nodes: DataFrame, zone: int = MAP_ZONE) -> DataFrame:
+def snap_snapshots(snapshots: DataFrame, nodes: DataFrame | NodeTree, zone: int = MAP_ZONE) -> DataFrame:
     """Snapshots -> one snapped document per vehicle sighting."""
     return snap_sightings(flatten_fleet(snapshots), nodes, zone)
 

@@ -2,7 +2,8 @@
 
 A job is a plain list of ``(step, options)`` pairs.  A source step
 replaces the current table, a transform maps it, and a sink writes it and
-passes it on unchanged.  Steps only compose DataFrames, so the whole job is
+passes it on unchanged; ``store`` passes on the stored copy, which spares later
+sinks the work of all steps before it.  Steps only compose DataFrames, so the whole job is
 planned by Catalyst as one query per sink (filters reach the scan, unused
 columns are never read).  Callers may also pass their own callables
 ``DataFrame -> DataFrame`` as steps.
@@ -13,15 +14,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import readings as R
 from ..operators import relational as O
+from ..operators.stats import count_by_flag
 from ..sinks import files as K
 from ..sinks import publish as P
 from ..sources.collector import read_collector
 from ..sources.documents import read_documents
 from ..sources.resources import read_capability, read_resources
-from .segments import mad_anomalies, sigma_anomalies
+from .segments import anomaly_records, mad_anomalies, sigma_anomalies
 
 
 def _source_table(spark, path, format="parquet", schema=None, options=None):
@@ -38,7 +41,7 @@ SOURCES: dict[str, Callable] = {
     "read_documents": lambda spark, location, **kw: read_documents(spark, location, **kw),
     "read_capability": lambda spark, location, capability, **kw: read_capability(
         spark, location, capability, **kw),
-    "read_resources": lambda spark, location: read_resources(spark, location),
+    "read_resources": lambda spark, location, **kw: read_resources(spark, location, **kw),
     "read_collector": lambda spark, urls, capability, **kw: read_collector(spark, urls, capability, **kw),
 }
 
@@ -55,6 +58,7 @@ TRANSFORMS: dict[str, Callable] = {
     "normalize_pings": lambda df: R.normalize_pings(df),
     "mad_anomalies": lambda df, k=3.0: mad_anomalies(df, k),
     "sigma_anomalies": lambda df, k=3.0: sigma_anomalies(df, k),
+    "anomaly_records": lambda df: anomaly_records(df),
 }
 
 
@@ -62,21 +66,39 @@ def _write_documents(df, location, format="json", options=None):
     K.write_documents(df, location, format, options)
 
 
+def _store(df, path):
+    """Store the table and go on with what was stored, so earlier steps run once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _count_by_flag(df, path, flag="is_anomaly"):
+    count_by_flag(df, flag).write.parquet(path)
+
+
 def _publish_channel(df, send, features, topic="analytics", event="update",
                      result_feature="data", batch_key=None, drop_nil=True):
-    from pyspark.sql import functions as F
     kept = O.select_features(df, features, drop_nil)
-    key = F.col(batch_key) if batch_key else F.lit(0)
-    payloads = O.feature_payloads(kept, features, key, result_feature)
-    P.publish_channel(payloads, send, topic=topic, event=event)
+    if batch_key:  # one frame per key
+        payloads = O.feature_payloads(kept, features, F.col(batch_key), result_feature)
+        P.publish_channel(payloads, send, topic=topic, event=event)
+    else:
+        P.publish_entries(kept.select(P.json_payload(*features, name="entry")), send, topic, event, result_feature)
+
+
+def _publish_bulk(df, send, collection="anomaly", batch_size=51, record=None):
+    """Publish a column of JSON texts, or without ``record`` every whole row."""
+    records = df.select(record) if record else df.select(P.json_payload(*df.columns, name="record"))
+    P.publish_bulk(records, send, collection, batch_size, records.columns[0])
 
 
 SINKS: dict[str, Callable] = {
     "write_documents": _write_documents,
     "export_json": lambda df, path: K.export_json(df, path),
     "publish_channel": _publish_channel,
-    "publish_bulk": lambda df, send, collection="anomaly", batch_size=51, record="record":
-        P.publish_bulk(df, send, collection, batch_size, record),
+    "publish_bulk": _publish_bulk,
+    "store": _store,
+    "count_by_flag": _count_by_flag,
 }
 
 
@@ -109,5 +131,6 @@ def run_pipeline(spark: SparkSession, steps: list) -> DataFrame | None:
         elif kind == "transform":
             current = fn(current, **options)
         else:
-            fn(current, **options)
+            stored = fn(current, **options)
+            current = current if stored is None else stored
     return current

@@ -19,7 +19,7 @@ from ..operators.readings import (SEGMENT_COLUMNS, explode_capability, first_rea
                                   normalize_segments, with_reading_date)
 from ..operators.stats import count_by_flag, flag_against, mean_stddev, median_mad
 from ..runtime import run_folder
-from ..sinks.publish import FolderSender, Sender, publish_bulk
+from ..sinks.publish import Target, json_payload, publish_bulk
 from ..sources.resources import SEGMENT_READING, read_capability, read_resources
 
 SEGMENT_KEYS = ["origin_lat", "origin_lon", "dest_lat", "dest_lon", "ref_hour"]
@@ -82,31 +82,31 @@ def anomaly_records(flagged: DataFrame) -> DataFrame:
                     F.col("avg_speed")))
 
 
-def publish_anomalies(flagged: DataFrame, send: Sender, collection: str = "anomaly",
+def publish_anomalies(flagged: DataFrame, send: Target, collection: str = "anomaly",
                       batch_size: int = 51) -> None:
     """Publish every flagged reading once, in bulk requests of at most
     ``batch_size`` records, the last partial request included."""
     records = anomaly_records(flagged)
-    publish_bulk(records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("record")),
+    publish_bulk(records.select(json_payload(*records.columns, name="record")),
                  send, collection=collection, batch_size=batch_size)
 
 
 # ------------------------------------------------------------------ queries
 
 def mad_segment_anomalies(spark: SparkSession, tables_dir: str,
-                          send: Sender | None = None) -> DataFrame:
+                          send: Target | None = None) -> DataFrame:
     """Robust detector over every reading.
 
     The scored readings are computed once and stored under the shared
     folder; the per-flag counts and the publication of flagged readings to
-    collection ``anomaly`` (bulk requests of 51; by default a file-backed
-    sender beside the table) then read the stored table.  Returns it.
+    collection ``anomaly`` (bulk requests of 51; by default written to a
+    folder beside the table) then read the stored table.  Returns it.
     """
     out = run_folder(spark, "mad_segment_anomalies")
     mad_anomalies(segment_readings(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/scored")
     flagged = spark.read.parquet(f"{out}/scored")
     count_by_flag(flagged).write.mode("overwrite").parquet(f"{out}/flag_counts")
-    publish_anomalies(flagged, send or FolderSender(f"{out}/published"))
+    publish_anomalies(flagged, send or f"{out}/published")
     return flagged
 
 

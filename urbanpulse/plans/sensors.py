@@ -18,7 +18,7 @@ from ..operators.relational import select_features
 from ..runtime import run_folder, table
 from ..sinks.files import export_json
 from ..sources.documents import read_documents
-from ..sinks.publish import FolderSender, Sender, publish_channel
+from ..sinks.publish import Target, publish_channel
 from .pipeline import run_pipeline
 
 CHANNEL_FEATURES = ["temperature", "created_at", "humidity"]
@@ -61,7 +61,7 @@ def channel_entries(docs: DataFrame, topic: str = "analytics", event: str = "upd
                           "day", "entries", "payload")
 
 
-def publish_sensor_feed(docs: DataFrame, send: Sender, topic: str = "analytics",
+def publish_sensor_feed(docs: DataFrame, send: Target, topic: str = "analytics",
                         event: str = "update", store: str | None = None) -> DataFrame:
     """Publish each day's complete readings as one update frame (after a join
     frame); nothing is sent when no document is kept.  With ``store`` the
@@ -76,11 +76,11 @@ def publish_sensor_feed(docs: DataFrame, send: Sender, topic: str = "analytics",
 
 def sensor_channel_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured job: read the collection, keep complete readings and
-    publish them on channel ``analytics`` (file-backed sender under the
-    shared folder).  Returns the published rows."""
+    publish them on channel ``analytics`` (written to a folder below the
+    shared one).  Returns the published rows."""
     docs = read_documents(spark, f"{tables_dir}/sensor_documents.parquet", format="parquet")
     out = run_folder(spark, "sensor_channel_feed")
-    return publish_sensor_feed(docs, FolderSender(f"{out}/frames"), store=f"{out}/entries")
+    return publish_sensor_feed(docs, f"{out}/frames", store=f"{out}/entries")
 
 
 def export_sensor_documents(spark: SparkSession, tables_dir: str,

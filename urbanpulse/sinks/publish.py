@@ -1,48 +1,31 @@
 """Publishers that run on the executors.
 
-Rows are never collected to the driver: each partition formats and sends
-its own share through a caller-supplied sender.  A sender is any
-picklable callable ``send(messages: list[str], unit: str)`` where ``unit``
-names the (micro-batch, partition, request) being sent; retried tasks send
-the same unit again, so a sender that writes or upserts by unit makes the
-delivery effectively exactly-once, and any other sender at-least-once.
+Rows are never collected to the driver: each partition formats and sends its
+own share.  The target is either a folder, in which Spark writes one message
+per line, or a sender: any picklable callable ``send(messages: list[str],
+unit: str)`` where ``unit`` names the (micro-batch, partition, request) being
+sent.  Retried tasks send the same unit again, so a sender that upserts by unit
+makes the delivery effectively exactly-once, and any other at-least-once.  In a
+folder every micro-batch has a folder of its own, which a replay writes again.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Sender = Callable[[list, str], None]
-
+from ..operators.relational import JSON_OPTIONS
 
-class FolderSender:
-    """Writes each unit's messages as one JSON Lines file in a shared folder.
-
-    The folder must be mounted on every executor (a ``file:`` path on
-    shared storage).  The file is written under a temporary name and
-    renamed into place, so a retried unit replaces its earlier copy instead
-    of adding another.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+Sender = Callable[[list, str], None]
+Target = Sender | str
 
-    def __call__(self, messages: list, unit: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"{unit}.jsonl")
-        tmp = os.path.join(self.folder, f".{unit}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for m in messages:
-                fh.write(m)
-                fh.write("\n")
-        os.replace(tmp, final)
+# Entries that one channel frame carries at most.
+FRAME_ENTRIES = 1000
 
 
 class HttpJsonSender:
@@ -84,21 +67,39 @@ def _chunks(items: Iterable, size: int):
         yield batch
 
 
-def publish_bulk(records: DataFrame, send: Sender, collection: str = "anomaly",
+def _deliver(texts: DataFrame, requests: Callable[[Iterator[str]], Iterator[list[str]]], to: Target,
+             epoch: int | None) -> None:
+    """Turn each partition's texts (one column) into requests, lists of messages, and write or send them."""
+    if callable(to):
+        def send_partition(rows):
+            unit = _partition_unit(epoch)
+            for i, messages in enumerate(requests(r[0] for r in rows)):
+                to(messages, f"{unit}-b{i:06d}")
+
+        texts.foreachPartition(send_partition)
+        return
+
+    def lines(batches):
+        for messages in requests(t for batch in batches for t in batch.column(0).to_pylist()):
+            yield pa.RecordBatch.from_pydict({"value": pa.array(messages, pa.string())})
+
+    folder, mode = (to, "append") if epoch is None else (f"{to}/epoch={epoch}", "overwrite")
+    texts.mapInArrow(lines, "value string").write.mode(mode).text(folder)
+
+
+def publish_bulk(records: DataFrame, to: Target, collection: str = "anomaly",
                  batch_size: int = 51, record: str = "record",
                  epoch: int | None = None) -> None:
-    """Send ``records`` in bulk requests ``{"collection": ..., "data": [...]}``
+    """Publish ``records`` in bulk requests ``{"collection": ..., "data": [...]}``
     of at most ``batch_size`` records each; the last partial batch is sent
     too.  ``record`` is a column holding each record as JSON text."""
     head = json.dumps({"collection": collection})[:-1]
 
-    def send_partition(rows):
-        unit = _partition_unit(epoch)
-        for i, batch in enumerate(_chunks((r[0] for r in rows), batch_size)):
-            body = f'{head}, "data": [{", ".join(batch)}]}}'
-            send([body], f"{unit}-b{i:06d}")
+    def requests(texts):
+        for batch in _chunks(texts, batch_size):
+            yield [f'{head}, "data": [{", ".join(batch)}]}}']
 
-    records.select(record).foreachPartition(send_partition)
+    _deliver(records.select(record), requests, to, epoch)
 
 
 def channel_frame(topic: str, event: str, payload_json: str) -> str:
@@ -112,21 +113,31 @@ def join_frame(topic: str) -> str:
     return json.dumps({"topic": topic, "event": "phx_join", "payload": {}, "ref": ""})
 
 
-def publish_channel(payloads: DataFrame, send: Sender, topic: str = "analytics",
+def publish_channel(payloads: DataFrame, to: Target, topic: str = "analytics",
                     event: str = "update", payload: str = "payload",
                     epoch: int | None = None) -> None:
-    """Send one frame per row of ``payloads`` (a JSON text column) on
-    ``topic``.  Each partition that has rows opens with a join frame for the
-    topic; partitions without rows, and so empty inputs, send nothing."""
+    """Publish one frame per row of ``payloads`` (a JSON text column) on
+    ``topic``.  Every request joins the topic and then sends one frame;
+    empty inputs send nothing."""
+    _deliver(payloads.select(payload),
+             lambda texts: ([join_frame(topic), channel_frame(topic, event, t)] for t in texts), to, epoch)
+
+
+def publish_entries(entries: DataFrame, to: Target, topic: str = "analytics", event: str = "update",
+                    result_feature: str = "data", frame_entries: int = FRAME_ENTRIES,
+                    entry: str = "entry", epoch: int | None = None) -> None:
+    """Publish JSON entries, one per row, in frames whose payload is
+    ``{<result_feature>: [...]}`` with at most ``frame_entries`` of them.
+    Rows stay in their partitions, so no key gathers a whole table."""
+    head = json.dumps(result_feature)
 
-    def send_partition(rows):
-        frames = [channel_frame(topic, event, r[0]) for r in rows]
-        if frames:
-            send([join_frame(topic)] + frames, _partition_unit(epoch))
+    def requests(texts):
+        for batch in _chunks(texts, frame_entries):
+            yield [join_frame(topic), channel_frame(topic, event, f'{{{head}: [{", ".join(batch)}]}}')]
 
-    payloads.select(payload).foreachPartition(send_partition)
+    _deliver(entries.select(entry), requests, to, epoch)
 
 
 def json_payload(*cols, name: str = "payload") -> F.Column:
     """A struct of ``cols`` as JSON text, nulls written out."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias(name)
+    return F.to_json(F.struct(*cols), JSON_OPTIONS).alias(name)

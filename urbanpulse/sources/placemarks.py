@@ -10,7 +10,9 @@ unit of work, so parallelism follows the number of archives.
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -25,6 +27,11 @@ PLACEMARK = T.StructType([
 ])
 
 
+# What zipfile, zlib and the XML parser raise for damaged, encrypted or malformed data.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, OSError, EOFError, ValueError, LookupError,
+              RuntimeError, struct.error)
+
+
 def _local(tag) -> str:
     if not isinstance(tag, str):
         return ""
@@ -67,33 +74,33 @@ def parse_kml(data: bytes, first_pos: int = 0) -> list[tuple[int, str | None, di
 def parse_archive(content: bytes, member_suffix: str = ".kml") -> list[tuple[int, str | None, dict]]:
     """Placemarks of every ``*.kml`` member of a zip archive, members in
     archive order, numbered across the archive.  An archive that does not
-    open (or holds a member that does not parse) gives no placemarks."""
+    open gives no placemarks; neither does a member that is damaged,
+    encrypted or not well-formed, while the others keep theirs."""
+    rows = []
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            rows = []
-            for info in zf.infolist():
-                if info.filename.endswith(member_suffix):
-                    rows += parse_kml(zf.read(info), len(rows))
-            return rows
-    except (zipfile.BadZipFile, ET.ParseError, OSError, EOFError, ValueError, KeyError):
-        return []
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except UNREADABLE:
+        return rows
+    with archive:
+        for info in archive.infolist():
+            if info.filename.endswith(member_suffix):
+                try:
+                    rows += parse_kml(archive.read(info), len(rows))
+                except UNREADABLE:
+                    continue
+    return rows
 
 
 def _parse_batches(batches):
     for batch in batches:
-        paths, poss, names, elems = [], [], [], []
         for path, content in zip(batch["path"], batch["content"]):
-            if content is None:
-                continue
-            for pos, name, elements in parse_archive(bytes(content)):
-                paths.append(path)
-                poss.append(pos)
-                names.append(name)
-                elems.append(elements)
-        yield pd.DataFrame({"path": pd.Series(paths, dtype=object),
-                            "pos": pd.Series(poss, dtype="int32"),
-                            "name": pd.Series(names, dtype=object),
-                            "elements": pd.Series(elems, dtype=object)})
+            rows = [] if content is None else parse_archive(bytes(content))
+            if rows:
+                pos, names, elements = zip(*rows)
+                yield pd.DataFrame({"path": pd.Series([path] * len(rows), dtype=object),
+                                    "pos": pd.Series(pos, dtype="int32"),
+                                    "name": pd.Series(names, dtype=object),
+                                    "elements": pd.Series(elements, dtype=object)})
 
 
 def placemarks_from_archives(archives: DataFrame) -> DataFrame:

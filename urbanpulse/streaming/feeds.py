@@ -2,56 +2,43 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ..operators.nearest import build_node_tree
 from ..operators.relational import JSON_OPTIONS, select_features
 from ..plans.fleet import snap_snapshots
-from ..sinks.publish import Sender, join_frame, _partition_unit
+from ..sinks.publish import Target, json_payload, publish_entries
 
 CHANNEL_FEATURES = ["temperature", "created_at", "humidity"]
-ENTRY_JSON_OPTIONS = JSON_OPTIONS
 
 
-def stream_snap_fleet(snapshots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Snap every sighting of each landed snapshot as it arrives; the road
-    nodes are a static, size-checked broadcast table."""
-    return snap_snapshots(snapshots, nodes)
+def snap_fleet_handler(nodes: DataFrame, output: str):
+    """A ``foreachBatch`` handler that stores every micro-batch's snapped
+    sightings as JSON Lines in a folder of their own, ``epoch=<n>`` below
+    ``output``; a replayed micro-batch writes the same folder again.  The
+    road map's search tree is built once, when the stream starts."""
+    tree = build_node_tree(nodes)
+
+    def handler(batch: DataFrame, epoch_id: int) -> None:
+        snap_snapshots(batch, tree).write.mode("overwrite").options(**JSON_OPTIONS).json(f"{output}/epoch={epoch_id}")
+
+    return handler
 
 
 def channel_updates(docs: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Complete documents' features, one JSON entry per kept document."""
     features = features or CHANNEL_FEATURES
     kept = select_features(docs, features, drop_nil=True)
-    return kept.select(F.to_json(F.struct(*features), ENTRY_JSON_OPTIONS).alias("entry"))
-
-
-def publish_entries(entries: DataFrame, send: Sender, epoch: int, topic: str = "analytics",
-                    event: str = "update", result_feature: str = "data") -> None:
-    """Send each partition's entries as one update frame, after a join
-    frame for the topic; partitions without entries send nothing."""
-    head = json.dumps(result_feature)
-
-    def send_partition(rows):
-        items = [r[0] for r in rows]
-        if not items:
-            return
-        payload = f'{{{head}: [{", ".join(items)}]}}'
-        frame = json.dumps({"topic": topic, "event": event, "payload": payload, "ref": ""})
-        send([join_frame(topic), frame], _partition_unit(epoch))
-
-    entries.select("entry").foreachPartition(send_partition)
+    return kept.select(json_payload(*features, name="entry"))
 
 
-def channel_feed_handler(send: Sender, topic: str = "analytics", event: str = "update",
+def channel_feed_handler(send: Target, topic: str = "analytics", event: str = "update",
                          features: list[str] | None = None):
     """A ``foreachBatch`` handler publishing each micro-batch's complete
     documents; the epoch id names the units, so a replayed micro-batch
     resends the same units."""
 
     def handler(batch: DataFrame, epoch_id: int) -> None:
-        publish_entries(channel_updates(batch, features), send, epoch_id, topic, event)
+        publish_entries(channel_updates(batch, features), send, topic, event, epoch=epoch_id)
 
     return handler

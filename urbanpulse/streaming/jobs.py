@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sinks.publish import Sender
-from .feeds import channel_feed_handler, stream_snap_fleet
+from ..sinks.publish import Target
+from .feeds import channel_feed_handler, snap_fleet_handler
 from .pings import (ingest_pings, score_trajectories, stream_hops, stream_link_anomalies_append,
                     stream_trajectories)
 from .sinks import DEFAULT_TRIGGER, for_each_batch, overwrite_parquet, write_stream
@@ -83,12 +83,11 @@ def start_snap_fleet(snapshots: DataFrame, nodes: DataFrame, output: str, checkp
                      trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Append the snapped documents of each landed snapshot to the vehicle
     position collection (JSON Lines at ``output``)."""
-    return write_stream(stream_snap_fleet(snapshots, nodes), checkpoint, format="json",
-                        mode="append", path=output, trigger=trigger, available_now=available_now,
-                        options={"ignoreNullFields": "false"})
+    return for_each_batch(snapshots, snap_fleet_handler(nodes, output), checkpoint,
+                          trigger=trigger, available_now=available_now)
 
 
-def start_sensor_channel_feed(documents: DataFrame, send: Sender, checkpoint: str,
+def start_sensor_channel_feed(documents: DataFrame, send: Target, checkpoint: str,
                               topic: str = "analytics", event: str = "update",
                               trigger: str = DEFAULT_TRIGGER,
                               available_now: bool = False) -> StreamingQuery:
