@@ -92,7 +92,12 @@ def _far(box: Column) -> Column:
 
 
 def nearest_places(places: DataFrame, tree: NodeTree) -> DataFrame:
-    """``px, py, node_id, rounded_x, rounded_y`` for distinct positions (px, py)."""
+    """``px, py, node_id, rounded_x, rounded_y`` for distinct positions (px, py).
+
+    Both walks are stored below the shared folder: adaptive execution plans the
+    rest again after every join, which takes long on one chain of all joins.
+    """
+    spark, folder = places.sparkSession, run_folder(places.sparkSession, "nearest")
     root = [F.lit(0).cast("long").alias("ux"), F.lit(0).cast("long").alias("uy")]
     levels = sorted(tree.level_rows)
     found = places.select("px", "py", *root, F.lit(float("inf")).alias("reach"))
@@ -103,14 +108,18 @@ def nearest_places(places: DataFrame, tree: NodeTree) -> DataFrame:
         found = _open_cells(found, tree, level).select("px", "py", "reach", F.explode("parts").alias("c")) \
             .groupBy("px", "py").agg(F.min("reach").alias("reach"), closest.alias("c")) \
             .select("px", "py", F.col("c.cx").alias("ux"), F.col("c.cy").alias("uy"), F.least("reach", "c.far").alias("reach"))
-    found = found.select("px", "py", "reach", *root)
+    found.select("px", "py", "reach").write.parquet(f"{folder}/reach")
+    # Missing coordinates drop out only here: a filter on computed ones would compute them over and over.
+    found = _known(spark.read.parquet(f"{folder}/reach"), "px", "py").select("px", "py", "reach", *root)
     for level in levels:
         found = _open_cells(found, tree, level).select("px", "py", "reach", F.explode("parts").alias("c")) \
             .where(_near(F.col("c")) <= F.col("reach")).select("px", "py", "reach", F.col("c.cx").alias("ux"), F.col("c.cy").alias("uy"))
     nodes = tree.nodes.select(F.col("cx").alias("ux"), F.col("cy").alias("uy"), "node_id", "x", "y")
     best = F.min(F.struct(_squares(F.col("x") - F.col("px"), F.col("y") - F.col("py")).alias("d"), "node_id", "x", "y"))
-    return found.join(_sized(nodes, tree.node_rows), ["ux", "uy"]).groupBy("px", "py").agg(best.alias("n")) \
-        .select("px", "py", "n.node_id", F.col("n.x").alias("rounded_x"), F.col("n.y").alias("rounded_y"))
+    found.join(_sized(nodes, tree.node_rows), ["ux", "uy"]).groupBy("px", "py").agg(best.alias("n")) \
+        .select("px", "py", "n.node_id", F.col("n.x").alias("rounded_x"), F.col("n.y").alias("rounded_y")) \
+        .write.parquet(f"{folder}/found")
+    return spark.read.parquet(f"{folder}/found")
 
 
 def nearest_node(points: DataFrame, nodes: DataFrame | NodeTree, x: str = "x", y: str = "y") -> DataFrame:
@@ -123,7 +132,7 @@ def nearest_node(points: DataFrame, nodes: DataFrame | NodeTree, x: str = "x", y
     position is searched once, however many points share it.
     """
     tree = nodes if isinstance(nodes, NodeTree) else build_node_tree(nodes)
-    places = _known(points, x, y).select(F.col(x).alias("px"), F.col(y).alias("py")).distinct()
+    places = points.select(F.col(x).alias("px"), F.col(y).alias("py")).distinct()
     # Positions are small but take some searching: spread them over all tasks.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = nearest_places(places.repartition(tasks, "px", "py"), tree)
