@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,7 @@ def send_shingles(width: int, buckets: int):
 
         def flush():
             values, names = np.concatenate([v for v, _ in held]), np.concatenate([n for _, n in held])
+            held.clear()
             order = np.argsort(values)
             values, names = values[order], names[order]
             head = np.ones(len(values), bool)
@@ -112,7 +114,7 @@ def send_shingles(width: int, buckets: int):
                 count += len(held[-1][0])
                 if count >= FLUSH_SHINGLES:
                     yield from flush()
-                    held, count = [], 0
+                    count = 0
         if count:
             yield from flush()
     return run
@@ -144,24 +146,25 @@ def add_counts(table: pa.Table) -> pa.Table:
 
 
 def _count_shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values, owners, sets, counts = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for r in table.to_pylist():
-        names = np.frombuffer(r["names"], np.uint64)
-        if not r["shingles"]:
+    sets, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    value = np.zeros(pc.sum(pc.binary_length(table["shingles"])).as_py() // TOKEN_BYTES, np.uint64)
+    owner, planes, at = np.empty_like(value), value.view(np.uint8).reshape(-1, 8), 0
+    for shingles, rows, names in zip(*(table[c] for c in ("shingles", "rows", "names"))):
+        shingles, rows, names = shingles.as_buffer(), rows.as_buffer(), np.frombuffer(names.as_buffer(), np.uint64)
+        if not shingles.size:
             sets.append(names)
-            counts.append(np.frombuffer(r["rows"], np.uint32).astype(np.int64))
+            counts.append(np.frombuffer(rows, np.uint32).astype(np.int64))
             continue
-        n = len(r["shingles"]) // TOKEN_BYTES
-        full = np.zeros((n, 8), np.uint8)
-        full[:, 8 - TOKEN_BYTES:] = np.frombuffer(r["shingles"], np.uint8).reshape(TOKEN_BYTES, n).T
-        values.append(full.view(np.uint64)[:, 0])
-        owners.append(names[np.frombuffer(r["rows"], np.uint16 if len(r["rows"]) == 2 * n else np.uint32)])
-    if values:
-        value, owner = np.concatenate(values), np.concatenate(owners)
+        n = shingles.size // TOKEN_BYTES
+        planes[at:at + n, 8 - TOKEN_BYTES:] = np.frombuffer(shingles, np.uint8).reshape(TOKEN_BYTES, n).T
+        owner[at:at + n] = names[np.frombuffer(rows, np.uint16 if rows.size == 2 * n else np.uint32)]
+        at += n
+    if at:
         order = np.argsort(value)
         value, owner = value[order], owner[order]
         head = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
-        size = np.diff(np.append(head, len(value)))
+        del order, value, planes
+        size = np.diff(np.append(head, len(owner)))
         shared = np.repeat(np.minimum.reduceat(owner, head) != np.maximum.reduceat(owner, head), size) | (owner == 0)
         found, times = np.unique(owner[shared & (owner != 0)], return_counts=True)
         sets.append(found)
