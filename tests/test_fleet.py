@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from urbanpulse.functions.geo import utm_xy
 from urbanpulse.operators import nearest
 from urbanpulse.operators.nearest import nearest_node
+from urbanpulse.operators.spatial import project_utm
 from urbanpulse.plans import fleet
 from urbanpulse.plans import fleet_sql as Q
 
@@ -31,6 +33,23 @@ def test_utm_known_points(spark):
     assert got[2] == (None, None)
 
 
+def test_utm_zone_of_each_point(spark):
+    df = spark.createDataFrame([(1, -23.55, -46.63), (2, 0.0, 3.0), (3, 60.0, 4.0), (4, 78.0, 10.0), (5, 10.0, 180.0), (6, None, None)],
+                               "k int, lat double, lon double")
+    got = {r.k: r for r in project_utm(df, zone=None).collect()}
+    assert [got[k].zone for k in range(1, 7)] == [23, 31, 32, 33, 1, None]
+    assert [got[k].south for k in range(1, 7)] == [True, False, False, False, False, None]
+    assert (got[1].x, got[1].y) == pytest.approx((333624.181, 7394647.522), abs=1e-3)
+    assert (got[2].x, got[2].y) == pytest.approx((500000.0, 0.0), abs=1e-3)
+    assert got[6].x is None and got[6].y is None
+
+
+def test_export_fails_when_the_folder_reads_back_differently(spark, data_root, monkeypatch):
+    monkeypatch.setattr(fleet, "read_json_documents", lambda spark, path, schema: spark.read.schema(schema).json(path).withColumn("lat", F.col("lat") + 1))
+    with pytest.raises(RuntimeError, match="reads back"):
+        fleet.export_vehicle_documents(spark, f"{data_root}/sf0.01")
+
+
 def test_nearest_node_outside_the_block(spark):
     nodes = spark.createDataFrame([(1, -9.0, -9.0), (2, 21.0, 9.0)], "node_id long, x double, y double")
     pts = spark.createDataFrame([(1, 9.0, 9.0)], "k long, x double, y double")

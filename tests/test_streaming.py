@@ -36,6 +36,19 @@ def test_bounded_state_hops_drop_late_pings(spark, scratch):
     assert hops == [("v", 0, 1, 10, 2)]
 
 
+def test_repeated_pings_make_the_same_hops_wherever_batches_begin(spark, scratch):
+    # Made-up pings; the second and third are repeats.
+    pings = [{"uuid": "v", "tick": t, "nodeID": n} for t, n in [(0, 1), (10, 2), (10, 2), (10, 2), (20, 3)]]
+    found = []
+    for name, cuts in [("one", [0, 5]), ("many", [0, 2, 3, 5])]:
+        for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+            _land(spark, f"{scratch}/{name}/landing", f"b{i}", pings[lo:hi], lo)
+            jobs.await_all(spark, jobs.start_hops(_stream(spark, f"{scratch}/{name}/landing"), f"{scratch}/{name}/hops",
+                                                  f"{scratch}/{name}/ckpt", available_now=True))
+        found.append(sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{name}/hops").collect()))
+    assert found[0] == found[1] == [("v", 0, 1, 10, 2), ("v", 10, 2, 10, 2), ("v", 10, 2, 10, 2), ("v", 10, 2, 20, 3)]
+
+
 def test_ingest_writes_every_row_once_across_a_restart(spark, scratch):
     land = f"{scratch}/landing"
     _land(spark, land, "a", [{"uuid": "v", "tick": "7.0", "nodeID": 3, "lat": -23.1, "lon": -45.9},

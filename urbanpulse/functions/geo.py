@@ -33,22 +33,38 @@ _ALPHA = [
 _C = 2 * math.sqrt(_N) / (1 + _N)
 
 
-def utm_zone_meridian(zone: int) -> float:
+def utm_zone_meridian(zone: int | Column) -> float | Column:
     """Central meridian of a UTM zone in degrees."""
     return zone * 6.0 - 183.0
 
 
-def utm_xy(lat, lon, zone: int = 23, south: bool = True) -> tuple[Column, Column]:
+def utm_zone(lat, lon) -> Column:
+    """The UTM zone, 1 to 60, that a point lies in.
+
+    Zones are 6 degrees wide, except that zone 32 is widened over southern
+    Norway, and zones 32, 34 and 36 give way to their neighbours over Svalbard.
+    """
+    lat = F.col(lat) if isinstance(lat, str) else lat
+    lon = F.col(lon) if isinstance(lon, str) else lon
+    norway = (lat >= 56) & (lat < 64) & (lon >= 3) & (lon < 12)
+    svalbard = (lat >= 72) & (lon >= 0) & (lon < 42)
+    return (F.when(norway, 32)
+            .when(svalbard, F.when(lon < 9, 31).when(lon < 21, 33).when(lon < 33, 35).otherwise(37))
+            .otherwise(F.pmod(F.floor((lon + 180) / 6), F.lit(60)) + 1).cast("int"))
+
+
+def utm_xy(lat, lon, zone: int | Column = 23, south: bool | Column = True) -> tuple[Column, Column]:
     """Easting and northing in metres of WGS84 degrees in the given zone.
 
-    The zone is fixed by the caller (points are projected into the zone of
-    the map they are matched against, whatever their own zone).  Null
-    inputs give null outputs.
+    A fixed zone projects all points into the zone of the map they are
+    matched against, whatever their own zone; columns give each point its
+    own.  Null inputs give null outputs.
     """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     phi = F.radians(lat)
-    lam = F.radians(lon) - F.lit(math.radians(utm_zone_meridian(zone)))
+    meridian = utm_zone_meridian(zone)
+    lam = F.radians(lon) - (F.radians(meridian) if isinstance(meridian, Column) else F.lit(math.radians(meridian)))
     sin_phi = F.sin(phi)
     t = F.sinh(F.atanh(sin_phi) - F.lit(_C) * F.atanh(F.lit(_C) * sin_phi))
     xi = F.atan2(t, F.cos(lam))
@@ -59,5 +75,6 @@ def utm_xy(lat, lon, zone: int = 23, south: bool = True) -> tuple[Column, Column
         east = east + F.lit(a) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
         north = north + F.lit(a) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
     x = F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * east
-    y = F.lit(UTM_FALSE_NORTHING_SOUTH if south else 0.0) + F.lit(UTM_K0 * _A) * north
+    origin = F.when(south if isinstance(south, Column) else F.lit(south), UTM_FALSE_NORTHING_SOUTH).otherwise(0.0)
+    y = origin + F.lit(UTM_K0 * _A) * north
     return x, y

@@ -63,9 +63,9 @@ def feature_payloads(df: DataFrame, features: list[str], batch_key,
             .withColumn("payload", F.to_json(F.struct(F.col("entries").alias(result_feature)), JSON_OPTIONS)))
 
 
-def extract_documents(df: DataFrame, equals: dict, order: list, limit: int = 100_000) -> DataFrame:
+def extract_documents(df: DataFrame, equals: dict, order: list, limit: int | None = 100_000) -> DataFrame:
     """Documents whose fields equal ``equals``, ordered by ``order`` (nulls
-    last), first ``limit`` of them.
+    last), first ``limit`` of them, or all with None.
 
     The equality filter reaches the scan; the ordered cap runs as a
     distributed top-k (each task keeps at most ``limit`` rows).
@@ -74,7 +74,8 @@ def extract_documents(df: DataFrame, equals: dict, order: list, limit: int = 100
     for k, v in equals.items():
         out = out.where(F.col(k) == F.lit(v))
     keys = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-    return out.orderBy(*keys).limit(limit)
+    out = out.orderBy(*keys)
+    return out if limit is None else out.limit(limit)
 
 
 def extract_json_fields(df: DataFrame, fields: list[str], column: str = "value",

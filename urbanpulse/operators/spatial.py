@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import utm_xy
+from ..functions.geo import utm_xy, utm_zone
 
 FLEET_COLUMNS = ["snapshot_id", "prefix", "lat", "lon", "timestamp", "display",
                  "line_identifier", "direction", "display_origin", "display_destination",
@@ -28,8 +28,16 @@ def flatten_fleet(snapshots: DataFrame) -> DataFrame:
         F.col("line.qv").alias("vehicles_count"))
 
 
-def project_utm(df: DataFrame, lat: str = "lat", lon: str = "lon", zone: int = 23,
+def project_utm(df: DataFrame, lat: str = "lat", lon: str = "lon", zone: int | None = 23,
                 south: bool = True) -> DataFrame:
-    """Add UTM ``x, y`` in metres for the given zone."""
-    x, y = utm_xy(lat, lon, zone, south)
+    """Add UTM ``x, y`` in metres for the given zone.
+
+    With ``zone=None`` every point is projected into the zone and hemisphere
+    it lies in, and these are added too, as ``zone`` and ``south``.
+    """
+    if zone is None:
+        df = df.withColumn("zone", utm_zone(lat, lon)).withColumn("south", F.col(lat) < 0)
+        x, y = utm_xy(lat, lon, F.col("zone"), F.col("south"))
+    else:
+        x, y = utm_xy(lat, lon, zone, south)
     return df.withColumn("x", x).withColumn("y", y)

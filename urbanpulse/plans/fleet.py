@@ -7,7 +7,7 @@ projected to the map's UTM zone, and the nearest road node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,9 +90,9 @@ def fleet_link_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_documents(snapshots: DataFrame, nodes: DataFrame, prefix: int | None = None,
-                      cap: int = EXPORT_CAP) -> DataFrame:
+                      cap: int | None = EXPORT_CAP) -> DataFrame:
     """The snapped documents of one bus (by default the smallest prefix),
-    ordered by timestamp text then snapshot, first ``cap`` of them.
+    ordered by timestamp text then snapshot, first ``cap`` of them (all with None).
 
     Filtering and the cap run before snapping, so only that bus's
     positions are projected and matched.
@@ -110,11 +110,22 @@ def vehicle_documents(snapshots: DataFrame, nodes: DataFrame, prefix: int | None
 
 
 def export_vehicle_documents(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             prefix: int | None = None, cap: int = EXPORT_CAP) -> DataFrame:
-    """Export one bus's documents, at most ``cap``, as JSON Lines and return them as read back."""
+                             prefix: int | None = None, cap: int | None = EXPORT_CAP) -> DataFrame:
+    """Export one bus's documents, at most ``cap``, as JSON Lines and return them as read back.
+
+    Fails if the folder does not read back as the documents that were written:
+    their number and the sum of their hashes, taken while writing, must agree.
+    """
     output = output or f"{run_folder(spark, 'vehicle_export')}/documents"
     snapshots = read_fleet_snapshots(spark, f"{tables_dir}/fleet_snapshots.parquet")
     docs = vehicle_documents(snapshots, road_nodes(spark, tables_dir), prefix, cap).select(*DOCUMENT_COLUMNS)
-    docs.write.mode("overwrite").json(output)
+    digest = [F.count(F.lit(1)).alias("documents"),
+              F.sum(F.xxhash64(*DOCUMENT_COLUMNS).cast("decimal(38,0)")).alias("hashes")]
+    written = Observation("exported documents")
+    docs.observe(written, *digest).write.mode("overwrite").json(output)
     schema = T.StructType([f for f in VEHICLE_DOCUMENT.fields if f.name in DOCUMENT_COLUMNS])
-    return read_json_documents(spark, output, schema).select(*DOCUMENT_COLUMNS)
+    exported = read_json_documents(spark, output, schema).select(*DOCUMENT_COLUMNS)
+    found = exported.agg(*digest).first().asDict()
+    if found != written.get:
+        raise RuntimeError(f"{output} reads back as {found}, but {written.get} was written")
+    return exported

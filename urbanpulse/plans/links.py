@@ -100,6 +100,13 @@ def link_hop_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
                        road_links(spark, tables_dir))
 
 
+def _stored_hop_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The historical hops, derived once and stored for jobs that read them several times."""
+    folder = run_folder(spark, "hop_speeds")
+    link_hop_speeds(spark, tables_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each link's band learned from all historical hops (not stored)."""
     resources = read_capability(spark, f"{tables_dir}/ping_resources.parquet",
@@ -166,7 +173,7 @@ def score_holdout(speeds: DataFrame, cutoff: int = HOLDOUT_CUTOFF) -> DataFrame:
 
 def holdout_link_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bands from the first 20 days of history, scored on the later hops."""
-    return score_holdout(link_hop_speeds(spark, tables_dir))
+    return score_holdout(_stored_hop_speeds(spark, tables_dir))
 
 
 def rolling_backtest(speeds: DataFrame) -> DataFrame:
@@ -199,7 +206,8 @@ def rolling_backtest(speeds: DataFrame) -> DataFrame:
 
 
 def rolling_threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling_backtest(link_hop_speeds(spark, tables_dir))
+    """Each day's hops scored against the bands of all earlier days."""
+    return rolling_backtest(_stored_hop_speeds(spark, tables_dir))
 
 
 def batch_link_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ Two ways to turn a stream of pings into hops:
   bound.
 * With one ping of state per vehicle (``append`` mode).  Each new ping
   pairs with the vehicle's last one and every hop is emitted once; a ping
-  at or before the stored one arrives too late and is dropped.
+  before the stored one arrives too late and is dropped.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def _hops_with_state(key, batches, state):
     pdf = pdf.sort_values(["tick", "node_id"], kind="stable")
     if state.exists:
         last_tick, last_node = state.get
-        later = (pdf["tick"] > last_tick) | ((pdf["tick"] == last_tick) & (pdf["node_id"] > last_node))
+        later = (pdf["tick"] > last_tick) | ((pdf["tick"] == last_tick) & (pdf["node_id"] >= last_node))
         pdf = pdf[later]
         ticks = [last_tick] + pdf["tick"].tolist()
         nodes = [last_node] + pdf["node_id"].tolist()
@@ -108,9 +108,9 @@ def stream_hops(pings: DataFrame, idle_timeout_ms: int | None = None) -> DataFra
     hop emitted once (``append`` mode).
 
     Within a micro-batch a vehicle's pings are sorted by (tick, node_id);
-    pings at or before the stored last ping are late and dropped, so the
-    result equals the batch hops when each vehicle's pings arrive in
-    order.  Ticks are logical time, so idle vehicles can only expire by
+    pings before the stored last ping are late and dropped, so the result
+    equals the batch hops when each vehicle's pings arrive in order,
+    wherever micro-batches begin.  A repeated ping makes a hop to itself.  Ticks are logical time, so idle vehicles can only expire by
     processing time (``idle_timeout_ms``); off by default.
     """
     pings = complete_pings(pings).select("uuid", "tick", "node_id")
