@@ -22,7 +22,7 @@ from urbanpulse.llm.near_copies import link_near_copies
 from urbanpulse.llm.packing import best_fit, pack_documents
 from urbanpulse.llm.passages import drop_repeated_passages
 from urbanpulse.llm.quality import base_failed, rate_documents
-from urbanpulse.llm.secret_scan import scan_secrets
+from urbanpulse.llm.secret_scan import find_secrets, redact, scan_secrets
 from urbanpulse.llm.token_counts import count_tokens
 from urbanpulse.llm.token_files import read_token_files, write_token_files
 from urbanpulse.runtime import run_folder
@@ -159,6 +159,29 @@ def test_secrets(spark):
     assert got[1][1] == "é [assign removed]' [signed removed]" and got[2][1] == plain and got[3][1] == "k [key removed] k" and got[6][1] is None
 
 
+def ec_key() -> bytes:
+    """A P-256 private key in DER form, with made-up numbers."""
+    curve, public = bytes.fromhex("a00a06082a8648ce3d030107"), b"\xa1\x44\x03\x42\x00\x04" + bytes(range(64))
+    return b"\x30\x77\x02\x01\x01\x04\x20" + bytes(range(100, 132)) + curve + public
+
+
+def pem(label: str, data: bytes, headers: str = "") -> str:
+    body = base64.b64encode(data).decode()
+    lines = "\n".join(body[i:i + 64] for i in range(0, len(body), 64))
+    return f"-----BEGIN {label}-----\n{headers}{lines}\n-----END {label}-----\n"
+
+
+def test_short_and_twice_encoded_keys():
+    bare, block = base64.b64encode(ec_key()).decode(), pem("EC PRIVATE KEY", ec_key()).encode()
+    assert bare.startswith("MHcC")
+    one_line, lines = base64.b64encode(block).decode(), base64.encodebytes(block).decode().rstrip()
+    for key in (bare, one_line, lines, lines.replace("\n", "\n    ")):
+        text = f"tls: {key}\nnext: line"
+        assert redact(text, find_secrets(text)) == "tls: [key removed]\nnext: line"
+    other = base64.b64encode(pem("CERTIFICATE", ec_key()).encode()).decode()
+    assert find_secrets(f"{other} {bare[:-8]}") == []
+
+
 def test_quality_votes(spark):
     rnd = random.Random(3)
     word = lambda: "".join(rnd.choice("abcdefghijklmnop") for _ in range(rnd.randint(3, 8)))

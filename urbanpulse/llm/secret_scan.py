@@ -20,7 +20,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+?)-----END \1-----")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:MI[A-P]|MC|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{30,}={0,2}")
+#: A DER sequence of up to 127 bytes or with a longer size, or an OpenSSH key.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-H]|MI[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{30,}={0,2}")
+#: What begins with "-----BEGIN" when decoded, in one line or several.
+ENCODED_PEM = re.compile(r"(?<![A-Za-z0-9+/_-])LS0tLS1CRUdJTi[A-Za-z0-9+/_-]{18,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[2-7][0-9A-Fa-f]|8[12][0-9A-Fa-f]{2})[0-9A-Fa-f]{40,}")
 KINDS = ("assign", "access", "hex", "pem", "signed", "key")
 OPENSSH = b"openssh-key-v1\x00"
@@ -74,6 +77,24 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def pem_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the private keys in PEM form."""
+    return [m.span() for m in PEM.finditer(text) if is_private_key(decoded(m[2])) or "ENCRYPTED" in m[1]]
+
+
+def encoded_pem_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of base64 that holds private keys in PEM form, up to the end of the line where the last one ends."""
+    found = []
+    for m in ENCODED_PEM.finditer(text):
+        places = [i for i, c in enumerate(m[0]) if not c.isspace() and c != "="]
+        places = places[:len(places) - (len(places) % 4 == 1)]  # a single last character holds no byte
+        if keys := pem_keys(decoded("".join(m[0][i] for i in places)).decode("latin-1")):
+            last = places[(keys[-1][1] * 4 + 2) // 3 - 1]
+            line_end = m[0].find("\n", last)
+            found.append((m.start(), m.end() if line_end < 0 else m.start() + len(m[0][:line_end].rstrip())))
+    return found
+
+
 def is_signed_token(head: str, body: str) -> bool:
     """Whether the first two parts hold JSON objects and the first names a signing algorithm."""
     try:
@@ -94,12 +115,13 @@ def find_secrets(text: str, long_runs: bool = True) -> list[tuple[int, int, str]
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     if "PRIVATE KEY-----" in text:
-        found += [(m.start(), m.end(), "pem") for m in PEM.finditer(text) if is_private_key(decoded(m[2])) or "ENCRYPTED" in m[1]]
+        found += [(start, end, "pem") for start, end in pem_keys(text)]
     if "eyJ" in text:
         found += [(m.start(), m.end(), "signed") for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     if long_runs:
         found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
         found += [(m.start(), m.end(), "key") for m in BASE64.finditer(text) if is_private_key(decoded(m[0]))]
+        found += [(start, end, "key") for start, end in encoded_pem_keys(text)]
         found += [(m.start(), m.end(), "key") for m in HEX_KEY.finditer(text)
                   if is_private_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2]))]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
