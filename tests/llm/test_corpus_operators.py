@@ -182,6 +182,20 @@ def test_short_and_twice_encoded_keys():
     assert find_secrets(f"{other} {bare[:-8]}") == []
 
 
+def test_pem_keys_in_strings_and_with_headers():
+    plain = pem("EC PRIVATE KEY", ec_key())
+    sealed = pem("RSA PRIVATE KEY", bytes(range(7, 231)), "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n")
+    for key in (plain, sealed):
+        for form in (key.strip(), key.strip().replace("\n", "\r\n"), json.dumps(key.strip())[1:-1], json.dumps(json.dumps(key.strip())[1:-1])[1:-1],
+                     json.dumps(key.strip()).replace("/", "\\/")[1:-1], key.strip().replace("\n", " ")):
+            text = f'{{"key": "{form}", "id": 1}}'
+            assert redact(text, find_secrets(text)) == '{"key": "[pem removed]", "id": 1}', form
+    bare = base64.b64encode(ec_key()).decode()
+    assert [k for _, _, k in find_secrets(f"first\\n{bare}\\nlast")] == ["key"]
+    hidden = plain.replace("MHcC", "....")
+    assert not any(k == "pem" for _, _, k in find_secrets(hidden + "-----BEGIN RSA PRIVATE KEY-----\\n(your key)\\n-----END RSA PRIVATE KEY-----"))
+
+
 def test_quality_votes(spark):
     rnd = random.Random(3)
     word = lambda: "".join(rnd.choice("abcdefghijklmnop") for _ in range(rnd.randint(3, 8)))

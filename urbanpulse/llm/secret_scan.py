@@ -18,12 +18,15 @@ from urbanpulse.llm import fingerprints as fp
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+?)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([^-]*+(?:-(?!----)[^-]*+)*+)-----END \1-----")
+ESCAPED_BREAK = re.compile(r"\\+(?:[nrt]|u000[9AaDd])")
+PEM_HEADER = re.compile(r"(?:Proc-Type|DEK-Info):\s*\S+|^[ \t]*(?!Proc-Type|DEK-Info)[A-Za-z][A-Za-z0-9-]*:[^\n]*", re.M)
+PEM_BODY = re.compile(r"[A-Za-z0-9+/=\s]+")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 #: A DER sequence of up to 127 bytes or with a longer size, or an OpenSSH key.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-H]|MI[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{30,}={0,2}")
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))(?:M[A-H]|MI[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{30,}={0,2}")
 #: What begins with "-----BEGIN" when decoded, in one line or several.
-ENCODED_PEM = re.compile(r"(?<![A-Za-z0-9+/_-])LS0tLS1CRUdJTi[A-Za-z0-9+/_-]{18,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+ENCODED_PEM = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nrt]))LS0tLS1CRUdJTi[A-Za-z0-9+/_-]{18,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[2-7][0-9A-Fa-f]|8[12][0-9A-Fa-f]{2})[0-9A-Fa-f]{40,}")
 KINDS = ("assign", "access", "hex", "pem", "signed", "key")
 OPENSSH = b"openssh-key-v1\x00"
@@ -77,9 +80,20 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def is_pem_key(label: str, body: str) -> bool:
+    """Whether a private key, or an encrypted one, stands between PEM marks.
+
+    Header lines may come first, and line breaks may be escaped as in JSON strings.
+    """
+    body = ESCAPED_BREAK.sub("\n", body).replace("\\", "")
+    data = PEM_HEADER.sub("", body)
+    encrypted = any("ENCRYPTED" in x for x in (label, *PEM_HEADER.findall(body)))
+    return bool(PEM_BODY.fullmatch(data)) and (encrypted or is_private_key(decoded(data)))
+
+
 def pem_keys(text: str) -> list[tuple[int, int]]:
     """(start, end) of the private keys in PEM form."""
-    return [m.span() for m in PEM.finditer(text) if is_private_key(decoded(m[2])) or "ENCRYPTED" in m[1]]
+    return [m.span() for m in PEM.finditer(text) if is_pem_key(m[1], m[2])]
 
 
 def encoded_pem_keys(text: str) -> list[tuple[int, int]]:
