@@ -81,6 +81,19 @@ def test_bytes(frame, docs):
     assert got == want
 
 
+def test_long_windows(spark):
+    rnd = random.Random(5)
+    word = lambda: "".join(rnd.choice("abcdefghijklmnop") for _ in range(6))
+    shared = " ".join(word() for _ in range(2500))
+    rows = [(i, f"{word()} {shared} {word()}") for i in range(3)] + [(3, f"{word()} {shared[:9000]}")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for length in (1000, 3000):
+        got = {r.doc_id: r.n_removed for r in drop_repeated_bytes(docs, length).collect()}
+        assert got == {0: 0, 1: len(shared) + 2, 2: len(shared) + 2, 3: 9001}
+    got = {r.doc_id: r.n_removed for r in drop_repeated_passages(docs, 1000).collect()}
+    assert got == {0: 0, 1: 2500, 2: 2500, 3: len(shared[:9000].split()) - (shared[8999] != " " and shared[9000] != " ")}
+
+
 def test_near_copies(frame, docs):
     sets = {}
     for i, t in docs:

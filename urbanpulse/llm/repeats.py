@@ -126,7 +126,7 @@ def _pieces(anchors, contents, starts, lengths, rows, ids, keys, buckets, width=
             contents[fp.ragged_ranges(offsets[part], lengths[part])]
         yield {"bucket": int(where[lo]), "anchors": anchors[part].tobytes(),
                "contents": own.view(np.uint8).reshape(-1, 8)[:, :width].tobytes(),
-               "starts": starts[part].astype(np.uint32).tobytes(), "lengths": lengths[part].astype(np.uint8).tobytes(),
+               "starts": starts[part].astype(np.uint32).tobytes(), "lengths": lengths[part].astype(np.uint32).tobytes(),
                "rows": local.astype(np.uint32).tobytes(), "ids": ids[used].tobytes(), "keys": keys[used].tobytes()}
 
 
@@ -184,7 +184,7 @@ def _arrays(table: pa.Table, width: int = 8) -> list[np.ndarray]:
         contents = np.zeros((len(r["contents"]) // width, 8), np.uint8)
         contents[:, :width] = np.frombuffer(r["contents"], np.uint8).reshape(-1, width)
         for to, x in zip(out, (np.frombuffer(r["anchors"], np.uint64), contents.view(np.uint64)[:, 0],
-                               np.frombuffer(r["starts"], np.uint32).astype(np.int64), np.frombuffer(r["lengths"], np.uint8).astype(np.int64),
+                               np.frombuffer(r["starts"], np.uint32).astype(np.int64), np.frombuffer(r["lengths"], np.uint32).astype(np.int64),
                                np.frombuffer(r["ids"], np.int64)[rows], np.frombuffer(r["keys"], np.int64)[rows])):
             to.append(x)
     return [np.concatenate(x) if x else np.zeros(0, np.int64) for x in out]
