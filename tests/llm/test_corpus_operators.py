@@ -144,6 +144,12 @@ def test_token_files(spark, frame, docs):
     assert sorted(tuple(r)[:4] for r in read_token_files(spark, folder).collect()) == want
 
 
+def test_token_files_refuse_large_ids(spark, frame):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with pytest.raises(Exception, match="must fit in 16 bits"):
+        write_token_files(frame, run_folder(spark, "test-large-ids"), path, end_id=(1 << 16) + 2)
+
+
 def test_token_counts(spark, frame, docs):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -116,7 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         for batch in batches:
             for lo, hi, _, _ in fp.slices(batch.column("text")):
                 ids, lengths = tokenizer.encode(batch.column("text").slice(lo, hi - lo).fill_null("").to_pylist(), end_id)
-                held.append((batch.column("doc_id").slice(lo, hi - lo).to_pylist(), ids.astype(np.uint16), lengths))
+                held.append((batch.column("doc_id").slice(lo, hi - lo).to_pylist(), ids.astype(np.int32), lengths))
                 count += len(ids)
                 if count >= STRIPE_IDS:
                     yield from flush()
