@@ -22,6 +22,7 @@ from urbanpulse.llm.near_copies import link_near_copies
 from urbanpulse.llm.packing import best_fit, pack_documents
 from urbanpulse.llm.passages import drop_repeated_passages
 from urbanpulse.llm.quality import base_failed, rate_documents
+from urbanpulse.llm.repeats import Units, send_intervals, send_windows
 from urbanpulse.llm.secret_scan import find_secrets, redact, scan_secrets
 from urbanpulse.llm.token_counts import count_tokens
 from urbanpulse.llm.token_files import read_token_files, write_token_files
@@ -94,6 +95,35 @@ def test_long_windows(spark):
     assert got == {0: 0, 1: 2500, 2: 2500, 3: len(shared[:9000].split()) - (shared[8999] != " " and shared[9000] != " ")}
 
 
+def test_common_phrase_in_varied_text(spark):
+    import numpy as np
+    import pyarrow as pa
+    rnd = random.Random(11)
+    noise = lambda n: "".join(rnd.choice("abcdefghijklmnop ") for _ in range(n))
+    phrase, near = noise(70), [noise(25) for _ in range(4)]
+    texts = [noise(120) + rnd.choice(near) + phrase + rnd.choice(near) + noise(120) for _ in range(300)]
+    batch = pa.record_batch({"doc_id": pa.array(range(300), pa.int64()), "key": pa.array([rnd.getrandbits(62) for _ in texts], pa.int64()), "text": texts})
+    spans = pa.array([[{"start": 130, "length": 40, "anchor": 9}]] * 300, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int32()), ("anchor", pa.int64())])))
+    units = Units("bytes", 100, 37, within=True)
+    for send, rows in ((send_intervals, batch), (send_windows, batch.append_column("spans", spans))):
+        load = np.zeros(64)
+        for piece in (r for out in send(units, 64)(iter([rows])) for r in out.to_pylist()):
+            load[piece["bucket"]] += len(piece["starts"]) // 4
+        assert load.sum() >= 300 and load.max() < 3 * load.mean(), send
+
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        gone = set()
+        for p in range(len(t) - 99):
+            if t[p:p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(t[p:p + 100])
+        want[i] = "".join(c for p, c in enumerate(t) if p not in gone)
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA).repartition(5)
+    assert {r.doc_id: r.kept.decode() for r in drop_repeated_bytes(docs).collect()} == want
+    assert sum(map(len, want.values())) < sum(map(len, texts))
+
+
 def test_near_copies(frame, docs):
     sets = {}
     for i, t in docs:

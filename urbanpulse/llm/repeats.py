@@ -11,9 +11,11 @@ neighbouring windows mostly share one, so they form *intervals* of about
    An anchor seen once is done with.
 2. Only for anchors that stand in different surroundings, the single windows.
 
-Work is dealt out by anchor in buckets whose number follows the input.  A
-task sends an interval that it has seen before only as a finding, so text that
-fills a third of the corpus reaches a bucket once per task.
+Intervals are dealt out by anchor and single windows by their own fingerprint,
+in buckets whose number follows the input.  A task sends an interval or window
+that it has seen before only as a finding, and of an anchor in more than two
+surroundings only two to the anchor's bucket, which tell it that they differ.
+So text that fills a third of the corpus reaches a bucket a few times per task.
 """
 
 from __future__ import annotations
@@ -113,6 +115,29 @@ def _earlier(units: Units, groups: np.ndarray, ids: np.ndarray, keys: np.ndarray
     return later
 
 
+def _repeated(units: Units, groups: np.ndarray, ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which rows, in any order, have an equal group in an earlier place."""
+    order = np.argsort(groups)
+    same = groups[order][1:] == groups[order][:-1]
+    tied = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    order = tied[np.lexsort((starts[tied], keys[tied], ids[tied], groups[tied]))]
+    return order[_earlier(units, groups[order], ids[order], keys[order], starts[order])] if len(order) else order
+
+
+def _between(anchors: np.ndarray, contents: np.ndarray) -> np.ndarray:
+    """Which rows have neither the least nor the greatest content of their anchor."""
+    order = np.argsort(anchors)
+    same = anchors[order][1:] == anchors[order][:-1]
+    tied = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    if not len(tied):
+        return tied
+    tied = tied[np.lexsort((contents[tied], anchors[tied]))]
+    heads = np.flatnonzero(np.append(True, anchors[tied][1:] != anchors[tied][:-1]))
+    sizes = np.diff(np.append(heads, len(tied)))
+    own = contents[tied]
+    return tied[(own != np.repeat(own[heads], sizes)) & (own != np.repeat(own[heads + sizes - 1], sizes))]
+
+
 def _pieces(anchors, contents, starts, lengths, rows, ids, keys, buckets, width=8) -> Iterator[dict]:
     """One row per bucket.  ``contents`` has one value per interval, or one per window."""
     order = np.argsort(anchors, kind="stable")
@@ -155,10 +180,17 @@ def send_intervals(units: Units, buckets: int) -> Callable:
             late = order[_earlier(units, classes[order], ids[rows[order]], keys[rows[order]], starts[order])]
             open_ = np.ones(len(anchors), bool)
             open_[late] = False
+            # Intervals known to stand in different surroundings are dealt out in the same way.
+            first = np.flatnonzero(open_)
+            varied = first[_between(anchors[first], contents[first])]
+            open_[varied] = False
             yield _table(list(_pieces(anchors[open_], contents[open_], starts[open_], lengths[open_], rows[open_], ids, keys, buckets)))
             if len(late):
                 found = list(_pieces(fp.mix(keys[rows[late]].view(np.uint64)), contents[late], starts[late], lengths[late], rows[late], ids, keys, buckets))
                 yield _table([f | {"anchors": b""} for f in found])
+            if len(varied):
+                found = _pieces(fp.mix(keys[rows[varied]].view(np.uint64)), anchors[varied], starts[varied], lengths[varied], rows[varied], ids, keys, buckets)
+                yield _table([f | {"anchors": f["contents"], "contents": b""} for f in found])
 
         for batch in batches:
             all_ids, all_keys = _identity(batch)
@@ -190,6 +222,16 @@ def _arrays(table: pa.Table, width: int = 8) -> list[np.ndarray]:
     return [np.concatenate(x) if x else np.zeros(0, np.int64) for x in out]
 
 
+def _split(table: pa.Table, *names: str) -> list[pa.Table]:
+    """The pieces with nothing in the first named column, in the second and so on, and the others."""
+    out = []
+    for name in names:
+        empty = pa.compute.equal(pa.compute.binary_length(table[name]), 0)
+        out.append(table.filter(empty))
+        table = table.filter(pa.compute.invert(empty))
+    return [*out, table]
+
+
 def _marks(keys, starts, lengths, anchors) -> pa.Table:
     return pa.table({"key": pa.array(keys, pa.int64()), "start": pa.array(starts, pa.int64()),
                      "length": pa.array(lengths, pa.int32()), "anchor": pa.array(anchors.view(np.int64), pa.int64())})
@@ -198,9 +240,10 @@ def _marks(keys, starts, lengths, anchors) -> pa.Table:
 def settle_intervals(units: Units) -> Callable:
     """Repeated intervals (anchor 0), and those whose windows must be looked at one by one."""
     def run(table: pa.Table) -> pa.Table:
-        local = pa.compute.equal(pa.compute.binary_length(table["anchors"]), 0)
-        _, _, s0, n0, _, k0 = _arrays(table.filter(local))
-        anchors, contents, starts, lengths, ids, keys = _arrays(table.filter(pa.compute.invert(local)))
+        known, single, table = _split(table, "anchors", "contents")
+        _, _, s0, n0, _, k0 = _arrays(known)
+        a1, _, s1, n1, _, k1 = _arrays(single)
+        anchors, contents, starts, lengths, ids, keys = _arrays(table)
         # Multikey order: later keys are compared only among equal anchors.
         order = np.argsort(anchors)
         same = anchors[order][1:] == anchors[order][:-1]
@@ -217,7 +260,7 @@ def settle_intervals(units: Units) -> Callable:
         zero = np.zeros(len(s0) + int(late.sum()), np.uint64)
         return pa.concat_tables([
             _marks(np.concatenate([k0, keys[late]]), np.concatenate([s0, starts[late]]), np.concatenate([n0, lengths[late]]), zero),
-            _marks(keys[look], starts[look], lengths[look], anchors[look])])
+            _marks(k1, s1, n1, a1), _marks(keys[look], starts[look], lengths[look], anchors[look])])
     return run
 
 
@@ -227,8 +270,15 @@ def send_windows(units: Units, buckets: int) -> Callable:
         held, count, base = [], 0, 0
 
         def flush():
-            parts = [np.concatenate([h[i] for h in held]) for i in range(7)]
-            yield _table(list(_pieces(*parts, buckets, width=6)))
+            groups, hashes, starts, rows, ids, keys = (np.concatenate([h[i] for h in held]) for i in range(6))
+            late = _repeated(units, groups, ids[rows], keys[rows], starts)
+            open_ = np.ones(len(groups), bool)
+            open_[late] = False
+            one = np.ones(len(groups), np.int64)
+            yield _table(list(_pieces(groups[open_], hashes[open_], starts[open_], one[open_], rows[open_], ids, keys, buckets, width=6)))
+            if len(late):
+                found = _pieces(fp.mix(keys[rows[late]].view(np.uint64)), hashes[late], starts[late], one[late], rows[late], ids, keys, buckets, width=6)
+                yield _table([f | {"anchors": b""} for f in found])
 
         for batch in batches:
             all_ids, all_keys = _identity(batch)
@@ -243,7 +293,8 @@ def send_windows(units: Units, buckets: int) -> Callable:
                 lengths = n[own].astype(np.int64)
                 places = fp.ragged_ranges(s[own] + first[rows], lengths)
                 hashes = fp.span_hashes(fp.prefix_sums(values), places, places + units.window)
-                held.append((a[own].view(np.uint64), hashes, s[own], lengths, rows + base, all_ids[lo:hi], all_keys[lo:hi]))
+                rows = np.repeat(rows, lengths)
+                held.append((fp.mix(hashes + np.repeat(a[own].view(np.uint64), lengths)), hashes, places - first[rows], rows + base, all_ids[lo:hi], all_keys[lo:hi]))
                 count, base = count + len(hashes), base + hi - lo
                 if count >= FLUSH_WINDOWS:
                     yield from flush()
@@ -255,16 +306,12 @@ def send_windows(units: Units, buckets: int) -> Callable:
 
 def settle_windows(units: Units) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        anchors, contents, starts, lengths, ids, keys = _arrays(table, width=6)
-        starts = fp.ragged_ranges(starts, lengths)
-        ids, keys = np.repeat(ids, lengths), np.repeat(keys, lengths)
-        groups = fp.mix(contents + np.repeat(anchors, lengths))
-        order = np.argsort(groups)
-        same = groups[order][1:] == groups[order][:-1]
-        tied = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
-        order = tied[np.lexsort((starts[tied], keys[tied], ids[tied], groups[tied]))]
-        late = order[_earlier(units, groups[order], ids[order], keys[order], starts[order])] if len(order) else order
-        late = late[np.lexsort((starts[late], keys[late]))]
+        known, table = _split(table, "anchors")
+        _, _, s0, _, _, k0 = _arrays(known, width=6)
+        groups, contents, starts, _, ids, keys = _arrays(table, width=6)
+        late = _repeated(units, fp.mix(contents + groups), ids, keys, starts)
+        starts, keys = np.concatenate([s0, starts[late]]), np.concatenate([k0, keys[late]])
+        late = np.lexsort((starts, keys))
         starts, keys = starts[late], keys[late]
         new = np.ones(len(late), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1)
