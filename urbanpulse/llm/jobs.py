@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.byte_spans import drop_repeated_bytes
+from urbanpulse.llm.collocations import rank_collocations
 from urbanpulse.llm.conversations import render_conversations
 from urbanpulse.llm.decontamination import find_leaks
+from urbanpulse.llm.metric_search import top_products
 from urbanpulse.llm.near_copies import link_near_copies
 from urbanpulse.llm.packing import pack_documents
 from urbanpulse.llm.passages import drop_repeated_passages
@@ -91,3 +93,16 @@ def byte_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before."""
     return drop_repeated_bytes(table(spark, tables, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def closest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every 20th embedding, the 20 others with the largest inner product, in steps of 1/64."""
+    vectors = table(spark, tables, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")
+    return top_products(vectors.where(finite).select("vec_id", steps), F.col("vec_id") % 20 == 0)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return rank_collocations(table(spark, tables, "documents"))
