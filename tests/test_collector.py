@@ -46,3 +46,32 @@ def test_landed_envelopes_several_per_file(spark, scratch):
                 fh.write(json.dumps(env) + "\n")
     got = sorted(r.uuid for r in read_resources(spark, scratch).collect())
     assert got == ["a", "b", "c"]
+
+
+def test_unknown_capability_reads_back_typed(spark, scratch):
+    from urbanpulse.sources.collector import fetch_resources
+
+    # Made-up answers for a capability that has no declared schema.
+    readings = [{"noise": 61.5, "at": {"lat": -23.1}}, {"noise": 58, "peaks": [1, 2]}]
+    for i, resources in enumerate([[{"uuid": "n1", "capabilities": {"noise_level": readings}}], []]):
+        with open(os.path.join(scratch, f"{i}.json"), "w") as fh:
+            json.dump({"resources": resources}, fh)
+    found = fetch_resources(spark, [f"file://{scratch}/{i}.json" for i in (0, 1)])
+    assert found.schema["capabilities"].dataType.simpleString() == \
+        "struct<noise_level:array<struct<at:struct<lat:double>,noise:double,peaks:array<bigint>>>>"
+    assert [(r.uuid, [x.noise for x in r.capabilities.noise_level]) for r in found.collect()] == [("n1", [61.5, 58.0])]
+    assert fetch_resources(spark, [f"file://{scratch}/1.json"]).count() == 0
+
+
+def test_inferred_numbers_stay_numbers_beside_nan(spark, scratch):
+    import math
+
+    from urbanpulse.sources.documents import read_documents
+
+    with open(os.path.join(scratch, "docs.json"), "w") as fh:
+        for doc in [{"t": 1, "code": "7", "name": "NaN", "it's": 1.5}, {"t": "NaN", "code": "NaN", "name": "x"}, {"t": 2.5, "it's": "Infinity"}, {"t": None, "mixed": 1}, {"mixed": "a"}]:
+            fh.write(json.dumps(doc) + "\n")
+    docs = read_documents(spark, scratch)
+    assert dict(docs.dtypes) == {"t": "double", "code": "string", "name": "string", "it's": "double", "mixed": "string"}
+    values = [r.t for r in docs.collect()]
+    assert values[0] == 1.0 and math.isnan(values[1]) and values[3] is None

@@ -33,3 +33,8 @@ def test_date_shapes_read_as_utc(spark):
             dt.datetime(2024, 3, 21, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 21, tzinfo=dt.timezone.utc),
             dt.datetime(2024, 3, 10, 10, 16, 38, tzinfo=dt.timezone.utc)]
     assert got == [int((w - epoch).total_seconds() * 1_000_000) for w in want] + [None, None]
+
+
+def test_number_suffixes_and_hexadecimal_are_no_ticks(spark):
+    df = spark.createDataFrame([(v,) for v in ["12d", "12F", "0x1p3", "0x10", "12"]], "t string")
+    assert [r[0] for r in df.select(whole_number("t")).collect()] == [None, None, None, None, 12]

@@ -42,7 +42,7 @@ def whole_number(c) -> Column:
     """
     c = _col(c)
     text = F.trim(c.cast("string"))
-    return F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
+    return F.coalesce(text.try_cast("long"), _trimmed_double(c).try_cast("long"))
 
 
 def double_to_whole(c) -> Column:

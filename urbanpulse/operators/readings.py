@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.parsing import (coordinate, double_to_whole, nan_to_null, to_double,
                                  utc_day_of_month, utc_date, utc_timestamp, whole_number)
@@ -49,12 +50,14 @@ def normalize_segments(readings: DataFrame) -> DataFrame:
     become null so that they neither count nor get flagged.
     """
     ts = utc_timestamp(F.col("date"))
+    # Feeds with typed numbers need no way through text.
+    number = lambda c: F.col(c) if isinstance(readings.schema[c].dataType, T.DoubleType) else to_double(c)
     return readings.select(
         F.col("uuid"),
         ts.alias("date"),
         utc_day_of_month(ts).alias("day"),
-        to_double("ref_hour").alias("ref_hour"),
-        nan_to_null(to_double("avg_speed")).alias("avg_speed"),
+        number("ref_hour").alias("ref_hour"),
+        nan_to_null(number("avg_speed")).alias("avg_speed"),
         coordinate(F.col("origin.lat")).alias("origin_lat"),
         coordinate(F.col("origin.lon")).alias("origin_lon"),
         coordinate(F.col("destination.lat")).alias("dest_lat"),

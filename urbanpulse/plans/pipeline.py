@@ -21,7 +21,7 @@ from ..operators import relational as O
 from ..operators.stats import count_by_flag
 from ..sinks import files as K
 from ..sinks import publish as P
-from ..sources.collector import read_collector
+from ..sources.collector import fetch_resources, read_collector
 from ..sources.documents import read_documents
 from ..sources.resources import read_capability, read_resources
 from .segments import anomaly_records, mad_anomalies, sigma_anomalies
@@ -42,6 +42,7 @@ SOURCES: dict[str, Callable] = {
     "read_capability": lambda spark, location, capability, **kw: read_capability(
         spark, location, capability, **kw),
     "read_resources": lambda spark, location, **kw: read_resources(spark, location, **kw),
+    "fetch_resources": lambda spark, urls, **kw: fetch_resources(spark, urls, **kw),
     "read_collector": lambda spark, urls, capability, **kw: read_collector(spark, urls, capability, **kw),
 }
 

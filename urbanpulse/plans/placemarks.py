@@ -61,9 +61,8 @@ def tabulate_placemarks(placemarks: DataFrame) -> DataFrame:
 
 def export_placemarks_csv(tabulated: DataFrame, path: str) -> None:
     """One CSV file with header ``Name,Coordinates`` in position order."""
-    write_single_csv(tabulated.orderBy("position")
-                     .select(F.col("name").alias("Name"), F.col("coordinates").alias("Coordinates")),
-                     path)
+    write_single_csv(tabulated.select("position", F.col("name").alias("Name"), F.col("coordinates").alias("Coordinates")),
+                     path, "position")
 
 
 def placemark_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

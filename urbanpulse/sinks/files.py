@@ -58,8 +58,9 @@ def export_json(df: DataFrame, path: str) -> None:
     to_extended_json(df).write.mode("overwrite").json(path)
 
 
-def write_single_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write ``df`` (already globally ordered) as one CSV file with a header,
-    fields quoted where needed; the partitions are concatenated in order."""
-    (df.coalesce(1).write.mode("overwrite").option("header", header)
+def write_single_csv(df: DataFrame, path: str, order: str, header: bool = True) -> None:
+    """Write ``df`` as one CSV file in ``order``, a column that is not written
+    itself; fields are quoted where needed.  The one task that writes also sorts,
+    and spills what exceeds its memory."""
+    (df.repartition(1).sortWithinPartitions(order).drop(order).write.mode("overwrite").option("header", header)
      .option("quoteAll", False).option("escape", '"').csv(path))

@@ -2,10 +2,11 @@
 
 Each request answers ``{"resources": [...]}`` for one capability.  The
 ``collector`` data source issues one request per partition on the
-executors (POST with ``{"capabilities": [<name>]}`` for http(s) URLs, a
-plain read for ``file://`` URLs of landed answers) and yields one row per
-resource with its JSON text; Spark then types it with the declared
-capability schema, so nothing passes through the driver.
+executors (POST with ``{"capabilities": [<name>]}`` if a capability is asked
+for, else GET; a plain read for ``file://`` URLs of landed answers) and yields one
+row per resource with its JSON text.  Spark then types it, either with the
+declared capability schema or with one inferred from the stored answers, so
+nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ..runtime import run_folder
 from .resources import resource_schema
 
 RAW_RESOURCE = "uuid string, resource string"
@@ -25,8 +27,8 @@ RAW_RESOURCE = "uuid string, resource string"
 def _fetch(url: str, capability: str | None, timeout: float) -> bytes:
     import urllib.request
 
-    if url.startswith(("http://", "https://")):
-        body = json.dumps({"capabilities": [capability] if capability else []}).encode("utf-8")
+    if capability and url.startswith(("http://", "https://")):
+        body = json.dumps({"capabilities": [capability]}).encode("utf-8")
         req = urllib.request.Request(url, data=body, method="POST",
                                      headers={"Content-Type": "application/json"})
     else:
@@ -74,3 +76,21 @@ def read_collector(spark: SparkSession, urls: list[str], capability: str,
            .option("capability", capability).option("timeout", str(timeout)).load())
     typed = F.from_json("resource", resource_schema(capability, reading))
     return raw.select(F.col("uuid"), typed["capabilities"].alias("capabilities"))
+
+
+def fetch_resources(spark: SparkSession, urls: list[str], capability: str | None = None,
+                    timeout: float = 60.0, sampling_ratio: float = 1.0) -> DataFrame:
+    """Resources answered by every URL, one row each, with an inferred schema.
+
+    The answers are stored as JSON Lines below the shared folder before their schema
+    is inferred: each URL is asked once, and what is read is what was
+    inferred from, even if the collector would answer differently by then.
+    ``sampling_ratio`` below 1 infers from a sample.  Answers without any resource
+    give an empty table of ``uuid``.
+    """
+    spark.dataSource.register(CollectorDataSource)
+    request = spark.read.format("collector").option("urls", ",".join(urls)).option("timeout", str(timeout))
+    folder = run_folder(spark, "collector-answers")
+    (request.option("capability", capability) if capability else request).load().select("resource").write.text(folder)
+    resources = spark.read.option("samplingRatio", sampling_ratio).json(folder)
+    return resources if resources.columns else spark.createDataFrame([], "uuid string")

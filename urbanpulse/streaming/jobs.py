@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sinks.publish import Target
 from .feeds import channel_feed_handler, snap_fleet_handler
-from .pings import (ingest_pings, score_trajectories, stream_hops, stream_link_anomalies_append,
+from .ordered import DEFAULT_DELAY, ordered_hops_handler, overwrite_version, pings_of
+from .pings import (ingest_pings, score_hops, score_trajectories, stream_hops, stream_link_anomalies_append,
                     stream_trajectories)
 from .sinks import DEFAULT_TRIGGER, for_each_batch, overwrite_parquet, write_stream
 
@@ -79,6 +80,33 @@ def start_link_anomalies_append(messages: DataFrame, links: DataFrame, threshold
                         trigger=trigger, available_now=available_now)
 
 
+def start_ordered_hops(messages_or_pings: DataFrame, output: str, checkpoint: str, delay: int = DEFAULT_DELAY,
+                       trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Hops in the order of ticks, whatever order pings arrive in within ``delay`` ticks;
+    later ones are set aside (see :mod:`urbanpulse.streaming.ordered`)."""
+    return for_each_batch(pings_of(messages_or_pings), ordered_hops_handler(output, delay), checkpoint,
+                          trigger=trigger, available_now=available_now)
+
+
+def start_ordered_link_anomalies(messages: DataFrame, links: DataFrame, thresholds: DataFrame, output: str, checkpoint: str,
+                                 delay: int = DEFAULT_DELAY, exact: bool = False, trigger: str = DEFAULT_TRIGGER,
+                                 available_now: bool = False) -> StreamingQuery:
+    """Score live hops against the stored link bands, each trigger working on recent pings only.
+
+    With ``exact``, pings later than ``delay`` correct the hops that were final
+    before, so the result equals a batch run over all pings whatever their order.
+    """
+    handler = ordered_hops_handler(output, delay, exact, lambda hops: score_hops(hops, links, thresholds))
+    return for_each_batch(pings_of(messages), handler, checkpoint, trigger=trigger, available_now=available_now)
+
+
+def start_versioned_trajectories(messages: DataFrame, output: str, checkpoint: str,
+                                 trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
+    """Like :func:`start_trajectories`, but readers never miss the table while it is replaced."""
+    return for_each_batch(stream_trajectories(messages), overwrite_version(output), checkpoint,
+                          mode="complete", trigger=trigger, available_now=available_now)
+
+
 def start_snap_fleet(snapshots: DataFrame, nodes: DataFrame, output: str, checkpoint: str,
                      trigger: str = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
     """Append the snapped documents of each landed snapshot to the vehicle
