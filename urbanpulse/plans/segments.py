@@ -11,10 +11,10 @@ every map task rather than gathered in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import utc_date_text
+from ..functions.parsing import utc_date, utc_date_text
 from ..operators.readings import (SEGMENT_COLUMNS, explode_capability, first_reading,
                                   normalize_segments, with_reading_date)
 from ..operators.stats import count_by_flag, flag_against, mean_stddev, median_mad
@@ -196,3 +196,28 @@ def store_segment_readings(spark: SparkSession, tables_dir: str,
     stored = spark.read.schema(readings.schema).parquet(output)
     return stored.select("uuid", "date", "reading_date", "day", "ref_hour", "avg_speed",
                          "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+
+
+def incidents(flagged: DataFrame) -> DataFrame:
+    """Runs of consecutive hours in which a segment has flagged readings.
+
+    An hour is the UTC day of ``date`` plus ``ref_hour``, fractions cut off; readings
+    without either are left out.  Readings are first reduced to one row per segment
+    and hour, so the rows of a segment follow the length of its history, however
+    many readings it has.
+    """
+    segment = SEGMENT_KEYS[:4]
+    hour = F.datediff(utc_date(F.col("date")), F.lit("1970-01-01").cast("date")) * 24 + F.col("ref_hour").try_cast("long")
+    hours = flagged.where("is_anomaly").withColumn("hour", hour).where("hour is not null and not isnan(ref_hour)").groupBy(*segment, "hour").agg(
+        F.count("*").alias("readings"), F.min("avg_speed").alias("min_speed"), F.max("avg_speed").alias("max_speed"))
+    # In a run, hour and row number grow alike.
+    run = F.col("hour") - F.row_number().over(Window.partitionBy(*segment).orderBy("hour"))
+    start = lambda end: F.timestamp_seconds(end("hour") * 3600)
+    return hours.withColumn("run", run).groupBy(*segment, "run").agg(
+        start(F.min).alias("first_hour"), start(F.max).alias("last_hour"), F.count("*").alias("hours"), F.sum("readings").alias("readings"),
+        F.min("min_speed").alias("min_speed"), F.max("max_speed").alias("max_speed")).drop("run")
+
+
+def segment_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagged readings of the robust detector joined into incidents."""
+    return incidents(mad_segment_flags(spark, tables_dir))

@@ -132,3 +132,20 @@ SELECT CAST(date AS DATE) AS reading_date, origin_lat, origin_lon, dest_lat, des
        CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS flagged
 FROM ({MAD_SEGMENT_ANOMALIES_SQL}) GROUP BY ALL
 """
+
+SEGMENT_INCIDENTS_SQL = f"""
+WITH hours AS (
+  SELECT origin_lat, origin_lon, dest_lat, dest_lon,
+         date_diff('day', DATE '1970-01-01', CAST(date AT TIME ZONE 'UTC' AS DATE)) * 24 + CAST(trunc(ref_hour) AS BIGINT) AS hour,
+         count(*) AS readings, min(avg_speed) AS lo, max(avg_speed) AS hi
+  FROM ({MAD_SEGMENT_ANOMALIES_SQL}) WHERE is_anomaly AND date IS NOT NULL AND ref_hour IS NOT NULL AND NOT isnan(ref_hour)
+  GROUP BY ALL),
+starts AS (
+  SELECT *, CASE WHEN hour - 1 = lag(hour) OVER segment THEN 0 ELSE 1 END AS starts FROM hours
+  WINDOW segment AS (PARTITION BY origin_lat, origin_lon, dest_lat, dest_lon ORDER BY hour)),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY origin_lat, origin_lon, dest_lat, dest_lon ORDER BY hour) AS run FROM starts)
+SELECT origin_lat, origin_lon, dest_lat, dest_lon, to_timestamp(min(hour) * 3600) AS first_hour, to_timestamp(max(hour) * 3600) AS last_hour,
+       max(hour) - min(hour) + 1 AS hours, CAST(sum(readings) AS BIGINT) AS readings, min(lo) AS min_speed, max(hi) AS max_speed
+FROM runs GROUP BY origin_lat, origin_lon, dest_lat, dest_lon, run
+"""

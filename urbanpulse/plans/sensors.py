@@ -113,3 +113,64 @@ def configured_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("where_query", {"query": "is_anomaly"}),
         ("write_documents", {"location": f"{out}/anomalies"}),
     ])
+
+
+MEASURES = ["temperature", "humidity", "pressure"]
+# The sensors' own mark for a missing value.
+PLACEHOLDER = -999
+
+
+def judge_documents(docs: DataFrame) -> DataFrame:
+    """Every document with a ``reason`` to reject it: ``empty``, ``duplicate`` or null.
+
+    A document is empty if all its measures are null, NaN or the placeholder.
+    Documents with the same sensor, capability, device time and measures are copies;
+    the first one stored stays, by ``created_at`` (nulls last) and then ``_id``.
+    Copies are found from small rows, pre-aggregated before they are shuffled.
+    """
+    known = [_known_value(c).alias(c) for c in MEASURES]
+    alone = F.when(F.col("uuid").isNull() | F.col("date").isNull(), F.col("_id")).alias("alone")
+    full = F.coalesce(*[_known_value(c) for c in MEASURES]).isNotNull()
+    first = docs.where(full).groupBy("uuid", "capability", "date", *known, alone) \
+        .agg(F.min(F.struct(F.col("created_at").isNull(), "created_at", "_id"))["_id"].alias("first")).select("first")
+    reason = F.when(~full, "empty").when(F.col("first").isNull(), "duplicate")
+    return docs.join(first, docs["_id"] == first["first"], "left").withColumn("reason", reason).drop("first")
+
+
+def _known_value(measure: str):
+    c = F.col(measure)
+    return F.when(~F.isnan(c) & (c != PLACEHOLDER), c)
+
+
+def curated_sensor_documents(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The sensor collection without copies, empty documents and placeholder values.
+
+    Stores the clean table as ``documents`` and the rejected ones, unaltered and with
+    their reason, as ``quarantine`` below ``output``.  Each document is judged once, so it is in
+    exactly one of them.
+    """
+    output, docs = output or run_folder(spark, "curated_sensors"), sensor_documents(spark, tables_dir)
+    judge_documents(docs).write.parquet(f"{output}/judged")
+    judged = spark.read.parquet(f"{output}/judged")
+    judged.where("reason is not null").write.parquet(f"{output}/quarantine")
+    judged.where("reason is null").withColumns({c: _known_value(c) for c in MEASURES}).select(*docs.columns).write.parquet(f"{output}/documents")
+    return spark.read.parquet(f"{output}/documents")
+
+
+def publish_speed_anomalies(spark: SparkSession, answers: str, output: str, k: float = 3.0) -> DataFrame:
+    """Configured job: collector answers in, abnormal segment speeds out on channel ``analytics``.
+
+    ``answers`` holds landed collector answers.  Counts per flag go to ``flag_counts`` and
+    the channel's frames to ``frames`` below ``output``; returns the records.
+    """
+    features = ["locations", "hour", "date", "avg_speed"]
+    return run_pipeline(spark, [
+        ("read_resources", {"location": answers}),
+        ("sigma_anomalies", {"k": k}),
+        ("store", {"path": f"{output}/scored"}),
+        ("count_by_flag", {"path": f"{output}/flag_counts"}),
+        ("where_query", {"query": "is_anomaly"}),
+        ("anomaly_records", {}),
+        ("publish_channel", {"send": f"{output}/frames", "features": features, "drop_nil": True,
+                             "result_feature": "data", "topic": "analytics", "event": "update"}),
+    ])

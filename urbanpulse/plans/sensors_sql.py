@@ -28,3 +28,16 @@ GROUP BY ALL
 """
 
 EXPORT_SENSOR_DOCUMENTS_SQL = "SELECT * FROM sensor_documents"
+
+CURATED_SENSOR_DOCUMENTS_SQL = """
+WITH clean AS (
+  SELECT * REPLACE (
+    CASE WHEN NOT isnan(temperature) AND temperature <> -999 THEN temperature END AS temperature,
+    CASE WHEN NOT isnan(humidity) AND humidity <> -999 THEN humidity END AS humidity,
+    CASE WHEN NOT isnan(pressure) AND pressure <> -999 THEN pressure END AS pressure)
+  FROM sensor_documents)
+SELECT * FROM clean WHERE coalesce(temperature, humidity, pressure) IS NOT NULL
+QUALIFY uuid IS NULL OR date IS NULL
+  OR row_number() OVER (PARTITION BY uuid, capability, date, temperature, humidity, pressure
+                        ORDER BY created_at NULLS LAST, _id) = 1
+"""
