@@ -55,3 +55,16 @@ def test_components_of_a_long_chain():
     chain = [(i, i + 1) for i in range(50_000)]
     assert _components(iter(chain)) == {i: i for i in range(50_001)}
     assert set(_components(iter([*chain, (50_000, 0)])).values()) == {0}
+
+
+def test_path_speeds_of_buses(spark):
+    from urbanpulse.plans.roads import path_speeds
+
+    # Made-up sightings: listed twice at one time, standing still, and at a place without a way back.
+    seen = [(1, "2024-03-05T10:00:00Z", 1), (1, "2024-03-05T10:00:00Z", 1), (1, "2024-03-05T10:00:10Z", 3), (1, "2024-03-05T10:00:20Z", 3),
+            (1, "2024-03-05T10:00:30Z", 1), (2, "2024-03-05T10:00:00Z", 1), (2, "no time", 2), (None, "2024-03-05T10:00:00Z", 1)]
+    nodes = spark.createDataFrame([(i, float(i), 0.0) for i in (1, 2, 3)], NODES)
+    links = spark.createDataFrame([(1, 1, 2, 30.0), (2, 2, 3, 20.0), (3, 2, 3, 25.0)], "link_id long, from_node long, to_node long, length double")
+    found = path_speeds(spark.createDataFrame(seen, "prefix long, timestamp string, node_id long"), nodes, links).orderBy("from_time").collect()
+    assert [(r.prefix, r.from_node, r.to_node, r.seconds, r.path_length, r.speed) for r in found] == \
+        [(1, 1, 3, 10.0, 55.0, 5.5), (1, 3, 3, 10.0, 0.0, 0.0), (1, 3, 1, 10.0, None, None)]

@@ -18,6 +18,7 @@ CASES = [
     (S.segment_flag_counts, Q.SEGMENT_FLAG_COUNTS_SQL),
     (S.segment_anomaly_records, Q.SEGMENT_ANOMALY_RECORDS_SQL),
     (S.segment_day_flag_counts, Q.SEGMENT_DAY_FLAG_COUNTS_SQL),
+    (S.segment_incidents, Q.SEGMENT_INCIDENTS_SQL),
 ]
 
 
@@ -122,3 +123,14 @@ def test_first_reading_missing_and_empty_lists(spark):
             ("two", {"edge_monitoring": [{"avg_speed": 5.0}, {"avg_speed": 6.0}]})]
     got = {r.uuid: r.avg_speed for r in first_reading(spark.createDataFrame(rows, schema), "edge_monitoring").collect()}
     assert got == {"empty": None, "two": 5.0}
+
+
+def test_incidents_pass_midnight_and_end_at_a_quiet_hour(spark):
+    import datetime as dt
+
+    hours = [("2024-03-05 08:15:00", 22.0), ("2024-03-05 00:00:00", 23.9), ("2024-03-06 00:00:00", 0.0), ("2024-03-06 00:00:00", 0.0), ("2024-03-06 00:00:00", 2.0), (None, 3.0)]
+    rows = [(1.0, None, 2.0, 2.0, d and dt.datetime.fromisoformat(d), h, 5.0 + i, True) for i, (d, h) in enumerate(hours)]
+    columns = "origin_lat double, origin_lon double, dest_lat double, dest_lon double, date timestamp, ref_hour double, avg_speed double, is_anomaly boolean"
+    found = S.incidents(spark.createDataFrame(rows, columns)).orderBy("first_hour").collect()
+    assert [(r.first_hour.isoformat(" "), r.last_hour.isoformat(" "), r.hours, r.readings, r.min_speed, r.max_speed) for r in found] == \
+        [("2024-03-05 22:00:00", "2024-03-06 00:00:00", 3, 4, 5.0, 8.0), ("2024-03-06 02:00:00", "2024-03-06 02:00:00", 1, 1, 9.0, 9.0)]

@@ -17,7 +17,7 @@ from urbanpulse.plans.pipeline import run_pipeline
 from urbanpulse.sinks.publish import publish_bulk, publish_channel, publish_entries
 
 JOBS = ["drop_nulls", "get_array_item", "filtered_sensor_readings", "sensor_channel_feed",
-        "export_sensor_documents"]
+        "export_sensor_documents", "curated_sensor_documents"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -168,3 +168,13 @@ def test_document_reader_applies_a_schema_to_other_formats(spark, sf001):
     schema = T.StructType([T.StructField("_id", T.StringType()), T.StructField("humidity", T.DoubleType())])
     docs = read_documents(spark, f"{sf001}/sensor_documents.parquet", format="parquet", schema=schema)
     assert docs.columns == ["_id", "humidity"] and docs.count() > 0
+
+
+def test_every_sensor_document_is_kept_or_quarantined(spark, data_root, scratch):
+    tables = f"{data_root}/odd"
+    kept = {r._id for r in sensors.curated_sensor_documents(spark, tables, scratch).collect()}
+    given = {r._id: r for r in sensors.sensor_documents(spark, tables).collect()}
+    rejected = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert {r.reason for r in rejected} == {"empty", "duplicate"}
+    assert kept | {r._id for r in rejected} == set(given) and not kept & {r._id for r in rejected}
+    assert all(repr(tuple(r)[:-1]) == repr(tuple(given[r._id])) for r in rejected)

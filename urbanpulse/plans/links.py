@@ -9,7 +9,7 @@ band is median -/+ 3 scaled MAD of its speeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.links import (HOP_COLUMNS, hop_coordinates as _hop_coordinates,
@@ -181,19 +181,22 @@ def rolling_backtest(speeds: DataFrame) -> DataFrame:
     earlier days.
 
     Each link's speeds are first reduced to a histogram per (day, speed).
-    Every histogram entry is then counted towards each later day on which
-    that link has hops to score, so the bands for (link, day) are exact
-    weighted medians over the earlier days.  The expansion is over distinct
-    speeds and scored days, never over pairs of hops.
+    Running sums over the days then tell how often a speed was seen before each
+    scored day, which gives exact weighted medians.  A link has few distinct
+    speeds, because hops take whole seconds, so the work grows with the days.
     """
     day = F.floor(F.col("to_tick") / SECONDS_PER_DAY).cast("long")
     hops = speeds.withColumn("day", day)
     hist = hops.groupBy("link_id", F.col("day").alias("seen_day"), "speed").agg(
         F.count(F.lit(1)).alias("copies"))
     scored_days = hops.where(F.col("day") >= 1).select("link_id", "day").distinct()
-    earlier = (hist.join(scored_days, "link_id")
-               .where(F.col("seen_day") < F.col("day"))
-               .groupBy("link_id", "day", "speed").agg(F.sum("copies").alias("copies")))
+    asked = (hist.groupBy("link_id", "speed").agg(F.min("seen_day").alias("first_day"))
+             .join(scored_days, "link_id").where(F.col("day") > F.col("first_day"))
+             .select("link_id", "speed", "day", F.lit(0).cast("long").alias("seen"), F.lit(True).alias("asked")))
+    before = Window.partitionBy("link_id", "speed").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = (hist.select("link_id", "speed", F.col("seen_day").alias("day"), F.col("copies").alias("seen"), F.lit(False).alias("asked"))
+               .unionByName(asked).withColumn("copies", F.sum("seen").over(before))
+               .where("asked").select("link_id", "day", "speed", "copies"))
     bands = median_mad(earlier, ["link_id", "day"], "speed", count_name="hop_count",
                        weight="copies")
     scored = (hops.where(F.col("day") >= 1)
