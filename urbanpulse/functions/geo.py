@@ -53,6 +53,24 @@ def utm_zone(lat, lon) -> Column:
             .otherwise(F.pmod(F.floor((lon + 180) / 6), F.lit(60)) + 1).cast("int"))
 
 
+# Latitude bands of 8 degrees from 80 degrees south; the last one is 12 degrees high.
+UTM_BANDS = "CDEFGHJKLMNPQRSTUVWX"
+
+
+def utm_band(lat) -> Column:
+    """The letter of the UTM latitude band that a latitude between 80 S and 84 N lies in."""
+    lat = F.col(lat) if isinstance(lat, str) else lat
+    band = F.when(lat >= 72, len(UTM_BANDS)).otherwise(F.floor((lat + 80) / 8).cast("int") + 1)
+    return F.substring(F.lit(UTM_BANDS), band, F.lit(1))
+
+
+def in_utm_range(lat, lon) -> Column:
+    """Whether UTM covers a point: 80 S to 84 N and any longitude; not for null or NaN."""
+    lat = F.col(lat) if isinstance(lat, str) else lat
+    lon = F.col(lon) if isinstance(lon, str) else lon
+    return F.coalesce(lat.between(-80, 84) & lon.between(-180, 180), F.lit(False))
+
+
 def utm_xy(lat, lon, zone: int | Column = 23, south: bool | Column = True) -> tuple[Column, Column]:
     """Easting and northing in metres of WGS84 degrees in the given zone.
 

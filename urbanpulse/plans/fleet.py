@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.geo import in_utm_range, utm_band
 from ..operators.nearest import NodeTree, nearest_node
 from ..operators.relational import extract_documents
 from ..operators.spatial import FLEET_COLUMNS, flatten_fleet, project_utm
@@ -60,6 +61,21 @@ def snap_fleet(spark: SparkSession, tables_dir: str, output: str | None = None)
     return read_json_documents(spark, output, VEHICLE_DOCUMENT).select(*SNAP_COLUMNS)
 
 
+def utm_positions(sightings: DataFrame) -> DataFrame:
+    """Sightings with the UTM ``zone``, ``band``, ``x`` and ``y`` of the place where they are;
+    null where a coordinate is missing or UTM does not reach."""
+    covered = in_utm_range("lat", "lon")
+    degrees = sightings.select("snapshot_id", "prefix", "lat", "lon", F.when(covered, F.col("lat")).alias("at_lat"), F.when(covered, F.col("lon")).alias("at_lon"))
+    placed = project_utm(degrees, "at_lat", "at_lon", None)
+    zone = F.when(F.col("at_lat").isNotNull(), F.col("zone")).alias("zone")
+    return placed.select("snapshot_id", "prefix", "lat", "lon", zone, utm_band("at_lat").alias("band"), "x", "y")
+
+
+def fleet_utm_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bus sighting in the UTM zone where it lies."""
+    return utm_positions(flatten_fleet(read_fleet_snapshots(spark, f"{tables_dir}/fleet_snapshots.parquet")))
+
+
 def bus_link_speeds(docs: DataFrame, links: DataFrame) -> DataFrame:
     """Speeds of buses between consecutive sightings whose snapped nodes are
     the two ends of a directed road link: per bus (prefix), sightings in

@@ -100,7 +100,7 @@ def link_hop_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
                        road_links(spark, tables_dir))
 
 
-def _stored_hop_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hop_speeds_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The historical hops, derived once and stored for jobs that read them several times."""
     folder = run_folder(spark, "hop_speeds")
     link_hop_speeds(spark, tables_dir).write.parquet(folder)
@@ -141,7 +141,7 @@ def link_hour_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_link_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link bands from bounded-memory quantile sketches."""
-    return approx_median_mad(link_hop_speeds(spark, tables_dir), ["link_id"], "speed",
+    return approx_median_mad(hop_speeds_stored(spark, tables_dir), ["link_id"], "speed",
                              count_name="hop_count")
 
 
@@ -173,7 +173,7 @@ def score_holdout(speeds: DataFrame, cutoff: int = HOLDOUT_CUTOFF) -> DataFrame:
 
 def holdout_link_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bands from the first 20 days of history, scored on the later hops."""
-    return score_holdout(_stored_hop_speeds(spark, tables_dir))
+    return score_holdout(hop_speeds_stored(spark, tables_dir))
 
 
 def rolling_backtest(speeds: DataFrame) -> DataFrame:
@@ -210,7 +210,7 @@ def rolling_backtest(speeds: DataFrame) -> DataFrame:
 
 def rolling_threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's hops scored against the bands of all earlier days."""
-    return rolling_backtest(_stored_hop_speeds(spark, tables_dir))
+    return rolling_backtest(hop_speeds_stored(spark, tables_dir))
 
 
 def batch_link_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
