@@ -7,7 +7,7 @@ documents.  All stages but the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.decontamination import find_leaks
@@ -20,8 +20,20 @@ from urbanpulse.runtime import run_folder, table
 
 def _only(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
     """The documents whose row key is listed; with ``once``, one of the rows equal in doc_id and text."""
-    kept = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(keys.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi")
-    return (kept.dropDuplicates(["_key"]) if once else kept).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    kept = rows.join(keys.select("key").distinct(), "key", "left_semi")
+    return (kept.dropDuplicates(["key"]) if once else kept).select("row.*")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns in ``row``, where no result of an operator can replace them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _together(parts: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, ``changed`` ones if they exist."""
+    own = {"text": F.col("text")} | changed
+    return parts.select(*[own.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,15 +51,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return find_leaks(docs, table(spark, tables, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    return _together(find_leaks(_apart(docs), table(spark, tables, "benchmark")).where(F.size("leaks") == 0), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace credentials in the text by a note of their kind; n_chars follows the new text."""
-    scanned = scan_secrets(docs)
-    changed = F.size("secrets") > 0
-    return scanned.withColumn("text", F.col("redacted")).withColumn("n_chars", F.when(changed, F.length("redacted").cast("long")).otherwise(F.col("n_chars"))) \
-        .select(*docs.columns)
+    """Replace credentials in the text by a note of their kind; n_chars, if there, follows the new text."""
+    changed = {"text": F.col("redacted")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.size("secrets") > 0, F.length("redacted").cast("long")).otherwise(F.col("row.n_chars"))
+    return _together(scan_secrets(_apart(docs)), docs, **changed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
