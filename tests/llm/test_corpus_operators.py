@@ -151,13 +151,13 @@ def test_odd_rows_and_empty_tables(spark):
 def test_range_coder_round_trip_and_damage():
     rnd = random.Random(1)
     import numpy as np
-    for ids in ([], [7], [0] * 3000, [i % 5 for i in range(2500)], [rnd.randrange(1 << 16) for _ in range(3000)]):
+    for ids in ([], [7], [0] * 3000, [i % 5 for i in range(2500)], [rnd.randrange(1 << 20) for _ in range(3000)]):
         ids = np.array(ids, np.int64)
-        digits, sizes, checks = range_coder.encode(ids)
-        assert (range_coder.decode(digits, sizes, checks, len(ids)) == ids).all()
+        frequencies, digits, sizes, checks = range_coder.encode(ids)
+        assert (range_coder.decode(frequencies, digits, sizes, checks, len(ids)) == ids).all()
     digits[5] ^= 1
     with pytest.raises(ValueError):
-        range_coder.decode(digits, sizes, checks, len(ids))
+        range_coder.decode(frequencies, digits, sizes, checks, len(ids))
 
 
 def test_token_files(spark, frame, docs):
@@ -174,10 +174,35 @@ def test_token_files(spark, frame, docs):
     assert sorted(tuple(r)[:4] for r in read_token_files(spark, folder).collect()) == want
 
 
-def test_token_files_refuse_large_ids(spark, frame):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with pytest.raises(Exception, match="must fit in 16 bits"):
-        write_token_files(frame, run_folder(spark, "test-large-ids"), path, end_id=(1 << 16) + 2)
+def test_range_coder_beats_general_compression():
+    import numpy as np
+    rnd = np.random.default_rng(3)
+    ids = np.minimum(rnd.zipf(1.2, 200_000), 40_000)
+    frequencies, digits, *_ = range_coder.encode(ids)
+    assert len(frequencies) + digits.nbytes < len(zlib.compress(ids.astype("<u2").tobytes()))
+
+
+def test_token_files_hold_large_ids(spark, frame, docs):
+    path, end = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), (1 << 16) + 2
+    folder = run_folder(spark, "test-large-ids")
+    write_token_files(frame, folder, path, end_id=end)
+    rows = read_token_files(spark, folder).collect()
+    assert len(rows) == len(docs) and all(r.ids[-4:] == end.to_bytes(4, "little") for r in rows)
+
+
+def test_words_are_cut_where_no_token_crosses(monkeypatch):
+    import numpy as np
+    from urbanpulse.llm import token_files
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 300)
+    words, rnd = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(5)
+    pieces = [" ", " ", "  ", "\n", "\n\n", "\t", ".", ",", "!?", "'s", "'", "a", "The", "word", "é", "\u00a0", "\u2003", "你好", "12", "_", "<|endoftext|>", "\r\n"]
+    for _ in range(200):
+        texts = ["".join(rnd.choices(pieces, k=rnd.randint(0, 25))) for _ in range(20)]
+        raw = [t.encode() for t in texts]
+        ids, lengths = words.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]), 2)
+        want = [words.library.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+        assert ids.tolist() == sum(want, []) and lengths.tolist() == list(map(len, want))
+    assert " word" in words.codes
 
 
 def test_token_counts(spark, frame, docs):

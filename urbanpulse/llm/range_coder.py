@@ -6,9 +6,10 @@ t of all blocks with one set of NumPy operations.
 
 The model mixes three orders.  After the last two ids, and after the last one,
 it expects the id that followed last time.  The symbol coded says which
-expectation came true, or else the size class of the id, whose lower bits
-follow.  How often each symbol occurred in the block gives its share of the
-range; an expectation that came true before gets two or four times its share.
+expectation came true.  If none did, the id follows with its order-0 share: its
+frequency among all ids given, which is stored once beside the blocks.  How often
+each symbol occurred in the block gives its share of the range; an expectation
+that came true before gets two or four times its share.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import numpy as np
 
 BLOCK = 1024
 SLOTS = 2048
-SYMBOLS = 11  # order 2, order 1, and ids of up to 0, 2, 4, ... 16 bits
+SYMBOLS = 3  # order 2, order 1, order 0
 STEP = 8
-CLASS = np.array([(i.bit_length() + 1) // 2 for i in range(1 << 16)], np.int64)
-LOW_BITS = np.array([0, 0, *[2 * k for k in range(SYMBOLS - 2)]], np.int64)
+RANGE_BITS = 48
+LEAST = 1 << RANGE_BITS - 16
+TOP = RANGE_BITS - 16
+REST = (1 << TOP) - 1
 
 
 class _Model:
@@ -47,8 +50,7 @@ class _Model:
         second = (self.counts[1] << (self.seen[1] & 3)) * (self.expected[1] != self.expected[0]) * (self.seen[1] > 0)
         self.bounds[1] = first
         np.add(first, second, out=self.bounds[2])
-        for k in range(2, SYMBOLS):
-            np.add(self.bounds[k], self.counts[k], out=self.bounds[k + 1])
+        np.add(self.bounds[2], self.counts[2], out=self.bounds[3])
 
     def span(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each block's symbol among the shares."""
@@ -65,82 +67,97 @@ class _Model:
         self.before, self.last = self.last, ids
 
 
-def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """16-bit digits of all blocks end to end, digits per block, and a CRC-32 per block."""
+def encode(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Packed frequencies by id, 16-bit digits of all blocks end to end, digits per block, and a CRC-32 per block.
+
+    Ids may be any numbers from 0 that a vocabulary has; the frequencies take
+    room in proportion to the largest.
+    """
+    if len(ids) and (ids.min() < 0 or ids.max() >= 1 << 28):
+        raise ValueError("token ids must be from 0 to 2^28 - 1")
     lanes = -(-len(ids) // BLOCK)
-    table = np.zeros((lanes, BLOCK), np.int64)
+    table = np.full((lanes, BLOCK), ids[-1] if len(ids) else 0, np.int64)
     table.reshape(-1)[:len(ids)] = ids
-    if len(ids) and (ids.max() >= 1 << 16 or ids.min() < 0):
-        raise ValueError("token ids must fit in 16 bits")
-    checks = np.array([zlib.crc32(row) for row in table.astype("<u2")], np.uint32)
+    checks = np.array([zlib.crc32(row) for row in table.astype("<u4")], np.uint32)
     steps = np.ascontiguousarray(table.T)
-    model, low, size = _Model(lanes), np.zeros(lanes, np.int64), np.full(lanes, (1 << 32) - 1, np.int64)
-    digits, count = np.zeros((lanes, 2 * BLOCK + 4), np.int32), np.zeros(lanes, np.int64)
+    often = np.bincount(ids) if len(ids) else np.zeros(0, np.int64)
+    below = np.cumsum(often) - often
+    model, low, size = _Model(lanes), np.zeros(lanes, np.int64), np.full(lanes, (1 << RANGE_BITS) - 1, np.int64)
+    digits, count = np.zeros((lanes, 4 * BLOCK + 4), np.int32), np.zeros(lanes, np.int64)
 
     def shift() -> None:
-        small = np.flatnonzero(size < 1 << 16)
-        digits[small, count[small]] = low[small] >> 16  # bit 16 is a carry, settled at the end
-        count[small] += 1
-        low[small] = (low[small] & 0xFFFF) << 16
-        size[small] <<= 16
+        small = np.flatnonzero(size < LEAST)
+        while len(small):
+            held = low[small]
+            digits[small, count[small]] = held >> TOP  # bit 16 is a carry, settled at the end
+            count[small] += 1
+            low[small] = (held & REST) << 16
+            size[small] <<= 16
+            small = small[size[small] < LEAST]
 
     for now in steps:
         model.look()
-        symbol = np.where((now == model.expected[0]), 0, np.where(now == model.expected[1], 1, CLASS[now] + 2))
+        symbol = np.where(now == model.expected[0], 0, np.where(now == model.expected[1], 1, 2))
         start, end = model.span(symbol)
         unit = size // model.bounds[-1]
         low += unit * start
         size = unit * (end - start)
         shift()
-        bits = LOW_BITS[symbol]
-        size >>= bits
-        low += size * (now & (1 << bits) - 1)
+        new = np.flatnonzero(symbol == 2)
+        unit = size[new] // len(ids)
+        low[new] += unit * below[now[new]]
+        size[new] = unit * often[now[new]]
         shift()
         model.learn(now)
-    for _ in range(2):
-        digits[model.lanes, count] = low >> 16
+    for _ in range(RANGE_BITS // 16):
+        digits[model.lanes, count] = low >> TOP
         count += 1
-        low = (low & 0xFFFF) << 16
-    for column in range(digits.shape[1] - 1, 0, -1):
+        low = (low & REST) << 16
+    for column in range(int(count.max(initial=1)) - 1, 0, -1):
         digits[:, column - 1] += digits[:, column] >> 16
     used = np.arange(digits.shape[1]) < count[:, None]
-    return (digits[used] & 0xFFFF).astype("<u2"), count.astype(np.uint16), checks
+    return zlib.compress(often.astype("<u4").tobytes()), (digits[used] & 0xFFFF).astype("<u2"), count.astype(np.uint16), checks
 
 
-def decode(digits: np.ndarray, count: np.ndarray, checks: np.ndarray, total: int) -> np.ndarray:
+def decode(frequencies: bytes, digits: np.ndarray, count: np.ndarray, checks: np.ndarray, total: int) -> np.ndarray:
     """The ``total`` ids behind the output of ``encode``; raises ValueError if a block is damaged."""
     lanes = len(count)
+    often = np.frombuffer(zlib.decompress(frequencies), "<u4").astype(np.int64)
+    below = np.cumsum(often) - often
+    by_share = np.repeat(np.arange(len(often), dtype=np.int32), often)
     at = np.cumsum(count.astype(np.int64)) - count
-    digits = np.append(digits.astype(np.int64), np.zeros(2, np.int64))
-    model, size = _Model(lanes), np.full(lanes, (1 << 32) - 1, np.int64)
-    value = digits[at] << 16 | digits[at + 1]
-    at += 2
-    out = np.zeros((BLOCK, lanes), np.uint16)
+    digits = np.append(digits.astype(np.int64), np.zeros(3, np.int64))
+    model, size = _Model(lanes), np.full(lanes, (1 << RANGE_BITS) - 1, np.int64)
+    value = digits[at] << 32 | digits[at + 1] << 16 | digits[at + 2]
+    at += 3
+    out = np.zeros((BLOCK, lanes), np.int32)
     last = len(digits) - 1
 
     def shift() -> None:
-        small = np.flatnonzero(size < 1 << 16)
-        value[small] = value[small] << 16 | digits[np.minimum(at[small], last)]
-        at[small] += 1
-        size[small] <<= 16
+        small = np.flatnonzero(size < LEAST)
+        while len(small):
+            value[small] = value[small] << 16 | digits[np.minimum(at[small], last)]
+            at[small] += 1
+            size[small] <<= 16
+            small = small[size[small] < LEAST]
 
     for step in range(BLOCK):
         model.look()
         unit = size // model.bounds[-1]
         target = np.minimum(value // unit, model.bounds[-1] - 1)
-        symbol = np.zeros(lanes, np.int64)
-        for bound in model.bounds[1:-1]:
-            symbol += bound <= target
+        symbol = (model.bounds[1] <= target).astype(np.int64) + (model.bounds[2] <= target)
         start, end = model.span(symbol)
         value -= unit * start
         size = unit * (end - start)
         shift()
-        bits = LOW_BITS[symbol]
-        size >>= bits
-        low = np.minimum(value // size, (1 << bits) - 1)
-        value -= size * low
+        now = np.where(symbol == 0, model.expected[0], model.expected[1]).astype(np.int64)
+        new = np.flatnonzero(symbol == 2)
+        unit = size[new] // total
+        found = by_share[np.clip(value[new] // unit, 0, total - 1)]
+        value[new] -= unit * below[found]
+        size[new] = unit * often[found]
         shift()
-        now = np.where(symbol == 0, model.expected[0], np.where(symbol == 1, model.expected[1], low))
+        now[new] = found
         model.learn(now)
         out[step] = now
     table = np.ascontiguousarray(out.T)

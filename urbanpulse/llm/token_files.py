@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +17,30 @@ from urbanpulse.llm import range_coder
 STRIPE_IDS = 1 << 21
 CACHED_WORDS = 700_000
 GROUPED_WORDS = 1000
-#: Cutting before a space changes no token unless more white space or the end follows.
-ODD_SPACE = re.compile(r" (?:\s|$)")
+VISIBLE, LETTER, STOP = 1, 2, 4
+KINDS = np.zeros(256, np.uint8)
+KINDS[0x21:0x7F] |= VISIBLE
+KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] |= LETTER
+KINDS[list(b".,;:!?\n")] |= STOP
 STRIPES = ("part int, stripe int, doc_ids array<long>, lengths array<int>, n_ids long, "
-           "digits binary, sizes binary, checks binary")
+           "frequencies binary, digits binary, sizes binary, checks binary")
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions where texts can be cut without changing a token.
+
+    Byte-level tokenizers split texts into words first.  Their patterns never
+    cross these places: before a space with a visible ASCII character behind it,
+    between a letter and a stop or line break, and between a single line break
+    and a letter.  Every text begins a word.
+    """
+    kinds = KINDS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = (data[:-1] == 0x20) & (kinds[1:] & VISIBLE > 0)
+    cut[1:-1] |= (kinds[1:] & STOP > 0) & (kinds[:-1] & LETTER > 0)
+    cut[2:-1] |= (kinds[2:] & LETTER > 0) & (data[1:-1] == 0x0A) & (kinds[:-2] & VISIBLE > 0)
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class WordTokenizer:
@@ -35,22 +53,43 @@ class WordTokenizer:
         special = [(t.content, i) for i, t in self.library.get_added_tokens_decoder().items()
                    if t.special and not (t.lstrip or t.rstrip or t.normalized or t.single_word)]
         self.mark, self.mark_id = special[0] if special else ("", -1)
+        vocabulary, added = self.library.get_vocab(), self.library.get_added_tokens_decoder()
+        #: Bytes behind every id: a byte-level token has one character a byte.
+        self.n_bytes = np.zeros(1 + max(vocabulary.values()), np.int64)
+        for token, i in vocabulary.items():
+            self.n_bytes[i] = len(token.encode()) if i in added else len(token)
         self.clear()
 
     def clear(self) -> None:
         """Forget all words.  The ids of word c are size[c] items of ``flat`` from begin[c]."""
         self.codes: dict[str, int] = {}
         self.flat, self.size, self.begin = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the half of the words that stood in the most calls."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:CACHED_WORDS // 2])
+        words = list(self.codes)
+        self.codes = {words[old]: new for new, old in enumerate(keep.tolist())}
+        self.flat = self.flat[fp.ragged_ranges(self.begin[keep], self.size[keep])]
+        self.size, self.uses = self.size[keep], self.uses[keep] // 2
+        self.begin = np.cumsum(self.size) - self.size
 
     def _add(self, words: list[str]) -> None:
-        """Encode new words, many in one call with a special token between them."""
+        """Encode new words, many in one call.
+
+        Words with a space and a visible character in front follow each other as
+        in a text; others get a special token before them.  The bytes behind the
+        ids tell where each word ends.
+        """
         plain = [w for w in words if self.mark and self.mark not in w]
-        groups = [self.mark.join(["", *plain[i:i + GROUPED_WORDS]]) for i in range(0, len(plain), GROUPED_WORDS)]
+        apart = [w if w[0] == " " and "!" <= w[1:2] <= "~" else self.mark + w for w in plain]
+        groups = ["".join(apart[i:i + GROUPED_WORDS]) for i in range(0, len(apart), GROUPED_WORDS)]
         ids = [np.array(self.library.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.int32) for g in groups]
         ids = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        marks = np.flatnonzero(ids == self.mark_id)
-        sizes = [np.diff(np.append(marks, len(ids))) - 1]
         ids = [ids[ids != self.mark_id]]
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in plain), np.int64, len(plain)))
+        sizes = [np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids[0]]), ends, "right"), prepend=0)]
         odd = [w for w in words if not self.mark or self.mark in w]
         for w in odd:
             ids.append(np.array(self.library.encode(w, add_special_tokens=False).ids, np.int32))
@@ -58,24 +97,30 @@ class WordTokenizer:
         self.codes.update(zip(plain + odd, range(len(self.size), len(self.size) + len(words))))
         self.flat, self.size = np.concatenate([self.flat, *ids]), np.concatenate([self.size, *sizes])
         self.begin = np.cumsum(self.size) - self.size
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
+
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        """The code of every word; new ones are encoded first."""
+        if new := set(words).difference(self.codes):
+            self._add(list(new))
+        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        self.uses[codes] += 1
+        return codes
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end with ``end`` after each text, and the number per text.
 
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end with ``end`` after each text, and the number per text."""
+        Takes the texts' UTF-8 bytes, and where each begins and the last ends.
+        """
         if len(self.codes) > CACHED_WORDS:
-            self.clear()
-        words = []
-        for t in texts:
-            if ODD_SPACE.search(t):
-                words.append([t])
-            else:
-                head, *rest = t.split(" ")
-                words.append([head, *map(" ".__add__, rest)])
-        self._add(list(set().union(*words).difference(self.codes)))
-        counts = np.array([len(w) for w in words], np.int64)
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
+            self._forget_rare()
+        starts = word_starts(data, offsets) if len(data) else np.zeros(0, np.int64)
+        bounds = np.append(starts, len(data)).astype(np.int64)
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+        codes = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         size = self.size[codes]
         ids = self.flat[fp.ragged_ranges(self.begin[codes], size)]
-        ends = np.cumsum(np.append(0, size))[np.cumsum(counts)]
+        ends = np.cumsum(np.append(0, size))[np.searchsorted(starts, offsets[1:])]
         return np.insert(ids, ends, end), np.diff(ends, prepend=0) + 1
 
 
@@ -106,16 +151,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
         def flush():
             ids = np.concatenate([h[1] for h in held])
-            digits, sizes, checks = range_coder.encode(ids)
+            frequencies, digits, sizes, checks = range_coder.encode(ids)
             row = {"part": part, "stripe": stripe, "doc_ids": [d for h in held for d in h[0]], "lengths": np.concatenate([h[2] for h in held]).tolist(),
-                   "n_ids": len(ids), "digits": digits.tobytes(), "sizes": sizes.tobytes(), "checks": checks.tobytes()}
+                   "n_ids": len(ids), "frequencies": frequencies, "digits": digits.tobytes(), "sizes": sizes.tobytes(), "checks": checks.tobytes()}
             yield pa.RecordBatch.from_pylist([row], pa.schema([
                 ("part", pa.int32()), ("stripe", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())),
-                ("n_ids", pa.int64()), ("digits", pa.binary()), ("sizes", pa.binary()), ("checks", pa.binary())]))
+                ("n_ids", pa.int64()), ("frequencies", pa.binary()), ("digits", pa.binary()), ("sizes", pa.binary()), ("checks", pa.binary())]))
 
         for batch in batches:
-            for lo, hi, _, _ in fp.slices(batch.column("text")):
-                ids, lengths = tokenizer.encode(batch.column("text").slice(lo, hi - lo).fill_null("").to_pylist(), end_id)
+            for lo, hi, data, offsets in fp.slices(batch.column("text")):
+                ids, lengths = tokenizer.encode(data, offsets, end_id)
                 held.append((batch.column("doc_id").slice(lo, hi - lo).to_pylist(), ids.astype(np.int32), lengths))
                 count += len(ids)
                 if count >= STRIPE_IDS:
@@ -144,7 +189,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i] for n in batch.schema.names}
-                ids = range_coder.decode(np.frombuffer(row["digits"].as_py(), "<u2"), np.frombuffer(row["sizes"].as_py(), np.uint16),
+                ids = range_coder.decode(row["frequencies"].as_py(), np.frombuffer(row["digits"].as_py(), "<u2"), np.frombuffer(row["sizes"].as_py(), np.uint16),
                                          np.frombuffer(row["checks"].as_py(), np.uint32), row["n_ids"].as_py())
                 lengths = row["lengths"].values.to_numpy().astype(np.int64)
                 ends = np.cumsum(lengths)
