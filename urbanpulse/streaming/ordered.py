@@ -158,6 +158,29 @@ def read_version(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/table/epoch={version.epoch}")
 
 
+def append_version(output: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that adds each trigger's rows to a table; read it with :func:`read_appended`.
+
+    Readers see a trigger's rows all at once or not at all, and a trigger that runs again replaces its own.
+    """
+
+    def handler(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/table/epoch={epoch}")
+        before = latest_version(batch.sparkSession, output, epoch)
+        batch.sparkSession.createDataFrame([(None, before.since if before else epoch)], VERSION) \
+            .coalesce(1).write.mode("overwrite").parquet(f"{output}/versions/epoch={epoch}")
+
+    return handler
+
+
+def read_appended(spark: SparkSession, output: str) -> DataFrame:
+    """All rows of the finished triggers of :func:`append_version`."""
+    version = latest_version(spark, output)
+    if version is None:
+        raise ValueError(f"no trigger has finished below {output}")
+    return spark.read.parquet(f"{output}/table").where(F.col("epoch").between(version.since, version.epoch)).drop("epoch")
+
+
 def pings_of(messages: DataFrame) -> DataFrame:
     """Typed pings of live messages; typed pings pass as they are."""
     return parse_ping_messages(messages) if "value" in messages.columns else messages
