@@ -19,7 +19,7 @@ from urbanpulse.llm.byte_spans import drop_repeated_bytes
 from urbanpulse.llm.conversations import render_conversations
 from urbanpulse.llm.decontamination import find_leaks
 from urbanpulse.llm.near_copies import link_near_copies
-from urbanpulse.llm.packing import best_fit, pack_documents
+from urbanpulse.llm.packing import best_fit, cost, pack_documents
 from urbanpulse.llm.passages import drop_repeated_passages
 from urbanpulse.llm.quality import base_failed, rate_documents
 from urbanpulse.llm.repeats import Units, send_intervals, send_windows
@@ -297,6 +297,14 @@ def test_packing(spark):
         assert capacity == (16 if at <= 16 else 32)
 
 
+def test_bin_sizes_follow_what_fills_them():
+    rnd = random.Random(1)
+    lengths, sizes = [rnd.randint(1200, 1360) for _ in range(3000)], (2048, 4096, 8192, 16384)
+    _, _, final = best_fit(lengths, sizes)
+    assert sum(lengths) > 0.9 * sum(final)
+    assert all(sum(map(cost, final)) <= sum(map(cost, best_fit(lengths, (s,))[2])) for s in sizes)
+
+
 def test_conversations(spark):
     long = [(0, "user", "hi"), (1, "assistant", "yes?"), (2, "user", None)]
     logs = {1: long[:1], 2: long[:2], 3: long, 4: long, 5: [(0, "user", "other")], None: [(0, None, "no id")]}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +24,30 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> tuple[list[in
     """Bin and position of every length, and the capacity of every bin.
 
     Takes the longest first and puts each into the bin that it fills best.  If
-    none has room, opens the size with the least cost per token that the
-    remaining lengths can put into it.  At the end every bin shrinks to the
-    least permitted capacity that holds its contents.
+    none has room, tries every size: how far would the remaining lengths fill
+    it, longest first?  The size with the least cost per token then is opened.
+    At the end every bin shrinks to the least permitted capacity that holds its
+    contents.
     """
     sizes = sorted(capacities)
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    left = sum(lengths)
+    falling = [-lengths[i] for i in order]
+    upto = [0, *accumulate(lengths[i] for i in order)]
+
+    def contents(at: int, size: int) -> int:
+        """Tokens in a new bin that takes the length at ``at`` and then, again and again, the longest that fits."""
+        room = size + falling[at]
+        at += 1
+        while room and (at := bisect_left(falling, -room, at)) < len(falling):
+            end = bisect_right(upto, upto[at] + room, at) - 1
+            room -= upto[end] - upto[at]
+            at = end
+        return size - room
+
     bins, positions, filled = [0] * len(lengths), [0] * len(lengths), []
     rooms: dict[int, list[int]] = {}
     free = 0  # bit r: some bin has room for exactly r
-    for i in order:
+    for at, i in enumerate(order):
         n = lengths[i]
         if fitting := free >> n:
             room = n + (fitting & -fitting).bit_length() - 1
@@ -40,12 +55,11 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> tuple[list[in
             if not rooms[room]:
                 free ^= 1 << room
         else:
-            room = min((s for s in sizes if s >= n), key=lambda s: (cost(s) / min(s, left), s))
+            room = min((s for s in sizes if s >= n), key=lambda s: (cost(s) / max(contents(at, s), 1), s))
             b = len(filled)
             filled.append(0)
         bins[i], positions[i] = b, filled[b]
         filled[b] += n
-        left -= n
         if room > n:
             rooms.setdefault(room - n, []).append(b)
             free |= 1 << (room - n)
