@@ -45,11 +45,21 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return ends.join(inner, ["turn", "p1", "p2"], "left_anti").select("conv_id")
 
 
+def escape_marks(text: Column) -> Column:
+    """Put a backslash into every ``<|`` and ``|>``, so that no text can forge a mark.
+
+    Marks that already hold backslashes get one more; taking one out restores the text.
+    """
+    for opening, closing in (("<", r"\|"), (r"\|", ">")):
+        text = F.regexp_replace(text, rf"{opening}(\\*)(?={closing})", rf"{opening}\\$1")
+    return text
+
+
 def render_conversations(turns: DataFrame) -> DataFrame:
     """The maximal conversations in chat format: conv_id, part, n_turns and text.
 
     A turn is written as ``<|role|>``, its text and ``<|end|>``, each on lines of
-    their own.  A row holds at most the turns of one ``part``, numbers 0 to
+    their own; :func:`escape_marks` keeps marks inside them apart.  A row holds at most the turns of one ``part``, numbers 0 to
     ``PART_TURNS`` - 1 and so on, so no row grows without bound.  Repeated rows
     count once; turns that share a number stand in order of role and text; null
     role or text is written as empty; rows without conv_id are one conversation.
@@ -59,6 +69,6 @@ def render_conversations(turns: DataFrame) -> DataFrame:
                         F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text")).distinct() \
         .join(kept, F.col("conv_id").eqNullSafe(F.col("_k")), "left_semi")
     part = F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS).alias("part")
-    write = lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("\n<|end|>\n"))
+    write = lambda t: F.concat(F.lit("<|"), escape_marks(F.coalesce(t["role"], F.lit(""))), F.lit("|>\n"), escape_marks(F.coalesce(t["text"], F.lit(""))), F.lit("\n<|end|>\n"))
     return rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("t")) \
         .select("conv_id", "part", F.size("t").cast("long").alias("n_turns"), F.array_join(F.transform("t", write), "").alias("text"))
