@@ -196,7 +196,8 @@ def test_words_are_cut_where_no_token_crosses(monkeypatch):
     from urbanpulse.llm import token_files
     monkeypatch.setattr(token_files, "CACHED_WORDS", 300)
     words, rnd = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(5)
-    pieces = [" ", " ", "  ", "\n", "\n\n", "\t", ".", ",", "!?", "'s", "'", "a", "The", "word", "é", "\u00a0", "\u2003", "你好", "12", "_", "<|endoftext|>", "\r\n"]
+    pieces = [" ", " ", "  ", "\n", "\n\n", "\t", ".", ",", "!?", "'s", "'", "a", "The", "word", "é", "\u00a0", "\u2003", "你好", "12", "_", "<|endoftext|>", "\r\n",
+              "ö", "Über", "×", "÷", "***", "%", "#", "'", "ž", "я", "\u0301", "\u0085", "\u3000"]
     for _ in range(200):
         texts = ["".join(rnd.choices(pieces, k=rnd.randint(0, 25))) for _ in range(20)]
         raw = [t.encode() for t in texts]
@@ -206,6 +207,28 @@ def test_words_are_cut_where_no_token_crosses(monkeypatch):
     assert " word" in words.codes
 
 
+def test_accented_words_are_encoded_once():
+    import numpy as np
+    from urbanpulse.llm.token_files import WordTokenizer
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    raw = "der große öl, der öl* große Äther ölé. der".encode()
+    words.encode(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]), 2)
+    assert set(words.codes) == {"der", " der", " große", " öl", ",", "*", " Äther", " ölé", "."}
+
+
+def test_range_coder_learns_what_follows():
+    import numpy as np
+    rnd = np.random.default_rng(4)
+    # Made-up ids: after each stands one of its two favourites, or any other in one of ten cases.
+    ids, favourites = [0], rnd.integers(0, 30_000, (30_000, 2))
+    for other, side, any_id in zip(rnd.random(60_000) < 0.1, rnd.integers(0, 2, 60_000), rnd.integers(0, 300, 60_000)):
+        ids.append(int(any_id if other else favourites[ids[-1] % 300, side]))
+    packed, digits, sizes, checks = range_coder.encode(np.array(ids))
+    assert (range_coder.decode(packed, digits, sizes, checks, len(ids)) == ids).all()
+    share = np.bincount(ids)[ids] / len(ids)
+    assert digits.nbytes * 8 < 0.8 * -np.log2(share).sum()  # what single frequencies would take
+
+
 def test_token_counts(spark, frame, docs):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,24 @@ from urbanpulse.llm import range_coder
 
 STRIPE_IDS = 1 << 21
 CACHED_WORDS = 700_000
-GROUPED_WORDS = 1000
-VISIBLE, LETTER, STOP = 1, 2, 4
+GROUPED_WORDS = 5000
+SLICE_BYTES = 1 << 22
+FULL, LETTER, STOP, LEAD, TAIL = 1, 2, 4, 8, 16
 KINDS = np.zeros(256, np.uint8)
-KINDS[0x21:0x7F] |= VISIBLE
+#: First bytes of characters that are no white space.
+KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE0), *range(0xE4, 0xEA)]] |= FULL
 KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] |= LETTER
-KINDS[list(b".,;:!?\n")] |= STOP
+KINDS[list(b".,;:!?\n*#$%&")] |= STOP
+#: Bytes of accented Latin letters: none is 0xC3 with 0x97 or 0xB7, the signs for times and divided by.
+KINDS[0xC3:0xCA] |= LEAD
+KINDS[[i for i in range(0x80, 0xC0) if i not in (0x97, 0xB7)]] |= TAIL
+#: Words that byte-level tokenizers keep whole: letters or marks with at most a space before them.
+WHOLE = re.compile(r" ?(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[!-/:-@\[-`{-~]+)")
+#: Byte-level vocabularies write visible bytes as their Latin-1 characters and the others from U+0100 on.
+CHARACTERS = np.arange(256, dtype="<u4")
+_unseen = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+CHARACTERS[_unseen] = np.arange(0x100, 0x100 + len(_unseen))
+CHARACTERS[0x0A] = 0x0A
 STRIPES = ("part int, stripe int, doc_ids array<long>, lengths array<int>, n_ids long, "
            "frequencies binary, digits binary, sizes binary, checks binary")
 
@@ -30,15 +44,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte positions where texts can be cut without changing a token.
 
     Byte-level tokenizers split texts into words first.  Their patterns never
-    cross these places: before a space with a visible ASCII character behind it,
-    between a letter and a stop or line break, and between a single line break
-    and a letter.  Every text begins a word.
+    cross these places: before a space with a visible character behind it, between a
+    Latin letter and a stop, sign or line break, and between a single line break and a
+    letter.  Every text begins a word.
     """
     kinds = KINDS[data]
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == 0x20) & (kinds[1:] & VISIBLE > 0)
-    cut[1:-1] |= (kinds[1:] & STOP > 0) & (kinds[:-1] & LETTER > 0)
-    cut[2:-1] |= (kinds[2:] & LETTER > 0) & (data[1:-1] == 0x0A) & (kinds[:-2] & VISIBLE > 0)
+    cut[:-2] = (data[:-1] == 0x20) & (kinds[1:] & FULL > 0)
+    letter = kinds[:-1] & LETTER > 0
+    letter[1:] |= (kinds[:-2] & LEAD > 0) & (kinds[1:-1] & TAIL > 0)
+    cut[1:-1] |= (kinds[1:] & STOP > 0) & letter
+    cut[2:-1] |= (kinds[2:] & LETTER > 0) & (data[1:-1] == 0x0A) & (kinds[:-2] & FULL > 0)
     cut[offsets] = True
     return np.flatnonzero(cut[:-1])
 
@@ -47,7 +63,7 @@ class WordTokenizer:
     """Encodes texts word by word with a byte-level BPE tokenizer, each new word once."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.library = Tokenizer.from_file(path)
         special = [(t.content, i) for i, t in self.library.get_added_tokens_decoder().items()
@@ -58,6 +74,13 @@ class WordTokenizer:
         self.n_bytes = np.zeros(1 + max(vocabulary.values()), np.int64)
         for token, i in vocabulary.items():
             self.n_bytes[i] = len(token.encode()) if i in added else len(token)
+        #: The same merges without the search for words, for words that are known to stay whole.
+        self.merges = None
+        cut = self.library.pre_tokenizer
+        if isinstance(self.library.model, models.BPE) and isinstance(cut, pre_tokenizers.ByteLevel) and cut.use_regex and not cut.add_prefix_space \
+                and self.library.normalizer is None and not any(WHOLE.fullmatch(t.content) for t in added.values()):
+            self.merges = Tokenizer(self.library.model)
+            self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
         self.clear()
 
     def clear(self) -> None:
@@ -78,32 +101,42 @@ class WordTokenizer:
     def _add(self, words: list[str]) -> None:
         """Encode new words, many in one call.
 
-        Words with a space and a visible character in front follow each other as
-        in a text; others get a special token before them.  The bytes behind the
-        ids tell where each word ends.
+        Words that stay whole only need the library's merges, and stand one a line.
+        Of the others, those with a space and a visible character in front follow
+        each other as in a text, and the rest get a special token before them.  The
+        bytes behind the ids tell where each word ends.
         """
-        plain = [w for w in words if self.mark and self.mark not in w]
+        whole, plain, odd = [], [], []
+        for w in words:
+            (whole if self.merges and WHOLE.fullmatch(w) else plain if self.mark and self.mark not in w else odd).append(w)
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for i in range(0, len(whole), GROUPED_WORDS):
+            lines = np.frombuffer(("\n".join(whole[i:i + GROUPED_WORDS]) + "\n").encode(), np.uint8)
+            lengths.append(np.diff(np.flatnonzero(lines == 0x0A), prepend=-1) - 1)
+            characters = CHARACTERS[lines].tobytes().decode("utf-32-le")
+            ids.append(np.array(self.merges.encode_batch_fast([characters], add_special_tokens=False)[0].ids, np.int32))
         apart = [w if w[0] == " " and "!" <= w[1:2] <= "~" else self.mark + w for w in plain]
-        groups = ["".join(apart[i:i + GROUPED_WORDS]) for i in range(0, len(apart), GROUPED_WORDS)]
-        ids = [np.array(self.library.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.int32) for g in groups]
-        ids = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        ids = [ids[ids != self.mark_id]]
-        ends = np.cumsum(np.fromiter((len(w.encode()) for w in plain), np.int64, len(plain)))
-        sizes = [np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids[0]]), ends, "right"), prepend=0)]
-        odd = [w for w in words if not self.mark or self.mark in w]
+        for i in range(0, len(apart), GROUPED_WORDS):
+            found = np.array(self.library.encode_batch_fast(["".join(apart[i:i + GROUPED_WORDS])], add_special_tokens=False)[0].ids, np.int32)
+            ids.append(found[found != self.mark_id])
+        lengths.append(np.array([len(w.encode()) for w in plain], np.int64))
+        ids = [np.concatenate(ids)]
+        sizes = [np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids[0]]), np.cumsum(np.concatenate(lengths)), "right"), prepend=0)]
         for w in odd:
             ids.append(np.array(self.library.encode(w, add_special_tokens=False).ids, np.int32))
             sizes.append(np.array([len(ids[-1])]))
-        self.codes.update(zip(plain + odd, range(len(self.size), len(self.size) + len(words))))
+        self.codes.update(zip(whole + plain + odd, range(len(self.size), len(self.size) + len(words))))
         self.flat, self.size = np.concatenate([self.flat, *ids]), np.concatenate([self.size, *sizes])
         self.begin = np.cumsum(self.size) - self.size
         self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def _look_up(self, words: list[str]) -> np.ndarray:
-        """The code of every word; new ones are encoded first."""
-        if new := set(words).difference(self.codes):
-            self._add(list(new))
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        """The code of every one of different words; new ones are encoded first."""
+        codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(codes < 0)):
+            unknown = [words[i] for i in new.tolist()]
+            self._add(unknown)
+            codes[new] = [self.codes[w] for w in unknown]
         self.uses[codes] += 1
         return codes
 
@@ -159,7 +192,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                 ("n_ids", pa.int64()), ("frequencies", pa.binary()), ("digits", pa.binary()), ("sizes", pa.binary()), ("checks", pa.binary())]))
 
         for batch in batches:
-            for lo, hi, data, offsets in fp.slices(batch.column("text")):
+            for lo, hi, data, offsets in fp.slices(batch.column("text"), SLICE_BYTES):
                 ids, lengths = tokenizer.encode(data, offsets, end_id)
                 held.append((batch.column("doc_id").slice(lo, hi - lo).to_pylist(), ids.astype(np.int32), lengths))
                 count += len(ids)
