@@ -125,6 +125,25 @@ def test_common_phrase_in_varied_text(spark):
     assert sum(map(len, want.values())) < sum(map(len, texts))
 
 
+def test_repeats_are_sought_in_little_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    # Made-up text of 6 MB.
+    letters = np.random.default_rng(3).integers(97, 123, 6 << 20, dtype=np.uint8).tobytes().decode()
+    texts = [letters[i:i + 3000] for i in range(0, len(letters), 3000)]
+    n = len(texts)
+    batch = pa.record_batch({"doc_id": pa.array(range(n), pa.int64()), "key": pa.array(range(n), pa.int64()), "text": texts})
+    tracemalloc.start()
+    sizes = [sum(map(len, (piece["anchors"], piece["contents"], piece["starts"]))) for out in
+             send_intervals(Units("bytes", 100, 37, within=True), 2)(iter([batch])) for piece in out.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) > 3 << 20 and max(sizes) < 1 << 18
+    assert peak < 100 << 20
+
+
 def test_near_copies(frame, docs):
     sets = {}
     for i, t in docs:

@@ -31,7 +31,7 @@ LOWER[0x41:0x5B] += 32
 def _power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for the next slice."""
     if base not in _powers or len(_powers[base]) < n:
-        values = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        values = np.full(1 << n.bit_length(), base, np.uint64)
         values[0] = 1
         _powers[base] = np.cumprod(values)
     return _powers[base][:n]
@@ -73,7 +73,8 @@ def slices(text: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int,
     """
     if isinstance(text, pa.ChunkedArray):
         text = text.combine_chunks()
-    text = pc.fill_null(text.cast(pa.large_string()), "")
+    text = text.cast(pa.large_string())
+    text = pc.fill_null(text, "") if text.null_count else text
     if not len(text):
         return
     _, offsets, data = text.buffers()
