@@ -15,7 +15,7 @@ from urbanpulse.llm.near_copies import link_near_copies
 from urbanpulse.llm.packing import pack_documents
 from urbanpulse.llm.quality import base_failed, rate_documents
 from urbanpulse.llm.secret_scan import scan_secrets
-from urbanpulse.runtime import run_folder, table
+from urbanpulse.runtime import run_folder, store, table
 
 
 def _only(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
@@ -80,6 +80,5 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """All stages over the documents table; returns the packed sequences."""
     docs, folder = table(spark, tables, "documents"), run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = store(stage(spark, docs, tables), f"{folder}/{number}")
     return docs

@@ -10,16 +10,20 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from urbanpulse.llm import fingerprints as fp
 from urbanpulse.llm import range_coder
 from urbanpulse.llm.byte_spans import drop_repeated_bytes
 from urbanpulse.llm.conversations import render_conversations
 from urbanpulse.llm.decontamination import find_leaks
-from urbanpulse.llm.near_copies import link_near_copies
+from urbanpulse.llm.near_copies import add_counts, count_shared, link_near_copies, send_shingles, set_names, shingle_sets
 from urbanpulse.llm.packing import best_fit, cost, pack_documents
 from urbanpulse.llm.passages import drop_repeated_passages
 from urbanpulse.llm.quality import base_failed, rate_documents
@@ -27,7 +31,7 @@ from urbanpulse.llm.repeats import Units, send_intervals, send_windows
 from urbanpulse.llm.secret_scan import find_secrets, redact, scan_secrets
 from urbanpulse.llm.token_counts import count_tokens
 from urbanpulse.llm.token_files import read_token_files, write_token_files
-from urbanpulse.runtime import run_folder
+from urbanpulse.runtime import run_folder, store
 
 SCHEMA = "doc_id long, text string"
 
@@ -159,6 +163,41 @@ def test_near_copies(frame, docs):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 1000])
+def test_shared_shingles_are_counted_from_four_bytes_each(docs, buckets):
+    texts = pa.array([t for _, t in docs], pa.string())
+    sent = [pa.Table.from_batches(send_shingles(5, buckets)([pa.record_batch({"text": part})])) for part in (texts[:30], texts[30:])]
+    sent = pa.concat_tables(sent)
+    _, _, data, offsets = next(fp.slices(texts))
+    values, first = shingle_sets(data, offsets, 5)
+    sets = {int(n): set(values[a:b].tolist()) for n, a, b in zip(set_names(values, first), first[:-1], first[1:]) if b > a}
+    halves = [set().union(*(set(values[first[i]:first[i + 1]].tolist()) for i in part)) for part in (range(30), range(30, len(docs)))]
+    assert sum(len(x) for x in sent["shingles"].to_pylist()) == 4 * sum(map(len, halves))
+
+    counts = [count_shared(buckets)(sent.filter(pc.equal(sent["bucket"], b))) for b in set(sent["bucket"].to_pylist())]
+    got = add_counts(pa.concat_tables(counts))
+    got = {n % 2**64: c for n, c in zip(got["name"].to_pylist(), got["shared"].to_pylist())}
+    for name, own in sets.items():
+        others = set().union(*(s for n, s in sets.items() if n != name))
+        assert got.get(name, 0) >= len(own & others)
+        assert (got.get(name, 0) > 0) == bool(own & others)
+
+
+def test_storing_leaves_no_shuffled_data(spark):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    shuffled = lambda: {f for d in folders for _, _, files in os.walk(d) for f in files if f.startswith("shuffle_")}
+    before, setting = shuffled(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    kept = spark.conf.get(setting)
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert len(store(rows, run_folder(spark, "test-store")).collect()) == 7
+    assert spark.conf.get(setting) == kept
+    limit = time.time() + 20
+    while shuffled() - before and time.time() < limit:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 7
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(None, "one two three four five six"), (1, "one two three four five six"), (1, "one two three four five six"), (None, None)]
     odd, none = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([], SCHEMA)

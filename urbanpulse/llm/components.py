@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanpulse.runtime import run_folder
+from urbanpulse.runtime import run_folder, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chains.  Edges are written to the shared folder between rounds, so a lost
     executor costs one round.
     """
-    spark, folder = edges.sparkSession, run_folder(edges.sparkSession, "components")
+    folder = run_folder(edges.sparkSession, "components")
     now, state, round_ = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), None, 0
     while True:
-        now.write.parquet(f"{folder}/{round_}")
-        now = spark.read.parquet(f"{folder}/{round_}")
+        now = store(now, f"{folder}/{round_}")
         new = tuple(now.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
         if new == state or not new[0]:
             break

@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from urbanpulse.llm import fingerprints as fp
 from urbanpulse.llm.components import connected_components
 from urbanpulse.llm.repeats import keyed
-from urbanpulse.runtime import run_folder
+from urbanpulse.runtime import run_folder, store
 
 SHINGLE_WORDS = 5
 BUCKET_BYTES = 24 << 20
 FLUSH_SHINGLES = 1 << 21
-TOKEN_BYTES = 6
+TOKEN_BYTES = 4  # of a shingle's place within its bucket, which has about 3 million
 ORDERS = 3
 BROADCAST_KEYS = 1 << 20  # 16 MB of key pairs
 
@@ -95,11 +95,12 @@ def send_shingles(width: int, buckets: int):
             values, names = values[head], np.where(size > 1, np.uint64(0), names[head])
             where = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             cuts = np.searchsorted(where, np.arange(buckets + 1))
+            inside = values * np.uint64(buckets)
             rows = [{"bucket": int(sets[0] % np.uint64(buckets)), "shingles": b"", "rows": counts.astype(np.uint32).tobytes(), "names": sets.tobytes()}] if len(sets) else []
             for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if hi > lo:
                     used, local = np.unique(names[lo:hi], return_inverse=True)
-                    planes = values[lo:hi].view(np.uint8).reshape(-1, 8)[:, 8 - TOKEN_BYTES:].T
+                    planes = inside[lo:hi].view(np.uint8).reshape(-1, 8)[:, 8 - TOKEN_BYTES:].T
                     rows.append({"bucket": b, "shingles": planes.tobytes(), "names": used.tobytes(),
                                  "rows": local.astype(np.uint16 if len(used) < 1 << 16 else np.uint32).tobytes()})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("rows", pa.binary()), ("names", pa.binary())]))
@@ -147,8 +148,8 @@ def add_counts(table: pa.Table) -> pa.Table:
 
 def _count_shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     sets, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    value = np.zeros(pc.sum(pc.binary_length(table["shingles"])).as_py() // TOKEN_BYTES, np.uint64)
-    owner, planes, at = np.empty_like(value), value.view(np.uint8).reshape(-1, 8), 0
+    value = np.empty(pc.sum(pc.binary_length(table["shingles"])).as_py() // TOKEN_BYTES, np.uint32)
+    owner, planes, at = np.empty(len(value), np.uint64), value.view(np.uint8).reshape(-1, TOKEN_BYTES), 0
     for shingles, rows, names in zip(*(table[c] for c in ("shingles", "rows", "names"))):
         shingles, rows, names = shingles.as_buffer(), rows.as_buffer(), np.frombuffer(names.as_buffer(), np.uint64)
         if not shingles.size:
@@ -156,7 +157,7 @@ def _count_shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             counts.append(np.frombuffer(rows, np.uint32).astype(np.int64))
             continue
         n = shingles.size // TOKEN_BYTES
-        planes[at:at + n, 8 - TOKEN_BYTES:] = np.frombuffer(shingles, np.uint8).reshape(TOKEN_BYTES, n).T
+        planes[at:at + n] = np.frombuffer(shingles, np.uint8).reshape(TOKEN_BYTES, n).T
         owner[at:at + n] = names[np.frombuffer(rows, np.uint16 if rows.size == 2 * n else np.uint32)]
         at += n
     if at:
@@ -212,17 +213,15 @@ def _linked(pairs: DataFrame, fronts: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame) -> DataFrame:
     """Enough links between sets to connect whatever is connected."""
-    spark, folder = sets.sparkSession, run_folder(sets.sparkSession, "links")
-    _fronts(sets).write.parquet(f"{folder}/fronts")
-    fronts = spark.read.parquet(f"{folder}/fronts")
+    folder = run_folder(sets.sparkSession, "links")
+    fronts = store(_fronts(sets), f"{folder}/fronts")
     # If s is the first shingle in common, all common ones stand from there on, which
     # bounds the partner's size: n + partner <= 7/3 of what is left of the set.
     rows = fronts.select("name", "n", "own", F.posexplode("f0").alias("i", "s")) \
         .withColumn("most", F.floor((F.col("n") - F.col("own") - F.col("i")) * 7 / 3) - F.col("n")).where("4 * most >= 3 * n")
     typical = rows.groupBy("s").agg(F.min(F.struct("own", "n", "name")).alias("t"))
     first = rows.join(typical, "s").where("name <> t.name and t.n <= most").select(F.least("name", "t.name").alias("a"), F.greatest("name", "t.name").alias("b")).distinct()
-    _linked(first, fronts, sets).write.parquet(f"{folder}/first")
-    links = spark.read.parquet(f"{folder}/first")
+    links = store(_linked(first, fronts, sets), f"{folder}/first")
     labels = connected_components(links)
     rows = rows.join(labels.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     for _ in range(2):  # leave out rows that no other row of the shingle can match in size, then look again
@@ -231,8 +230,7 @@ def _links(sets: DataFrame) -> DataFrame:
     left, right = (rows.select("s", *[F.col(c).alias(f"{c}_{x}") for c in ("name", "n", "most", "component")]) for x in "ab")
     rest = left.join(right, "s").where("name_a < name_b and component_a <> component_b and n_b <= most_a and n_a <= most_b") \
         .select(F.col("name_a").alias("a"), F.col("name_b").alias("b")).distinct()
-    _linked(rest, fronts, sets).write.parquet(f"{folder}/rest")
-    return links.unionByName(spark.read.parquet(f"{folder}/rest"))
+    return links.unionByName(store(_linked(rest, fronts, sets), f"{folder}/rest"))
 
 
 def link_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -243,22 +241,20 @@ def link_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     null text, has none and links to nothing.  Rows equal in doc_id and text
     have equal keys.  A group in which no row has a doc_id has no component_id.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-copies")
+    folder = run_folder(docs.sparkSession, "near-copies")
     rows = keyed(docs)
-    rows.mapInArrow(describe_sets(width), "doc_id long, key long, n_shingles long, name long").write.parquet(f"{folder}/described")
-    described = spark.read.parquet(f"{folder}/described")
+    described = store(rows.mapInArrow(describe_sets(width), "doc_id long, key long, n_shingles long, name long"), f"{folder}/described")
     buckets = 1 + (described.agg(F.sum("n_shingles")).first()[0] or 0) * 8 // BUCKET_BYTES
     shared = rows.mapInArrow(send_shingles(width, buckets), "bucket int, shingles binary, rows binary, names binary") \
         .groupBy("bucket").applyInArrow(count_shared(buckets), "target int, names binary, counts binary") \
         .groupBy("target").applyInArrow(add_counts, "name long, shared long")
     chosen = described.where("n_shingles > 0").groupBy("name").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
-    chosen.join(shared, "name").where("4 * shared >= 3 * n").select("name", "key").write.parquet(f"{folder}/chosen")
-    few = spark.read.parquet(f"{folder}/chosen")
+    few = store(chosen.join(shared, "name").where("4 * shared >= 3 * n").select("name", "key"), f"{folder}/chosen")
     if few.count() <= BROADCAST_KEYS:  # else the texts are shuffled to their keys
         few = F.broadcast(few)
-    rows.join(few, "key").dropDuplicates(["key"]).select("name", "text") \
-        .mapInArrow(list_shingles(width), "name long, shingles array<long>").write.parquet(f"{folder}/sets")
-    labels = connected_components(_links(spark.read.parquet(f"{folder}/sets")))
+    sets = store(rows.join(few, "key").dropDuplicates(["key"]).select("name", "text")
+                 .mapInArrow(list_shingles(width), "name long, shingles array<long>"), f"{folder}/sets")
+    labels = connected_components(_links(sets))
     grouped = described.join(labels.withColumnRenamed("node", "name"), "name", "left") \
         .select("doc_id", "key", "n_shingles", F.coalesce("component", "name", "key").alias("group"), F.col("name").isNull().alias("empty"))
     least = grouped.groupBy("group", "empty").agg(F.min("doc_id").alias("component_id"))

@@ -39,6 +39,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/urbanpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` as Parquet and read it from there.
+
+    What Spark shuffled for it is deleted at once.  By default those files stay until the
+    driver happens to collect garbage, so a job of many steps would hold those of all.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    return spark.read.parquet(folder)
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
                  how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating nulls as equal, keeping one copy of the keys.
