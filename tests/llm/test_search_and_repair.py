@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from urbanpulse.llm import collocations
 from urbanpulse.llm.collocations import rank_collocations
 from urbanpulse.llm.conversation_repair import cheapest_repairs, repair_conversations
 from urbanpulse.llm.metric_search import top_products
@@ -133,3 +134,22 @@ def test_collocations(spark, kept, frontier):
     docs += [("en", "New York City"), ("en", None), ("de", ""), ("en", " new york city," * 12), ("sv", "en ensam mening")]
     found = rank_collocations(spark.createDataFrame([(*d, 1) for d in docs], "lang string, text string, n int").repartition(3), 5, kept, frontier)
     assert {tuple(r) for r in found.collect()} == phrases(docs, 5, kept)
+
+
+def test_only_pairs_that_could_take_a_place_are_grown(spark, monkeypatch):
+    # Made-up text: one strong pair, and common words of which no pair comes near it.
+    rnd, grown = random.Random(3), []
+    docs = [("en", " ".join(rnd.choices("abcdefgh", k=30)) + ". new york. new york") for _ in range(60)]
+    triples = collocations._triples
+    monkeypatch.setattr(collocations, "_triples", lambda docs, chosen, least: grown.extend((r.x, r.y) for r in chosen.collect()) or triples(docs, chosen, least))
+    found = rank_collocations(spark.createDataFrame(docs, "lang string, text string"), 5, 1)
+    assert {tuple(r) for r in found.collect()} == phrases(docs, 5, 1)
+    assert grown == [("new", "york")]
+
+
+def test_pairs_that_lose_their_places_let_others_in(spark):
+    # Made-up text: "b c" and "c d" go to longer phrases, so weaker pairs move up and are grown later.
+    docs = [("en", "a b c d. " * 20 + "p q. " * 15 + "p r. " * 9 + "q s t. " * 7 + "b x. " * 6)]
+    for kept in range(1, 9):
+        found = rank_collocations(spark.createDataFrame(docs, "lang string, text string"), 5, kept)
+        assert {tuple(r) for r in found.collect()} == phrases(docs, 5, kept)

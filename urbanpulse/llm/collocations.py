@@ -5,6 +5,7 @@ each stands at all.  Words and pairs are counted in one pass over the texts.  A
 pair x y bounds everything that starts with it: no phrase x y z, and not x y itself,
 scores more than f(x y) / f(x).  So pairs are grown into triples in the order of
 that bound, many at a time, until no pair left could still reach a language's last place.
+The scores of the pairs alone tell about where that is, so few pairs are grown at all.
 """
 
 from __future__ import annotations
@@ -84,8 +85,19 @@ def rank_collocations(docs: DataFrame, least: int = LEAST, kept: int = KEPT, fro
                    .select("lang", "x", "y", "a", "fx", "fy", _score(F.col("a"), F.col("fx"), F.col("fy")).alias("score"),
                            F.floor(F.lit(1000000) * F.col("a") / F.col("fx")).alias("bound")), "frequent")
 
+    def last_places(phrases: DataFrame) -> DataFrame:
+        return phrases.where(F.col("rank") == kept).select("lang", F.col("score").alias("lowest"))
+
+    def reaching(left: DataFrame, last: DataFrame) -> DataFrame:
+        """The pairs that could still reach the last place of their language or tie with it."""
+        return left.join(last, "lang", "left").where("lowest is null or bound >= lowest").drop("lowest")
+
     ranked = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    waiting, grown, triples, round_ = pairs, None, None, 0
+    # Triples take places too, and pairs lose theirs to them: this first last place is only near the true one.
+    # It is stored so that its row per language goes to the pairs, not all pairs of a language to one task.
+    by_score = Window.partitionBy("lang").orderBy(F.col("score").desc())
+    waiting = reaching(pairs, stored(last_places(pairs.select("lang", "score", F.row_number().over(by_score).alias("rank"))), "places"))
+    grown, triples, round_ = None, None, 0
     while True:
         chosen = stored(_next_pairs(waiting, frontier), f"grown-{round_}")
         new = stored(_triples(docs, chosen, least), f"triples-{round_}")
@@ -105,10 +117,7 @@ def rank_collocations(docs: DataFrame, least: int = LEAST, kept: int = KEPT, fro
             .select("lang", F.concat_ws(" ", "x", "y", "z").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
         best = stored(alone.unionByName(longer).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= kept), f"best-{round_}")
 
-        # What is left matters only where it could still reach the last place or tie with it.
-        places = best.where(F.col("rank") == kept).select("lang", F.col("score").alias("lowest"))
-        waiting = pairs.join(grown.select("lang", "x", "y"), ["lang", "x", "y"], "left_anti").join(places, "lang", "left") \
-            .where("lowest is null or bound >= lowest").drop("lowest")
+        waiting = reaching(pairs.join(grown.select("lang", "x", "y"), ["lang", "x", "y"], "left_anti"), last_places(best))
         if waiting.isEmpty():
             break
         round_ += 1
