@@ -95,3 +95,28 @@ def test_sample_deviations_hand_case(spark):
     samples = spark.createDataFrame([(1, [1.0, 2.0, 3.0, 4.0]), (2, [7.0])], "link_id long, samples array<double>")
     got = {r.link_id: (r.median, list(r.deviations)) for r in L.sample_deviations(samples).collect()}
     assert got == {1: (2.5, [1.5, 0.5, 0.5, 1.5]), 2: (7.0, [0.0])}
+
+
+def test_hops_read_the_pings_once(spark, sf0001):
+    # Without adaptive execution the plan shows which shuffled rows are read again instead of computed again.
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = L.hop_coordinates(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("FileScan parquet") == 1 and plan.count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("width", [None, 10])
+def test_pairs_with_nulls_and_repeated_rows(spark, width):
+    rows = [(None, 1, 5, None), (None, 1, 5, None), (None, 30, 2, 1.0), ("a", None, 1, 1.0), ("a", 4, None, 2.0), ("a", 4, 3, None),
+            ("a", 25, 3, 0.5), ("a", 25, 3, 0.5), ("a", 25, 3, 0.5), ("a", 90, 1, None), ("lone", 3, 3, None), ("twin", 8, 8, None), ("twin", 8, 8, None)]
+    order = ["tick", "node_id", "lat"]
+    df = spark.createDataFrame(rows, "uuid string, tick long, node_id long, lat double")
+    got = [(r.uuid, tuple(r.prev), tuple(r.next)) for r in consecutive_pairs(df, "uuid", order, order, width).collect()]
+    want = []
+    for key in {r[0] for r in rows}:
+        seq = sorted((r[1:] for r in rows if r[0] == key), key=lambda r: [(v is None, v or 0) for v in r])
+        want += [(key, a, b) for a, b in zip(seq, seq[1:])]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

Consecutive pairs: compute the rows once and shuffle each value once

Symptom: hop_coordinates, like all jobs on hops, read its pings twice and shuffled them several times over.
Evidence: The parts of the result needed different columns, so Spark computed the input anew for them, and structs built before the window's shuffle sent every value twice.
Fix: All parts carry the number of copies and so share one shuffle; structs are built after it, and buckets are added after the first one.
Effect: at 1 GB of input CPU 381 -> 304 s, shuffle 1.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1180 -> 898 s, shuffle 10.91 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.58 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 320 -> 287 s, shuffle 1.77 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -39,9 +39,10 @@ def _counted(df: DataFrame, key: str, order: list[str], carry: list[str],
              width: float | None) -> DataFrame:
     # Identical rows collapse to one row with a copy count.  The count is a
     # partial aggregate, so copies are combined in every map task before
-    # anything is shuffled, however many there are.
-    cols = [key, _BUCKET] + list(dict.fromkeys(order + carry))
-    return _bucketed(df, order, width).groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    # anything is shuffled, however many there are.  Buckets follow from the
+    # order, so they are added after the shuffle.
+    counted = df.groupBy(*dict.fromkeys([key] + order + carry)).agg(F.count(F.lit(1)).alias(_COPIES))
+    return _bucketed(counted, order, width)
 
 
 def consecutive_pairs(df: DataFrame, key: str, order: list[str], carry: list[str],
@@ -54,30 +55,32 @@ def consecutive_pairs(df: DataFrame, key: str, order: list[str], carry: list[str
     ``order`` column must be numeric when ``bucket_width`` is set.
 
     Identical rows are counted first: distinct rows are paired over the
-    window, and a row seen c times adds c - 1 pairs with itself.
+    window, and a row seen c times adds c - 1 pairs with itself.  Every part of
+    the result carries the counts, so all parts read the same shuffled rows and
+    ``df`` is computed once.
     """
-    point = F.struct(*[F.col(c) for c in carry])
     sort = [F.col(c).asc_nulls_last() for c in order]
     inside = Window.partitionBy(key, _BUCKET).orderBy(*sort)
+    # A struct inside lag() would be built before the shuffle, which then carries each value twice.
+    before = F.struct(*[F.lag(c).over(inside).alias(c) for c in carry])
     windowed = _counted(df, key, order, carry, bucket_width).select(
-        key, _BUCKET, _COPIES, point.alias("next"),
-        F.lag(point).over(inside).alias("prev"),
+        key, _BUCKET, _COPIES, F.struct(*carry).alias("next"),
+        F.when(F.lag(F.lit(1)).over(inside).isNotNull(), before).alias("prev"),
         F.lead(F.lit(1)).over(inside).isNull().alias("__is_last"))
-    within = windowed.where(F.col("prev").isNotNull()).select(key, "prev", "next")
-    repeats = (windowed.where(F.col(_COPIES) > 1)
-               .select(key, F.col("next").alias("prev"), F.col("next"),
-                       F.explode(F.sequence(F.lit(2), F.col(_COPIES))).alias("__copy"))
-               .drop("__copy"))
+    within = windowed.where(F.col("prev").isNotNull()).select(key, "prev", "next", _COPIES)
     # First and last element of every (key, bucket) run; the window output
     # is already clustered by (key, bucket), so this adds no shuffle.
     ends = (windowed.where(F.col("prev").isNull() | F.col("__is_last"))
             .groupBy(key, _BUCKET)
-            .agg(F.first(F.when(F.col("prev").isNull(), F.col("next")), ignorenulls=True).alias("first"),
+            .agg(F.first(F.when(F.col("prev").isNull(), F.struct("next", _COPIES)), ignorenulls=True).alias("first"),
                  F.first(F.when(F.col("__is_last"), F.col("next")), ignorenulls=True).alias("last")))
     runs = Window.partitionBy(key).orderBy(F.col(_BUCKET).asc_nulls_last())
-    across = (ends.select(key, F.lag("last").over(runs).alias("prev"), F.col("first").alias("next"))
-              .where(F.col("prev").isNotNull()))
-    return within.unionByName(repeats).unionByName(across)
+    across = ends.select(key, F.lag("last").over(runs).alias("prev"), "first.next", f"first.{_COPIES}")
+    # The first copy of a row follows the row before it, every other one its twin.
+    copy = F.explode(F.sequence(F.lit(1), F.col(_COPIES))).alias("__copy")
+    return (within.unionByName(across).select(key, "prev", "next", copy)
+            .select(key, F.when(F.col("__copy") == 1, F.col("prev")).otherwise(F.col("next")).alias("prev"), "next")
+            .where(F.col("prev").isNotNull()))
 
 
 def sorted_lists(df: DataFrame, key: str, order: list[str], items: list[str], name: str,
