@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from urbanpulse.operators.links import consecutive_hops
+from urbanpulse.operators.links import consecutive_hops, unique_links
+from urbanpulse.streaming import jobs, pings
 from urbanpulse.streaming.ordered import late_pings, ordered_hops_handler, overwrite_version, read_hops, read_version
 
 PING = "uuid string, tick long, node_id long"
@@ -38,6 +39,23 @@ def test_late_pings_take_their_place(spark, scratch, exact):
     assert final and max(r.to_tick for r in final) < max(p[1] for p in seen if p[1]) - 30
 
 
+def test_links_are_reduced_once_for_all_triggers(spark, scratch, monkeypatch):
+    # Made-up pings and two parallel links, of which the later one counts; every message is a trigger.
+    calls = []
+    monkeypatch.setattr(jobs, "unique_links", lambda links: calls.append("start") or unique_links(links))
+    monkeypatch.setattr(pings, "unique_links", lambda links: calls.append("trigger") or unique_links(links))
+    links = spark.createDataFrame([(1, 1, 2, 50.0), (2, 1, 2, 100.0)], "link_id long, from_node long, to_node long, length double")
+    bands = spark.createDataFrame([(2, 1.0, 5.0)], "link_id long, lower_threshold double, upper_threshold double")
+    for tick, node in [(0, 1), (10, 2), (20, 1), (60, 2)]:
+        spark.createDataFrame([("v", tick, node)], PING).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+    live = spark.readStream.schema(PING).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/landed")
+    jobs.await_all(spark, jobs.start_ordered_link_anomalies(live, links, bands, f"{scratch}/scored", f"{scratch}/checkpoint",
+                                                            delay=5, exact=True, available_now=True))
+    found = read_hops(spark, f"{scratch}/scored").orderBy("from_tick").collect()
+    assert [(r.from_tick, r.link_id, r.speed, r.is_anomaly) for r in found] == [(0, 2, 10.0, True), (20, 2, 2.5, False)]
+    assert calls == ["start"]
+
+
 def test_readers_keep_the_last_whole_table(spark, scratch):
     table = lambda *rows: spark.createDataFrame([(r,) for r in rows], "x int")
     handler = overwrite_version(scratch)

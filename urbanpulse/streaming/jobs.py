@@ -7,9 +7,13 @@ with the same checkpoint resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.links import unique_links
+from ..runtime import store
 from ..sinks.publish import Target
 from .feeds import channel_feed_handler, snap_fleet_handler
 from .ordered import DEFAULT_DELAY, ordered_hops_handler, overwrite_version, pings_of
@@ -95,8 +99,10 @@ def start_ordered_link_anomalies(messages: DataFrame, links: DataFrame, threshol
 
     With ``exact``, pings later than ``delay`` correct the hops that were final
     before, so the result equals a batch run over all pings whatever their order.
+    The links are reduced to one per node pair at the start, not on every trigger.
     """
-    handler = ordered_hops_handler(output, delay, exact, lambda hops: score_hops(hops, links, thresholds))
+    roads = store(unique_links(links), f"{output}/links/{uuid.uuid4().hex[:12]}")
+    handler = ordered_hops_handler(output, delay, exact, lambda hops: score_hops(hops, roads, thresholds, unique=True))
     return for_each_batch(pings_of(messages), handler, checkpoint, trigger=trigger, available_now=available_now)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -78,22 +78,24 @@ def ordered_hops_handler(output: str, delay: int = DEFAULT_DELAY, exact: bool =
             df.write.mode("overwrite").parquet(folder(name))
             return spark.read.schema(schema).parquet(folder(name))
 
-        new = store(complete_pings(batch).select("uuid", "tick", "node_id"), "pings")
         version = latest_version(spark, output, epoch)
-        top = new.agg(F.max("tick")).first()[0]
+        # Noted while the pings are written, so they are not read again for it.
+        ticks = Observation()
+        new = store(complete_pings(batch).select("uuid", "tick", "node_id")
+                    .observe(ticks, F.min("tick").alias("first"), F.max("tick").alias("last")), "pings")
+        first, top = ticks.get.get("first"), ticks.get.get("last")
         old = version.boundary if version else None
         if top is None and version is None:
             return
         boundary = max(b for b in (old, None if top is None else top - delay) if b is not None)
         since, waiting, last = (version.since if version else epoch), new, None
         if version:
-            late = new.where(F.col("tick") < old)
-            if exact and not late.isEmpty():
+            if exact and first is not None and first < old:
                 since = epoch
                 waiting = spark.read.schema(f"{PING}, epoch long").parquet(f"{output}/pings").where(F.col("epoch") <= epoch).drop("epoch")
             else:
                 if not exact:
-                    store(late, "late")
+                    store(new.where(F.col("tick") < old), "late")
                 waiting = new.where(F.col("tick") >= old).unionByName(spark.read.schema(PING).parquet(folder("waiting", version.epoch)))
                 last = spark.read.schema(PING).parquet(folder("last", version.epoch))
         settled = waiting.where(F.col("tick") < boundary)

@@ -53,9 +53,10 @@ def trajectory_hops(trajectories: DataFrame) -> DataFrame:
                     F.col("b.tick").alias("to_tick"), F.col("b.node_id").alias("to_node")))
 
 
-def score_hops(hops: DataFrame, links: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Hops -> unique links -> speeds -> link bands and flags."""
-    speeds = hop_speeds(match_links(hops, unique_links(links)))
+def score_hops(hops: DataFrame, links: DataFrame, thresholds: DataFrame, unique: bool = False) -> DataFrame:
+    """Hops -> unique links -> speeds -> link bands and flags.  With ``unique``,
+    ``links`` are one per (from_node, to_node) already."""
+    speeds = hop_speeds(match_links(hops, links if unique else unique_links(links)))
     return score_speeds(speeds, thresholds).select(*SCORED_COLUMNS)
 
 
